@@ -577,4 +577,12 @@ QUERIES_SQL: dict[str, str] = {
                  w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
           QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1) l
         USING (symbol)"""),
+    "silver_bars_incremental_merge": with_layers(["api_passing", "history_passing"], """
+        SELECT symbol, trade_date, open, high, low, close, volume, source, ingest_ts
+        FROM (SELECT * FROM api_passing UNION ALL SELECT * FROM history_passing)
+        QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingest_ts DESC, close DESC,
+          volume DESC, open DESC, high DESC, low DESC, (source = 'api') DESC) = 1"""),
 }
+
+# After every correction is applied, the refreshed table equals the moving averages over all inputs.
+QUERIES_SQL["gold_late_correction_refresh"] = QUERIES_SQL["gold_moving_averages"]

@@ -18,7 +18,7 @@ from pricelake.operators import quality as Q
 from pricelake.operators import responses as R
 from pricelake.operators import silver as S
 from pricelake.plans.lake import Lake
-from pricelake.session import run_dir
+from pricelake.session import ensure_checkpoint_dir, run_dir
 from pricelake.sources import parse_history_lines, partition_listing
 from pricelake.sources.sinks import MONTH_COLUMN, read_layer, with_month, write_layer
 
@@ -341,3 +341,56 @@ def watchlist_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return entries.join(latest, "symbol", "left").select(
         "list_name", "symbol", F.col("trade_date").alias("last_date"),
         "close", "daily_return", "ma_7", "ma_30", "volatility")
+
+
+# --- incremental maintenance and whole flows -----------------------------------------
+
+# Inputs that arrived before this instant make the first state of the late-correction refresh.
+CORRECTION_CUTOFF = "2024-11-20 00:00:00"
+
+
+def silver_bars_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert each ingestion day's vendor bars into the stored silver bars table, oldest day first."""
+    from pricelake.plans.incremental import MERGED_BAR_COLUMNS, apply_daily_batches
+
+    lake = Lake(spark, base)
+    root = run_dir(spark, "silver_bars_incremental_merge")
+    failing = (S.api_bar_candidates(lake.flat).where(F.size("failed_rules") > 0)
+               .select("symbol", "trade_date", *S.PRICE_COLUMNS, "volume", "ingest_ts", "failed_rules",
+                       F.lit("api").alias("source"))
+               .unionByName(S.history_checked(lake.raw.history_lines).where(F.size("failed_rules") > 0)
+                            .select("symbol", "trade_date", *S.PRICE_COLUMNS, "volume",
+                                    F.col("file_modified_at").alias("ingest_ts"), "failed_rules",
+                                    F.lit("csv").alias("source"))))
+    table = f"{root}/silver_bars"
+    apply_daily_batches(spark, table, lake.vendor_candidates, failing, f"{root}/quarantine")
+    return read_layer(spark, table, MERGED_BAR_COLUMNS)
+
+
+def gold_late_correction_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Store moving averages as of the cutoff, then refresh only the rows later inputs reach."""
+    from pricelake.plans.incremental import refresh_moving_averages
+
+    ensure_checkpoint_dir(spark)
+    # Both versions of the daily bars feed several steps; materialise each once.
+    before = Lake(spark, base, before=CORRECTION_CUTOFF).daily.checkpoint(eager=True)
+    after = Lake(spark, base).daily.checkpoint(eager=True)
+    root = run_dir(spark, "gold_late_correction_refresh")
+    table = f"{root}/gold_moving_averages"
+    write_layer(with_month(M.moving_averages(before, (7, 30), "bars")), table, [MONTH_COLUMN])
+    refresh_moving_averages(spark, table, before, after)
+    return read_layer(spark, table, GOLD_MA_COLUMNS)
+
+
+def publish_layers(spark: SparkSession, base: str) -> DataFrame:
+    """Store silver and gold tables partitioned by month and publish them as SQL views."""
+    from pricelake.plans.flows import publish_layers as publish
+
+    return publish(spark, Lake(spark, base), run_dir(spark, "publish_layers"))
+
+
+def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Run landing -> bronze -> silver -> gold once and publish the tables."""
+    from pricelake.plans.flows import medallion_refresh as refresh
+
+    return refresh(spark, base, run_dir(spark, "medallion_refresh"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.session import use_utc
 
@@ -33,16 +34,39 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+# When each feed's rows arrived in the lake.
+ARRIVAL_COLUMNS = {
+    "api_responses": "fetched_at",
+    "landing_files": "modified_at",
+    "history_lines": "file_modified_at",
+    "quote_snapshots": "received_at",
+    "tick_messages": "enqueued_at",
+}
+
+
 class RawTables:
-    """The raw tables under one base folder, read on first use."""
+    """The raw tables under one base folder, read on first use.
+
+    ``before`` and ``since`` keep only rows that arrived in ``[since, before)``,
+    which replays the lake as it stood at a point in time (the filter is pushed
+    into the Parquet scan).
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, before=None, since=None):
         use_utc(spark)
         self.spark = spark
         self.base = base
+        self.before = before
+        self.since = since
 
     def read(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.base, name)
+        df = read_raw(self.spark, self.base, name)
+        col = ARRIVAL_COLUMNS.get(name)
+        if col and self.before is not None:
+            df = df.where(F.col(col) < F.lit(self.before).cast("timestamp"))
+        if col and self.since is not None:
+            df = df.where(F.col(col) >= F.lit(self.since).cast("timestamp"))
+        return df
 
     @cached_property
     def watchlist(self) -> DataFrame:
