@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import object_keys
+from pricelake.functions.once import evaluate_once
 from pricelake.functions.json import DAY_FIELDS, SERIES_KEY
 
 _SERIES_SCHEMA = f"struct<`{SERIES_KEY}`: map<string, string>>"
@@ -27,8 +28,9 @@ def flatten_daily_series(docs: DataFrame) -> DataFrame:
     series = F.from_json(F.col("payload"), _SERIES_SCHEMA).getField(SERIES_KEY)
     entries = docs.where(whole).select(
         "symbol", "ingest_ts", "source_path", F.explode(series).alias("date_key", "_day"))
-    day = F.from_json(F.col("_day"), _DAY_SCHEMA)
-    return entries.select(
+    days = evaluate_once(entries, F.from_json(F.col("_day"), _DAY_SCHEMA).alias("_d"))
+    day = F.col("_d")
+    return days.select(
         "symbol",
         "date_key",
         *[day.getField(src).alias(name) for name, src in DAY_FIELDS.items()],

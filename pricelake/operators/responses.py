@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import has_key, landing_path, normalize_symbol, object_keys, redact_urls
 from pricelake.functions.json import ERROR_KEY, NOTE_KEY, SERIES_KEY
+from pricelake.functions.once import evaluate_once
 from pricelake.operators.dedup import keep_first
 
 DAILY_FUNCTION = "TIME_SERIES_DAILY"
@@ -61,7 +62,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     keys = object_keys(F.col("payload"))
     doc = F.from_json(F.col("payload"), _CLASSIFY_SCHEMA)
-    with_doc = responses.withColumn("_keys", keys).withColumn("_doc", doc)
+    with_doc = evaluate_once(responses, keys.alias("_keys"), doc.alias("_doc"))
     k = F.col("_keys")
     series = F.col("_doc").getField(SERIES_KEY)
     status = (

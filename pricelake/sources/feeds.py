@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.once import evaluate_once
 from pricelake.functions import (
     blank_to_null,
     object_keys,
@@ -30,16 +31,18 @@ def decode_quotes(snapshots: DataFrame, body: str = "body") -> DataFrame:
     Adds ``well_formed``, ``symbol``, ``quote_ts``, ``price`` and ``volume``;
     typed columns are NULL for a body that is not a complete JSON object.
     """
-    ok = object_keys(F.col(body)).isNotNull()
-    q = F.from_json(F.col(body), QUOTE_FIELDS)
-    return snapshots.withColumn("_q", F.when(ok, q)).select(
-        "*",
+    parsed = evaluate_once(snapshots, object_keys(F.col(body)).alias("_keys"),
+                           F.from_json(F.col(body), QUOTE_FIELDS).alias("_q"))
+    ok = F.col("_keys").isNotNull()
+    typed = evaluate_once(
+        parsed,
         ok.alias("well_formed"),
-        blank_to_null(F.col("_q.symbol")).alias("symbol"),
-        parse_quote_instant(F.col("_q.quote_ts")).alias("quote_ts"),
-        parse_decimal(F.col("_q.price")).alias("price"),
-        parse_whole(F.col("_q.volume")).alias("volume"),
-    ).drop("_q")
+        F.when(ok, blank_to_null(F.col("_q.symbol"))).alias("symbol"),
+        F.when(ok, parse_quote_instant(F.col("_q.quote_ts"))).alias("quote_ts"),
+        F.when(ok, parse_decimal(F.col("_q.price"))).alias("price"),
+        F.when(ok, parse_whole(F.col("_q.volume"))).alias("volume"),
+    )
+    return typed.drop("_keys", "_q")
 
 
 def decode_ticks(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -49,14 +52,16 @@ def decode_ticks(messages: DataFrame, value: str = "value") -> DataFrame:
     ``volume``. A price may be a JSON number or a string holding a plain
     numeral.
     """
-    ok = object_keys(F.col(value)).isNotNull()
-    t = F.from_json(F.col(value), TICK_FIELDS)
-    return messages.withColumn("_t", F.when(ok, t)).select(
-        "*",
+    parsed = evaluate_once(messages, object_keys(F.col(value)).alias("_keys"),
+                           F.from_json(F.col(value), TICK_FIELDS).alias("_t"))
+    ok = F.col("_keys").isNotNull()
+    typed = evaluate_once(
+        parsed,
         ok.alias("well_formed"),
-        parse_whole(F.col("_t.event_id")).alias("event_id"),
-        blank_to_null(F.col("_t.symbol")).alias("symbol"),
-        parse_tick_instant(F.col("_t.event_ts")).alias("event_ts"),
-        parse_decimal(F.col("_t.price")).alias("price"),
-        parse_whole(F.col("_t.volume")).alias("volume"),
-    ).drop("_t")
+        F.when(ok, parse_whole(F.col("_t.event_id"))).alias("event_id"),
+        F.when(ok, blank_to_null(F.col("_t.symbol"))).alias("symbol"),
+        F.when(ok, parse_tick_instant(F.col("_t.event_ts"))).alias("event_ts"),
+        F.when(ok, parse_decimal(F.col("_t.price"))).alias("price"),
+        F.when(ok, parse_whole(F.col("_t.volume"))).alias("volume"),
+    )
+    return typed.drop("_keys", "_t")

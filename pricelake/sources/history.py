@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions import blank_to_null, trim_ws
+from pricelake.functions.once import evaluate_once
 
 # Column order of the vendor's history files.
 HISTORY_FIELDS = ("symbol", "trade_date", "open", "high", "low", "close", "volume")
@@ -41,11 +42,13 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
     cleaned = lines.withColumn("line", clean_line(F.col("line")))
     kept = cleaned.where((F.col("line_no") != 1) & (trim_ws("line") != ""))
     fields = F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")), F.lit(_FIELD), 1)
-    with_fields = kept.withColumn("_f", fields)
+    split = evaluate_once(kept, fields.alias("_f"))
+    with_fields = evaluate_once(
+        split, *[_unquote(F.get(F.col("_f"), i)).alias(f"_v{i}") for i in range(len(HISTORY_FIELDS))])
     return with_fields.select(
         "file_path",
         "line_no",
-        *[_unquote(F.get(F.col("_f"), i)).alias(name) for i, name in enumerate(HISTORY_FIELDS)],
+        *[F.col(f"_v{i}").alias(name) for i, name in enumerate(HISTORY_FIELDS)],
         F.when(F.size("_f") != len(HISTORY_FIELDS), F.col("line")).alias("corrupt_record"),
         "file_modified_at",
     )

@@ -44,6 +44,21 @@ ARRIVAL_COLUMNS = {
 }
 
 
+# Feeds whose rows carry text to parse (JSON documents, CSV lines).
+PARSED_FEEDS = frozenset(ARRIVAL_COLUMNS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least the session's default parallelism.
+
+    Parsing is CPU-bound; a table stored as a few large row groups would
+    otherwise be parsed by a few tasks. On a large table the scan already has
+    more splits than cores and this is a no-op (no shuffle is added).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 class RawTables:
     """The raw tables under one base folder, read on first use.
 
@@ -66,7 +81,7 @@ class RawTables:
             df = df.where(F.col(col) < F.lit(self.before).cast("timestamp"))
         if col and self.since is not None:
             df = df.where(F.col(col) >= F.lit(self.since).cast("timestamp"))
-        return df
+        return spread(df) if name in PARSED_FEEDS else df
 
     @cached_property
     def watchlist(self) -> DataFrame:
