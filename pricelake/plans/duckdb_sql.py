@@ -584,5 +584,14 @@ QUERIES_SQL: dict[str, str] = {
           volume DESC, open DESC, high DESC, low DESC, (source = 'api') DESC) = 1"""),
 }
 
+QUERIES_SQL["quarantine_api_bars"] = with_layers(["flat"], f"""
+    SELECT source_path, date_key, symbol, trade_date, open, high, low, close, volume, ingest_ts, failed_rules
+    FROM (SELECT *, {_BAR_FAILS} AS failed_rules
+          FROM ({_typed_bars('(SELECT *, date_key AS d FROM flat)', 'd', 'ingest_ts, source_path, date_key')})
+          WHERE trade_date IS NOT NULL)
+    WHERE len(failed_rules) > 0""")
+QUERIES_SQL["expectation_report_api_bars"] = with_layers(
+    ["api_checked"], _report("api_checked", "open > 0 AND high > 0 AND low > 0 AND close > 0"))
+
 # After every correction is applied, the refreshed table equals the moving averages over all inputs.
 QUERIES_SQL["gold_late_correction_refresh"] = QUERIES_SQL["gold_moving_averages"]

@@ -394,3 +394,19 @@ def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     from pricelake.plans.flows import medallion_refresh as refresh
 
     return refresh(spark, base, run_dir(spark, "medallion_refresh"))
+
+
+API_QUARANTINE_COLUMNS = ("source_path", "date_key", "symbol", "trade_date", "open", "high", "low", "close",
+                          "volume", "ingest_ts", "failed_rules")
+
+
+def quarantine_api_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Day entries of API documents that fail a quality rule, with the rules they fail."""
+    flat = Lake(spark, base).flat.withColumn("_key", F.col("date_key"))
+    return (S.api_bar_candidates(flat).where(F.size("failed_rules") > 0)
+            .withColumnRenamed("_key", "date_key").select(*API_QUARANTINE_COLUMNS))
+
+
+def expectation_report_api_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Passes and failures of each quality rule over the dated day entries of API documents."""
+    return Q.expectation_report(S.api_bar_candidates(Lake(spark, base).flat), S.bar_rules())
