@@ -71,8 +71,7 @@ class UpsertQuotes:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
-        batch = batch.persist()
-        cand = quote_candidates(batch)
+        cand = quote_candidates(batch).persist()
         _quarantine(cand).write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
         incoming = _passing(cand).select(
             "symbol", "quote_ts", "price", "volume", F.col("received_at").alias("ingest_ts"),
@@ -117,13 +116,14 @@ class OnTimeQuotes:
         spark = batch.sparkSession
         passing = _passing(quote_candidates(batch)).select(
             "file_path", "received_at", "symbol", "quote_ts", "price", "volume"
-        ).withColumn("_slot", self.spec.slot_of())
+        ).withColumn("_slot", self.spec.slot_of()).persist()
         prior = read_state(spark, self.root, SLOT_STATE, batch_id, "slot timestamp, max_ts timestamp")
         marks, slots = slot_watermarks(passing, prior, self.spec)
         on_time, _ = split_late(passing, marks, self.spec)
         (on_time.select("file_path", "received_at", "symbol", "quote_ts", "price", "volume")
          .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/kept/batch_id={batch_id}"))
         write_state(slots, self.root, SLOT_STATE, batch_id)
+        passing.unpersist()
 
 
 def on_time(snapshots: DataFrame, root: str, checkpoint: str) -> StreamingQuery:

@@ -88,9 +88,9 @@ class SilverTicks:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spec = self.spec
-        # The batch feeds four writes; keep it in memory (a lost block is recomputed from the source).
-        batch = batch.persist()
-        cand = tick_candidates(batch)
+        # Decoded rows feed every output of the batch: decode once and keep them in memory
+        # (a lost block is recomputed from the batch's source files).
+        cand = tick_candidates(batch).persist()
         quarantine = cand.where(~F.col("well_formed") | (
             F.col("event_id").isNotNull() & F.col("event_ts").isNotNull() & (F.size("failed_rules") > 0)))
         quarantine.select("topic_partition", "topic_offset", "event_id", "symbol", "event_ts", "price",
@@ -115,18 +115,18 @@ class SilverTicks:
         # Keep the first delivery of each event id not already kept by an earlier batch.
         fresh = on_time.join(prior_keys.select("event_id"), "event_id", "left_anti")
         first = Window.partitionBy("event_id").orderBy(*DELIVERY_ORDER)
-        kept = fresh.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+        kept = (fresh.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+                .select(*KEPT_COLUMNS, "enqueued_at").persist())
         # One file per batch, so a downstream stream reads each batch whole, in order.
-        kept.select(*KEPT_COLUMNS, "enqueued_at").coalesce(1).write.mode("overwrite") \
-            .parquet(f"{self.root}/silver/batch_id={batch_id}")
+        kept.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/silver/batch_id={batch_id}")
 
         # State for the next batch: slot maxima, and kept keys still at or above the watermark.
         write_state(slots, self.root, SLOT_STATE, batch_id)
         wm = current_watermark(slots, spec).scalar()
-        written = spark.read.parquet(f"{self.root}/silver/batch_id={batch_id}").select("event_id", "event_ts")
-        keys = prior_keys.unionByName(written).where(F.col("event_ts") >= wm)
+        keys = prior_keys.unionByName(kept.select("event_id", "event_ts")).where(F.col("event_ts") >= wm)
         write_state(keys, self.root, KEY_STATE, batch_id)
-        batch.unpersist()
+        kept.unpersist()
+        cand.unpersist()
 
 
 def silver(messages: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
