@@ -18,9 +18,6 @@ from pricelake.operators.silver import BAR_VALUE_ORDER
 OHLCV = ("open", "high", "low", "close", "volume")
 BAR_COLUMNS = ("symbol", "trade_date", *OHLCV)
 
-# Feed priority of a unified bar: vendor bars first, then ticks, then quotes.
-SOURCE_RANK = {"api": 3, "csv": 3, "ticks": 2, "quotes": 1}
-
 
 def daily_metrics_from_ticks(ticks: DataFrame) -> DataFrame:
     """Daily OHLCV per symbol from silver ticks.
@@ -79,7 +76,7 @@ def unify_sources(api_bars: DataFrame | None = None, history_bars: DataFrame | N
         candidates = candidates.unionByName(p)
     rank = F.when(F.col("source").isin("api", "csv"), 3).when(F.col("source") == "ticks", 2).otherwise(1)
     order = [rank, F.col("ingest_ts"), *[F.col(c) for c in BAR_VALUE_ORDER], F.col("source") == "api"]
-    return keep_latest(candidates.drop(), ["symbol", "trade_date"], order).select(*BAR_COLUMNS, "source")
+    return keep_latest(candidates, ["symbol", "trade_date"], order).select(*BAR_COLUMNS, "source")
 
 
 def latest_bars(bars: DataFrame, n: int = 100) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import blank_to_null, parse_decimal, parse_iso_date, parse_whole
 from pricelake.operators.dedup import keep_first, keep_latest
-from pricelake.operators.quality import all_pass, failed_rules, price_rules
+from pricelake.operators.quality import failed_rules, price_rules
 from pricelake.sources.feeds import decode_quotes, decode_ticks
 from pricelake.sources.history import parse_history_lines
 
@@ -29,6 +29,7 @@ def point_rules():
     """Rules of a quote or tick: price positive, volume and symbol present."""
     return price_rules("price")
 
+
 WELL_FORMED = "well_formed"
 
 # Tie-break between two versions of a bar delivered at the same time.

@@ -18,8 +18,7 @@ from pricelake.operators import metrics as M
 from pricelake.operators.dedup import keep_latest
 from pricelake.operators.silver import BAR_VALUE_ORDER
 from pricelake.session import ensure_checkpoint_dir
-from pricelake.sources.sinks import MONTH_COLUMN, with_month
-from pricelake.streaming.slots import _exists
+from pricelake.sources.sinks import MONTH_COLUMN, table_exists, with_month
 
 MERGED_BAR_COLUMNS = ("symbol", "trade_date", "open", "high", "low", "close", "volume", "source", "ingest_ts")
 
@@ -40,7 +39,7 @@ def _replace_months(spark: SparkSession, table: str, rows: DataFrame) -> None:
 def upsert_bars(spark: SparkSession, table: str, incoming: DataFrame) -> None:
     """Upsert passing vendor bars into the stored silver bars table by (symbol, trade_date)."""
     inc = with_month(incoming.select(*MERGED_BAR_COLUMNS))
-    if _exists(spark, table):
+    if table_exists(spark, table):
         months = inc.select(MONTH_COLUMN).distinct()
         stored = spark.read.parquet(table).join(months, MONTH_COLUMN, "left_semi")
         candidates = stored.select(*MERGED_BAR_COLUMNS, MONTH_COLUMN).unionByName(inc)

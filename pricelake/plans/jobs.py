@@ -106,22 +106,39 @@ def flatten_daily_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def infer_bronze_schema(spark: SparkSession, base: str) -> DataFrame:
-    """The schema of raw bronze payloads per source, merged over all records.
+    """The schema of the raw records each feed delivers, merged over all its records.
 
-    Payloads are parsed as variants and their schemas merged by an aggregate,
-    so inference is distributed like any other aggregation. The date-keyed
-    series would make one field per day, so it is reported as an object of
-    day entries by inspecting one entry's schema separately.
+    Records are parsed as variants and their schemas merged by an aggregate, so
+    inference is distributed like any other aggregation. A daily-price
+    document keys its series by date, which would make one field per date, so
+    its schema is reported as the metadata object plus a map of day entries,
+    the entry schema merged over one entry of each document.
     """
     lake = Lake(spark, base)
-    docs = lake.documents.select(F.lit("api").alias("source"), "payload")
     v = F.try_parse_json("payload")
-    return (docs.where(v.isNotNull())
-            .groupBy("source")
-            .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.expr("schema_of_variant_agg(variant_get(try_parse_json(payload), '$[\"Meta Data\"]'))")
-                 .alias("meta_schema"),
-                 F.expr("schema_of_variant_agg(try_parse_json(payload))").alias("document_schema")))
+    first_day = F.try_parse_json(F.try_element_at(F.map_values(F.from_json(
+        "payload", "struct<`Time Series (Daily)`: map<string, string>>").getField("Time Series (Daily)")), F.lit(1)))
+    api = (lake.documents.where(v.isNotNull())
+           .agg(F.count(F.lit(1)).alias("n_records"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.json_object_keys("payload")))))
+                .alias("top_level_keys"),
+                F.schema_of_variant_agg(F.variant_get(v, '$["Meta Data"]', "variant")).alias("_meta"),
+                F.schema_of_variant_agg(first_day).alias("_day"))
+           .select(F.lit("api").alias("source"), "n_records", "top_level_keys",
+                   F.format_string("OBJECT<`Meta Data`: %s, `Time Series (Daily)`: MAP<STRING, %s>>",
+                                   "_meta", "_day").alias("record_schema")))
+
+    def flat(df: DataFrame, col: str, source: str) -> DataFrame:
+        rv = F.try_parse_json(col)
+        return (df.where(rv.isNotNull())
+                .agg(F.count(F.lit(1)).alias("n_records"),
+                     F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.json_object_keys(col)))))
+                     .alias("top_level_keys"),
+                     F.schema_of_variant_agg(rv).alias("record_schema"))
+                .select(F.lit(source).alias("source"), "n_records", "top_level_keys", "record_schema"))
+
+    return (api.unionByName(flat(lake.raw.quote_snapshots, "body", "quotes"))
+            .unionByName(flat(lake.raw.tick_messages, "value", "ticks")))
 
 
 # --- silver -------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +45,12 @@ def register_views(spark: SparkSession, tables: dict[str, str], fmt: str = "parq
     """Expose stored tables to SQL clients of this session as temporary views."""
     for name, path in tables.items():
         spark.read.format(fmt).load(path).createOrReplaceTempView(name)
+
+
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when a stored table can be read at ``path``."""
+    try:
+        spark.read.format(fmt).load(path)
+        return True
+    except AnalysisException:
+        return False

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake.operators.dedup import keep_latest
 from pricelake.operators.silver import quote_candidates
 from pricelake.session import ensure_checkpoint_dir
+from pricelake.sources.sinks import table_exists
 from pricelake.streaming.slots import (
     SLOT_STATE,
     SlotWatermark,
@@ -26,7 +27,6 @@ from pricelake.streaming.slots import (
     slot_watermarks,
     split_late,
     write_state,
-    _exists,
 )
 
 SNAPSHOT_SCHEMA = "file_path string, received_at timestamp, body string"
@@ -76,7 +76,7 @@ class UpsertQuotes:
         incoming = _passing(cand).select(
             "symbol", "quote_ts", "price", "volume", F.col("received_at").alias("ingest_ts"),
             F.col("file_path").alias("source_path"), F.to_date("quote_ts").alias("quote_date"))
-        if _exists(spark, self.table):
+        if table_exists(spark, self.table):
             stored = spark.read.parquet(self.table).drop("processed_timestamp")
             touched = incoming.select("quote_date").distinct()
             candidates = stored.join(touched, "quote_date", "left_semi").unionByName(incoming)

@@ -1,5 +1,7 @@
 """Physical plans: no Python in batch jobs, filters reach the scan, windows are partitioned."""
 
+import contextlib
+import io
 import os
 
 from pricelake.plans import jobs
@@ -7,7 +9,10 @@ from pricelake.plans.lake import Lake
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
 
 
 def test_batch_jobs_run_no_python(spark, data_dir):
