@@ -110,27 +110,30 @@ def average_volume(daily: DataFrame, period: str = "month") -> DataFrame:
     )
 
 
-def comparison(daily: DataFrame, returns: DataFrame, period: str = "month") -> DataFrame:
+def comparison(daily: DataFrame, period: str = "month") -> DataFrame:
     """All stocks side by side per period: return, volatility and volume, ranked by return.
 
-    ``daily`` has the bars, ``returns`` their daily returns. The period return is
-    the last close over the first close, minus one; ranks are computed on values
+    Daily returns are computed in the same window pass that carries close and
+    volume (a period's first return is against the previous period's last
+    close), then one aggregate per (period, symbol). The period return is the
+    last close over the first close, minus one; ranks are computed on values
     rounded to 6 decimals, equal values sharing a rank.
     """
-    joined = daily.select("symbol", "trade_date", "close", "volume").join(
-        returns.select("symbol", "trade_date", "daily_return"), ["symbol", "trade_date"])
-    per = joined.groupBy(period_start("trade_date", period).alias("period_start"), "symbol").agg(
+    with_ret = daily.select(
+        "symbol", "trade_date", "close", "volume",
+        simple_return(F.col("close"), F.lag("close").over(_by_symbol())).alias("daily_return"))
+    per = with_ret.groupBy(period_start("trade_date", period).alias("period_start"), "symbol").agg(
         F.min_by("close", "trade_date").alias("first_close"),
         F.max_by("close", "trade_date").alias("last_close"),
         F.stddev_samp("daily_return").alias("stddev_return"),
         F.avg(F.col("volume").cast("double")).alias("avg_volume"),
     )
-    with_ret = per.select(
+    ranked = per.select(
         "period_start", "symbol",
         simple_return(F.col("last_close"), F.col("first_close")).alias("period_return"),
         "stddev_return", "avg_volume")
     w = Window.partitionBy("period_start").orderBy(F.round("period_return", 6).desc())
-    return with_ret.withColumn("return_rank", F.rank().over(w).cast("int"))
+    return ranked.withColumn("return_rank", F.rank().over(w).cast("int"))
 
 
 def comparison_pairs(pairs: DataFrame, returns: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def medallion_refresh(spark: SparkSession, base: str, root: str) -> DataFrame:
     gold = {
         "gold_moving_averages": (M.moving_averages(daily, (7, 30), "bars"), "trade_date"),
         "gold_volatility": (M.period_volatility(returns, "month"), "period_start"),
-        "gold_comparison": (M.comparison(daily, returns, "month"), "period_start"),
+        "gold_comparison": (M.comparison(daily, "month"), "period_start"),
     }
     for name, (df, date_col) in gold.items():
         tables[name] = f"{root}/{name}"

@@ -124,7 +124,7 @@ class Lake:
         return M.average_volume(self.daily, period)
 
     def comparison(self, period: str) -> DataFrame:
-        return M.comparison(self.daily, self.returns, period)
+        return M.comparison(self.daily, period)
 
     @cached_property
     def pairs(self) -> DataFrame:

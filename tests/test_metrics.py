@@ -71,7 +71,7 @@ def test_period_statistics(spark):
     assert vol["DDD"].stddev_close is None
     weekly = {(r.symbol, r.period_start): r.avg_volume for r in M.average_volume(bars, "week").collect()}
     assert weekly[("AAA", dt.date(2024, 1, 1))] == 250 and weekly[("AAA", dt.date(2024, 1, 8))] == 650
-    cmp_ = {r.symbol: r for r in M.comparison(bars, returns, "month").collect()}
+    cmp_ = {r.symbol: r for r in M.comparison(bars, "month").collect()}
     assert cmp_["AAA"].period_return == pytest.approx(0.7) and cmp_["DDD"].period_return == 0
     assert cmp_["AAA"].return_rank == cmp_["CCC"].return_rank == 1
     assert cmp_["BBB"].return_rank == cmp_["DDD"].return_rank == 3
