@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 # Top-level keys of a daily-price document, as the price API names them.
 SERIES_KEY = "Time Series (Daily)"
-META_KEY = "Meta Data"
 ERROR_KEY = "Error Message"
 NOTE_KEY = "Note"
 
@@ -41,19 +40,6 @@ def has_key(keys: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False))
 
 
-def series_schema() -> str:
-    """DDL of the part of a document the jobs read: the series as a map of day maps."""
-    return (
-        f"struct<`{SERIES_KEY}`: map<string, map<string, string>>, "
-        f"`{ERROR_KEY}`: string, `{NOTE_KEY}`: string>"
-    )
-
-
-def parse_document(doc: Column | str) -> Column:
-    """Parse the series and the two message keys of a document in one pass."""
-    return F.from_json(_col(doc), series_schema())
-
-
 def series_length(series: Column) -> Column:
     """Number of days in a parsed series map; 0 when absent."""
     return F.coalesce(F.size(series), F.lit(0))

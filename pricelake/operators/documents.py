@@ -12,9 +12,6 @@ from pricelake.functions.json import DAY_FIELDS, SERIES_KEY
 _SERIES_SCHEMA = f"struct<`{SERIES_KEY}`: map<string, string>>"
 _DAY_SCHEMA = "struct<" + ", ".join(f"`{v}`: string" for v in DAY_FIELDS.values()) + ">"
 
-FLAT_COLUMNS = ("symbol", "date_key", "open", "high", "low", "close", "volume", "ingest_ts", "source_path")
-
-
 def flatten_daily_series(docs: DataFrame) -> DataFrame:
     """One raw text row per document and per key of its ``Time Series (Daily)`` object.
 

@@ -54,13 +54,6 @@ def failed_rules(rules: list[Rule]) -> Column:
     return F.array_compact(F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in rules]))
 
 
-def all_pass(rules: list[Rule]) -> Column:
-    ok = F.lit(True)
-    for r in rules:
-        ok = ok & r.passes()
-    return ok
-
-
 def apply_expectations(df: DataFrame, rules: list[Rule], action: str = "drop") -> tuple[DataFrame, DataFrame]:
     """Split rows into (kept, quarantined); quarantined rows carry ``failed_rules``.
 

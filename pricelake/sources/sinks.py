@@ -41,12 +41,6 @@ def read_layer(spark: SparkSession, path: str, columns: list[str] | tuple[str, .
     return df.select(*columns) if columns else df
 
 
-def register_views(spark: SparkSession, tables: dict[str, str], fmt: str = "parquet") -> None:
-    """Expose stored tables to SQL clients of this session as temporary views."""
-    for name, path in tables.items():
-        spark.read.format(fmt).load(path).createOrReplaceTempView(name)
-
-
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when a stored table can be read at ``path``."""
     try:
