@@ -52,6 +52,17 @@ def daily_metrics_from_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def daily_metrics(df: DataFrame, kind: str) -> DataFrame:
+    """Daily OHLCV per symbol from silver ``ticks`` or ``quotes``; vendor ``bars`` pass through."""
+    if kind == "ticks":
+        return daily_metrics_from_ticks(df)
+    if kind == "quotes":
+        return daily_metrics_from_quotes(df)
+    if kind == "bars":
+        return df.select(*BAR_COLUMNS)
+    raise ValueError(f"unknown kind {kind!r}; use ticks, quotes or bars")
+
+
 def unify_sources(api_bars: DataFrame | None = None, history_bars: DataFrame | None = None,
                   tick_bars: DataFrame | None = None, quote_bars: DataFrame | None = None) -> DataFrame:
     """One bar per (symbol, trade_date) across the batch, micro-batch and streaming feeds.

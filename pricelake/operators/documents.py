@@ -10,27 +10,29 @@ from pricelake.functions.once import evaluate_once
 from pricelake.functions.json import DAY_FIELDS, SERIES_KEY
 
 _SERIES_SCHEMA = f"struct<`{SERIES_KEY}`: map<string, string>>"
-_DAY_SCHEMA = "struct<" + ", ".join(f"`{v}`: string" for v in DAY_FIELDS.values()) + ">"
 
-def flatten_daily_series(docs: DataFrame) -> DataFrame:
+def flatten_daily_series(docs: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
     """One raw text row per document and per key of its ``Time Series (Daily)`` object.
 
     ``docs`` has ``symbol``, ``ingest_ts``, ``source_path`` and ``payload``.
     Documents that are not complete JSON objects, or whose series is missing,
     empty or not an object, give no row. Day values stay text, exactly as
-    written; a missing field is NULL. The explode is a narrow operation: the
+    written; a missing field is NULL. ``field_map`` renames the fields read
+    inside a day entry (our OHLCV name -> the document's field name). The explode is a narrow operation: the
     rows of a document stay in the task that read it.
     """
     whole = object_keys(F.col("payload")).isNotNull()
     series = F.from_json(F.col("payload"), _SERIES_SCHEMA).getField(SERIES_KEY)
     entries = docs.where(whole).select(
         "symbol", "ingest_ts", "source_path", F.explode(series).alias("date_key", "_day"))
-    days = evaluate_once(entries, F.from_json(F.col("_day"), _DAY_SCHEMA).alias("_d"))
+    fm = {**DAY_FIELDS, **(field_map or {})}
+    day_schema = "struct<" + ", ".join(f"`{src}`: string" for src in fm.values()) + ">"
+    days = evaluate_once(entries, F.from_json(F.col("_day"), day_schema).alias("_d"))
     day = F.col("_d")
     return days.select(
         "symbol",
         "date_key",
-        *[day.getField(src).alias(name) for name, src in DAY_FIELDS.items()],
+        *[day.getField(fm[name]).alias(name) for name in DAY_FIELDS],
         "ingest_ts",
         "source_path",
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import blank_to_null, parse_decimal, parse_iso_date, parse_whole
+from pricelake.operators.cleaning import stamp_processed
 from pricelake.operators.dedup import keep_first, keep_latest
 from pricelake.operators.quality import failed_rules, price_rules
 from pricelake.sources.feeds import decode_quotes, decode_ticks
@@ -51,8 +52,7 @@ def type_bars(raw: DataFrame, date_col: str = "trade_date") -> DataFrame:
 
 
 def _stamp(df: DataFrame, processed_at=None) -> DataFrame:
-    ts = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
-    return df.withColumn("processed_timestamp", ts)
+    return stamp_processed(df, processed_at)
 
 
 def dedup_bars(candidates: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pricelake.operators import silver as S
 from pricelake.plans.lake import Lake
 from pricelake.session import ensure_checkpoint_dir, run_dir
 from pricelake.sources import parse_history_lines, partition_listing
-from pricelake.sources.sinks import MONTH_COLUMN, read_layer, with_month, write_layer
+from pricelake.sources.sinks import MONTH_COLUMN, land_raw, read_layer, with_month, write_layer
 
 GOLD_MA_COLUMNS = ("symbol", "trade_date", "close", "ma_7", "ma_30", "n_7", "n_30")
 
@@ -76,7 +76,7 @@ def bronze_ingest_run(spark: SparkSession, base: str) -> DataFrame:
     """
     lake = Lake(spark, base)
     root = run_dir(spark, "bronze_ingest_run")
-    write_layer(lake.accepted, f"{root}/landing", ["ingest_date"], mode="append")
+    land_raw(lake.accepted, f"{root}/landing")
     write_layer(R.rejected_responses(lake.classified), f"{root}/rejects", mode="append")
     write_layer(R.ingest_summary(lake.classified), f"{root}/summary", mode="append")
     return read_layer(spark, f"{root}/landing", BRONZE_RUN_COLUMNS)

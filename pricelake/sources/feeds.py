@@ -20,48 +20,58 @@ from pricelake.functions import (
     parse_whole,
 )
 
-# Fields of a quote snapshot and of a tick event, read as raw JSON text.
-QUOTE_FIELDS = "struct<symbol: string, quote_ts: string, price: string, volume: string>"
-TICK_FIELDS = "struct<event_id: string, symbol: string, event_ts: string, price: string, volume: string>"
+# Our column name -> the feed's JSON field name, for a quote snapshot and a tick event.
+QUOTE_FIELDS = {"symbol": "symbol", "quote_ts": "quote_ts", "price": "price", "volume": "volume"}
+TICK_FIELDS = {"event_id": "event_id", "symbol": "symbol", "event_ts": "event_ts", "price": "price",
+               "volume": "volume"}
 
 
-def decode_quotes(snapshots: DataFrame, body: str = "body") -> DataFrame:
+def _text_schema(field_map: dict[str, str]) -> str:
+    """Every mapped field read as raw JSON text."""
+    return "struct<" + ", ".join(f"`{src}`: string" for src in field_map.values()) + ">"
+
+
+def decode_quotes(snapshots: DataFrame, body: str = "body", field_map: dict[str, str] | None = None) -> DataFrame:
     """Typed quote columns next to the input columns.
 
     Adds ``well_formed``, ``symbol``, ``quote_ts``, ``price`` and ``volume``;
     typed columns are NULL for a body that is not a complete JSON object.
     """
+    fm = {**QUOTE_FIELDS, **(field_map or {})}
     parsed = evaluate_once(snapshots, object_keys(F.col(body)).alias("_keys"),
-                           F.from_json(F.col(body), QUOTE_FIELDS).alias("_q"))
+                           F.from_json(F.col(body), _text_schema(fm)).alias("_q"))
     ok = F.col("_keys").isNotNull()
+    q = F.col("_q")
     typed = evaluate_once(
         parsed,
         ok.alias("well_formed"),
-        F.when(ok, blank_to_null(F.col("_q.symbol"))).alias("symbol"),
-        F.when(ok, parse_quote_instant(F.col("_q.quote_ts"))).alias("quote_ts"),
-        F.when(ok, parse_decimal(F.col("_q.price"))).alias("price"),
-        F.when(ok, parse_whole(F.col("_q.volume"))).alias("volume"),
+        F.when(ok, blank_to_null(q.getField(fm["symbol"]))).alias("symbol"),
+        F.when(ok, parse_quote_instant(q.getField(fm["quote_ts"]))).alias("quote_ts"),
+        F.when(ok, parse_decimal(q.getField(fm["price"]))).alias("price"),
+        F.when(ok, parse_whole(q.getField(fm["volume"]))).alias("volume"),
     )
     return typed.drop("_keys", "_q")
 
 
-def decode_ticks(messages: DataFrame, value: str = "value") -> DataFrame:
+def decode_ticks(messages: DataFrame, value: str = "value", field_map: dict[str, str] | None = None) -> DataFrame:
     """Typed tick columns next to the input columns (the message key is ignored).
 
     Adds ``well_formed``, ``event_id``, ``symbol``, ``event_ts``, ``price`` and
     ``volume``. A price may be a JSON number or a string holding a plain
     numeral.
     """
+    fm = {**TICK_FIELDS, **(field_map or {})}
     parsed = evaluate_once(messages, object_keys(F.col(value)).alias("_keys"),
-                           F.from_json(F.col(value), TICK_FIELDS).alias("_t"))
+                           F.from_json(F.col(value), _text_schema(fm)).alias("_t"))
     ok = F.col("_keys").isNotNull()
+    t = F.col("_t")
     typed = evaluate_once(
         parsed,
         ok.alias("well_formed"),
-        F.when(ok, parse_whole(F.col("_t.event_id"))).alias("event_id"),
-        F.when(ok, blank_to_null(F.col("_t.symbol"))).alias("symbol"),
-        F.when(ok, parse_tick_instant(F.col("_t.event_ts"))).alias("event_ts"),
-        F.when(ok, parse_decimal(F.col("_t.price"))).alias("price"),
-        F.when(ok, parse_whole(F.col("_t.volume"))).alias("volume"),
+        F.when(ok, parse_whole(t.getField(fm["event_id"]))).alias("event_id"),
+        F.when(ok, blank_to_null(t.getField(fm["symbol"]))).alias("symbol"),
+        F.when(ok, parse_tick_instant(t.getField(fm["event_ts"]))).alias("event_ts"),
+        F.when(ok, parse_decimal(t.getField(fm["price"]))).alias("price"),
+        F.when(ok, parse_whole(t.getField(fm["volume"]))).alias("volume"),
     )
     return typed.drop("_keys", "_t")

@@ -32,24 +32,25 @@ def _unquote(field: Column) -> Column:
     return blank_to_null(F.regexp_replace(t, r'^"(.*)"$', "$1"))
 
 
-def parse_history_lines(lines: DataFrame) -> DataFrame:
-    """Text fields of each data line, flagging lines that do not have 7 fields.
+def parse_history_lines(lines: DataFrame, fields: tuple[str, ...] = HISTORY_FIELDS) -> DataFrame:
+    """Text fields of each data line, flagging lines with the wrong number of fields.
 
     The header (line 1 of each file) and lines that are empty once cleaned are
-    left out. ``corrupt_record`` holds the cleaned line when its field count is
-    not 7; missing fields are NULL and extra ones dropped.
+    left out. ``fields`` names the file's columns in order (the standard
+    layout by default); ``corrupt_record`` holds the cleaned line when its
+    field count differs; missing fields are NULL and extra ones dropped.
     """
     cleaned = lines.withColumn("line", clean_line(F.col("line")))
     kept = cleaned.where((F.col("line_no") != 1) & (trim_ws("line") != ""))
-    fields = F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")), F.lit(_FIELD), 1)
-    split = evaluate_once(kept, fields.alias("_f"))
+    pieces = F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")), F.lit(_FIELD), 1)
+    split = evaluate_once(kept, pieces.alias("_f"))
     with_fields = evaluate_once(
-        split, *[_unquote(F.get(F.col("_f"), i)).alias(f"_v{i}") for i in range(len(HISTORY_FIELDS))])
+        split, *[_unquote(F.get(F.col("_f"), i)).alias(f"_v{i}") for i in range(len(fields))])
     return with_fields.select(
         "file_path",
         "line_no",
-        *[F.col(f"_v{i}").alias(name) for i, name in enumerate(HISTORY_FIELDS)],
-        F.when(F.size("_f") != len(HISTORY_FIELDS), F.col("line")).alias("corrupt_record"),
+        *[F.col(f"_v{i}").alias(name) for i, name in enumerate(fields)],
+        F.when(F.size("_f") != len(fields), F.col("line")).alias("corrupt_record"),
         "file_modified_at",
     )
 

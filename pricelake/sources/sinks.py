@@ -34,6 +34,15 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.save(path)
 
 
+def land_raw(accepted: DataFrame, path: str) -> None:
+    """Append accepted payloads, untouched, to the landing table under their ingestion date.
+
+    Append-only: a second save of the same symbol keeps both rows; nothing is
+    ever rewritten.
+    """
+    write_layer(accepted, path, ["ingest_date"], mode="append")
+
+
 def read_layer(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...] | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Read a stored layer back, optionally in a given column order."""

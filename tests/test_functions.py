@@ -63,3 +63,32 @@ def test_redact_urls_removes_keys(spark):
 def test_landing_path(spark):
     df = spark.createDataFrame([("C_C", dt.datetime(2024, 1, 5, 18, 0, 0, 123456))], "s string, ts timestamp")
     assert df.select(landing_path("s", "ts")).first()[0] == "stocks/ingest_date=2024-01-05/C_C_20240105_180000.json"
+
+
+def test_cast_columns_and_null_policy(spark):
+    from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
+
+    from pricelake.operators.cleaning import cast_columns, handle_nulls
+
+    raw = spark.createDataFrame([(" a ", "2024-01-02", "1.5", "10"), ("a", "2024-01-03", "x", "1.0"),
+                                 ("", "2024-02-30", "2", None)], "symbol string, d string, close string, volume string")
+    schema = StructType([StructField("symbol", StringType()), StructField("d", DateType()),
+                         StructField("close", DecimalType(18, 4)), StructField("volume", LongType())])
+    typed = cast_columns(raw, schema)
+    assert [tuple(r) for r in typed.collect()] == [
+        ("a", dt.date(2024, 1, 2), Decimal("1.5000"), 10), ("a", dt.date(2024, 1, 3), None, 1), (None, None, Decimal("2.0000"), None)]
+    cleaned = handle_nulls(typed, {"d": "drop", "close": "carry"}, keys=("symbol",), order_by="d")
+    assert [r.close for r in cleaned.orderBy("d").collect()] == [Decimal("1.5000"), Decimal("1.5000")]
+    filled = handle_nulls(typed, {"volume": 0})
+    assert sorted(r.volume for r in filled.collect()) == [0, 1, 10]
+
+
+def test_field_maps(spark):
+    from pricelake.sources.feeds import decode_ticks
+
+    # A made-up message from a feed that names its fields differently.
+    msg = spark.createDataFrame([('{"id": 7, "sym": "AAA", "ts": "2024-01-05T10:00:00Z", "px": 1.5, "qty": 3}',)],
+                                "value string")
+    row = decode_ticks(msg, field_map={"event_id": "id", "symbol": "sym", "event_ts": "ts", "price": "px",
+                                       "volume": "qty"}).first()
+    assert (row.event_id, row.symbol, row.price, row.volume) == (7, "AAA", Decimal("1.5000"), 3)
