@@ -102,6 +102,12 @@ def latest_bars(bars: DataFrame, n: int = 100) -> DataFrame:
     return ranked.where(F.col("bar_rank") <= n)
 
 
+def latest_bars_full(bars: DataFrame, n: int) -> DataFrame:
+    """Each symbol's ``n`` most recent bars with all their columns (a per-symbol group limit)."""
+    w = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
+    return bars.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+
+
 def history_window(bars: DataFrame, years: int = 5, as_of=None) -> DataFrame:
     """Bars in the span ``(as_of - years, as_of]``, months counted on the calendar.
 

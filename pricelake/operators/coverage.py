@@ -40,18 +40,26 @@ def carry_forward_closes(bars: DataFrame) -> DataFrame:
 
 def symbol_history_coverage(bars: DataFrame, years: int = 5) -> DataFrame:
     """Per symbol: span of its bars, bar count, trading dates missing inside the span,
-    and whether the history reaches back ``years`` from the latest date of all bars."""
-    filled = carry_forward_closes(bars).groupBy("symbol").agg(
-        F.count_if("filled").alias("n_missing"))
+    and whether the history reaches back ``years`` from the latest date of all bars.
+
+    Missing dates are counted from calendar positions: the trading dates
+    between a symbol's first and last bar are the difference of their positions
+    in the calendar, plus one. The work is one row per symbol; only the
+    calendar (one row per trading date) is numbered by a window over all of it.
+    """
+    calendar = trading_calendar(bars).select(
+        "trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("_pos"))
     spans = bars.groupBy("symbol").agg(
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         F.count(F.lit(1)).alias("n_bars"),
     )
+    first = calendar.select(F.col("trade_date").alias("first_date"), F.col("_pos").alias("_p0"))
+    last = calendar.select(F.col("trade_date").alias("last_date"), F.col("_pos").alias("_p1"))
     newest = bars.select(F.max("trade_date")).scalar()
-    return spans.join(filled, "symbol", "left").select(
+    return spans.join(first, "first_date").join(last, "last_date").select(
         "symbol", "first_date", "last_date", "n_bars",
-        F.coalesce(F.col("n_missing"), F.lit(0)).cast("bigint").alias("n_missing"),
+        (F.col("_p1") - F.col("_p0") + 1 - F.col("n_bars")).cast("bigint").alias("n_missing"),
         (F.col("first_date") <= F.add_months(newest, -12 * years)).alias("full_five_years"),
     )
 

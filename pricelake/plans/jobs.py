@@ -352,8 +352,9 @@ def symbol_history_coverage(spark: SparkSession, base: str) -> DataFrame:
 def watchlist_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Every watchlist entry with its stock's latest close, return, averages and volatility."""
     lake = Lake(spark, base)
-    analytics = M.daily_analytics(lake.daily)
-    latest = C.latest_per_symbol(analytics)
+    # The latest row needs at most 31 bars: 30 returns for the volatility, each against a previous close.
+    recent = B.latest_bars_full(lake.daily, 31)
+    latest = C.latest_per_symbol(M.daily_analytics(recent))
     entries = R.watchlist_entries(lake.raw.watchlist)
     return entries.join(latest, "symbol", "left").select(
         "list_name", "symbol", F.col("trade_date").alias("last_date"),
