@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 RESPONSE_SCHEMA = ("run_id string, symbol string, function string, fetched_at timestamp, "
                    "http_status int, payload string, error string")
@@ -66,3 +67,16 @@ def fetch_responses(requests: DataFrame, transport: Callable[[dict], dict], run_
                     max_in_flight: int = 4) -> DataFrame:
     """One response row per request row, answered by ``transport`` on executors."""
     return requests.repartition(max_in_flight).mapInPandas(_caller(transport, run_id), RESPONSE_SCHEMA)
+
+
+def fetch_to_table(spark, requests: DataFrame, transport: Callable[[dict], dict], run_id: str, path: str,
+                   max_in_flight: int = 4) -> DataFrame:
+    """Fetch once, append the responses to the table at ``path``, and return this run's stored rows.
+
+    Every consumer then reads the stored responses, so the API is called once
+    per request whatever happens downstream. A retried task may repeat its
+    calls; deduplication downstream absorbs the repeats.
+    """
+    fetched = fetch_responses(requests, transport, run_id, max_in_flight)
+    fetched.write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("run_id") == run_id)

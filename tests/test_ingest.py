@@ -106,3 +106,22 @@ def test_history_line_parsing(spark):
     assert got[3].volume == "1,234" and got[3].open == "x"
     assert got[4].corrupt_record == "AAA,2024-01-04,11.5" and got[4].high is None
     assert got[6].corrupt_record is not None and got[6].symbol is None
+
+
+def test_fetch_turns_failures_into_rows(spark, scratch):
+    from pricelake.sources.fetch import fetch_to_table
+
+    requests = spark.createDataFrame([(s, "TIME_SERIES_DAILY", "compact") for s in ("AAA", "BBB.LS", "C_C", "BAD")],
+                                     "symbol string, function string, outputsize string")
+
+    def transport(req):
+        # A made-up service: one symbol times out with a keyed URL in its error.
+        if req["symbol"] == "BAD":
+            raise TimeoutError("read timed out url=https://prices.example.invalid/q?apikey=DEMO")
+        return {"http_status": 200, "payload": DOC}
+
+    got = fetch_to_table(spark, requests, transport, "run-1", f"{scratch}/responses")
+    classified = {r.symbol: r for r in R.classify_responses(got).collect()}
+    assert len(classified) == 4
+    assert classified["BAD"].status == "transport_error" and "apikey=" not in classified["BAD"].error
+    assert all(classified[s].status == "ok" and classified[s].n_days == 2 for s in ("AAA", "BBB.LS", "C_C"))
