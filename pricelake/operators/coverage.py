@@ -45,22 +45,24 @@ def symbol_history_coverage(bars: DataFrame, years: int = 5) -> DataFrame:
     Missing dates are counted from calendar positions: the trading dates
     between a symbol's first and last bar are the difference of their positions
     in the calendar, plus one. The work is one row per symbol; only the
-    calendar (one row per trading date) is numbered by a window over all of it.
+    calendar (one row per trading date) is numbered, and its latest date found,
+    by one window over all of it.
     """
+    whole = Window.partitionBy()
     calendar = trading_calendar(bars).select(
-        "trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("_pos"))
+        "trade_date", F.row_number().over(whole.orderBy("trade_date")).alias("_pos"),
+        F.max("trade_date").over(whole).alias("_newest"))
     spans = bars.groupBy("symbol").agg(
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         F.count(F.lit(1)).alias("n_bars"),
     )
-    first = calendar.select(F.col("trade_date").alias("first_date"), F.col("_pos").alias("_p0"))
+    first = calendar.select(F.col("trade_date").alias("first_date"), F.col("_pos").alias("_p0"), "_newest")
     last = calendar.select(F.col("trade_date").alias("last_date"), F.col("_pos").alias("_p1"))
-    newest = bars.select(F.max("trade_date")).scalar()
     return spans.join(first, "first_date").join(last, "last_date").select(
         "symbol", "first_date", "last_date", "n_bars",
         (F.col("_p1") - F.col("_p0") + 1 - F.col("n_bars")).cast("bigint").alias("n_missing"),
-        (F.col("first_date") <= F.add_months(newest, -12 * years)).alias("full_five_years"),
+        (F.col("first_date") <= F.add_months(F.col("_newest"), -12 * years)).alias("full_five_years"),
     )
 
 
