@@ -26,6 +26,7 @@ from pricelake.streaming.slots import (
     read_state,
     slot_watermarks,
     split_late,
+    start,
     write_state,
 )
 
@@ -96,9 +97,8 @@ def microbatch(snapshots: DataFrame, table: str, quarantine: str, checkpoint: st
     With ``every`` (such as ``"5 minutes"``) the query keeps running on that
     trigger; without it, it processes what is available and stops.
     """
-    w = snapshots.writeStream.foreachBatch(UpsertQuotes(table, quarantine)).option("checkpointLocation", checkpoint)
-    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
-    return w.start()
+    return start(snapshots.writeStream.foreachBatch(UpsertQuotes(table, quarantine))
+                 .option("checkpointLocation", checkpoint), every)
 
 
 def read_silver_quotes(spark: SparkSession, table: str) -> DataFrame:
@@ -126,9 +126,10 @@ class OnTimeQuotes:
         passing.unpersist()
 
 
-def on_time(snapshots: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    return (snapshots.writeStream.foreachBatch(OnTimeQuotes(root))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def on_time(snapshots: DataFrame, root: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep checked quotes that are not late for their polling slot."""
+    return start(snapshots.writeStream.foreachBatch(OnTimeQuotes(root))
+                 .option("checkpointLocation", checkpoint), every)
 
 
 def kept_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +139,8 @@ def kept_stream(spark: SparkSession, root: str) -> DataFrame:
             .option("recursiveFileLookup", "true").parquet(f"{root}/kept"))
 
 
-def daily_bars(kept: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes") -> StreamingQuery:
+def daily_bars(kept: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
+               every: str | None = None) -> StreamingQuery:
     """Daily OHLCV per symbol, each day appended once the watermark passes midnight.
 
     Quote volume is a running day total, so the day's volume is the one of the
@@ -152,5 +154,5 @@ def daily_bars(kept: DataFrame, out: str, checkpoint: str, delay: str = "10 minu
                  F.min("price").alias("low"),
                  F.max_by("price", seq).alias("close"),
                  F.max_by("volume", seq).alias("volume")))
-    return (bars.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    return start(bars.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+                 .outputMode("append"), every)

@@ -29,6 +29,7 @@ from pricelake.streaming.slots import (
     read_state,
     slot_watermarks,
     split_late,
+    start,
     write_state,
 )
 
@@ -66,12 +67,11 @@ def from_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> Data
             .parquet(path))
 
 
-def decode(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Every message as a typed row, appended to ``out``; process what is available, then stop."""
+def decode(messages: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Every message as a typed row, appended to ``out``."""
     rows = tick_candidates(messages).select(*DECODED_COLUMNS)
-    return (rows.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    return start(rows.writeStream.format("parquet").option("path", out)
+                 .option("checkpointLocation", checkpoint).outputMode("append"), every)
 
 
 class SilverTicks:
@@ -129,10 +129,10 @@ class SilverTicks:
         cand.unpersist()
 
 
-def silver(messages: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Run the silver tick stream over what is available, then stop."""
-    return (messages.writeStream.foreachBatch(SilverTicks(root))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def silver(messages: DataFrame, root: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Run the silver tick stream (on a trigger with ``every``, else over what is available)."""
+    return start(messages.writeStream.foreachBatch(SilverTicks(root))
+                 .option("checkpointLocation", checkpoint), every)
 
 
 def read_kept(spark: SparkSession, root: str) -> DataFrame:
@@ -164,8 +164,7 @@ def window_bars(kept: DataFrame, duration: str, delay: str = "10 minutes") -> Da
                  F.count(F.lit(1)).alias("n_ticks")))
 
 
-def bars(kept: DataFrame, duration: str, out: str, checkpoint: str) -> StreamingQuery:
+def bars(kept: DataFrame, duration: str, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append each closed window once to ``out``."""
-    return (window_bars(kept, duration).writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    return start(window_bars(kept, duration).writeStream.format("parquet").option("path", out)
+                 .option("checkpointLocation", checkpoint).outputMode("append"), every)
