@@ -536,6 +536,7 @@ QUERIES_SQL: dict[str, str] = {
         FROM returns r JOIN daily d USING (symbol, trade_date)"""),
     "gold_volatility_monthly": with_layers(["returns"], _volatility("month")),
     "gold_volatility_weekly": with_layers(["returns"], _volatility("week")),
+    "gold_volatility_quarterly": with_layers(["returns"], _volatility("quarter")),
     "gold_average_volume_monthly": with_layers(["daily"], _avg_volume("month")),
     "gold_average_volume_weekly": with_layers(["daily"], _avg_volume("week")),
     "gold_comparison_monthly": with_layers(["daily", "returns"], _comparison("month")),

@@ -428,3 +428,8 @@ def quarantine_api_bars(spark: SparkSession, base: str) -> DataFrame:
 def expectation_report_api_bars(spark: SparkSession, base: str) -> DataFrame:
     """Passes and failures of each quality rule over the dated day entries of API documents."""
     return Q.expectation_report(S.api_bar_candidates(Lake(spark, base).flat), S.bar_rules())
+
+
+def gold_volatility_quarterly(spark: SparkSession, base: str) -> DataFrame:
+    """Standard deviation of each stock's close and daily return per calendar quarter."""
+    return Lake(spark, base).period_volatility("quarter")
