@@ -112,7 +112,7 @@ def history_window(bars: DataFrame, years: int = 5, as_of=None) -> DataFrame:
     """Bars in the span ``(as_of - years, as_of]``, months counted on the calendar.
 
     Without ``as_of``, the greatest trade date of ``bars`` is used, evaluated as
-    a scalar subquery rather than collected to the driver.
+    a scalar subquery rather than collected to the Spark driver.
     """
     if as_of is None:
         as_of_col = bars.select(F.max("trade_date")).scalar()

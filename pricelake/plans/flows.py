@@ -33,7 +33,7 @@ def publish(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Expose stored tables to SQL clients as views and report their row counts.
 
     The counts are one aggregate per table, unioned; nothing but counts reaches
-    the driver.
+    the Spark driver.
     """
     counts = []
     for name, path in tables.items():

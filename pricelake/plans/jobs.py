@@ -27,7 +27,7 @@ GOLD_MA_COLUMNS = ("symbol", "trade_date", "close", "ma_7", "ma_30", "n_7", "n_3
 
 def _stored(spark: SparkSession, job: str, df: DataFrame, columns, month_of: str | None = None,
             partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a table of this run and read it back in contract column order."""
+    """Write ``df`` as a table of this run and read it back in its published column order."""
     path = f"{run_dir(spark, job)}/{job}"
     if month_of:
         write_layer(with_month(df, month_of), path, [MONTH_COLUMN])
