@@ -119,11 +119,13 @@ class OnTimeQuotes:
         ).withColumn("_slot", self.spec.slot_of()).persist()
         prior = read_state(spark, self.root, SLOT_STATE, batch_id, "slot timestamp, max_ts timestamp")
         marks, slots = slot_watermarks(passing, prior, self.spec)
+        marks, slots = marks.persist(), slots.persist()
         on_time, _ = split_late(passing, marks, self.spec)
         (on_time.select("file_path", "received_at", "symbol", "quote_ts", "price", "volume")
          .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/kept/batch_id={batch_id}"))
         write_state(slots, self.root, SLOT_STATE, batch_id)
-        passing.unpersist()
+        for df in (passing, marks, slots):
+            df.unpersist()
 
 
 def on_time(snapshots: DataFrame, root: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

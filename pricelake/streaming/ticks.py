@@ -105,6 +105,8 @@ class SilverTicks:
         prior_slots = read_state(spark, self.root, SLOT_STATE, batch_id, "slot timestamp, max_ts timestamp")
         prior_keys = read_state(spark, self.root, KEY_STATE, batch_id, "event_id bigint, event_ts timestamp")
         marks, slots = slot_watermarks(passing, prior_slots, spec)
+        # Slot tables are tiny and feed the late split, the state and the watermark; keep them.
+        marks, slots = marks.persist(), slots.persist()
         on_time, late = split_late(passing, marks, spec)
 
         late.select("topic_partition", "topic_offset", "enqueued_at", "event_id", "symbol", "event_ts",
@@ -125,8 +127,8 @@ class SilverTicks:
         wm = current_watermark(slots, spec).scalar()
         keys = prior_keys.unionByName(kept.select("event_id", "event_ts")).where(F.col("event_ts") >= wm)
         write_state(keys, self.root, KEY_STATE, batch_id)
-        kept.unpersist()
-        cand.unpersist()
+        for df in (kept, marks, slots, cand):
+            df.unpersist()
 
 
 def silver(messages: DataFrame, root: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
