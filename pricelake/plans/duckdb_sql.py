@@ -418,18 +418,20 @@ def _nested(needs: list[str], inner_with: str) -> str:
     return with_layers(needs, f"SELECT * FROM ({inner_with})")
 
 
-QUERIES_SQL: dict[str, str] = {
-    "request_plan": f"""SELECT DISTINCT {_symbol('symbol')} AS symbol, 'TIME_SERIES_DAILY' AS function,
-        'compact' AS outputsize FROM watchlist WHERE {_symbol('symbol')} IS NOT NULL""",
-    "classify_responses": with_layers(["classified"], """
-        SELECT run_id, symbol, fetched_at, http_status, status, n_days, message FROM classified"""),
-    "rejected_responses": with_layers(["classified"], """
+REQUEST_PLAN_SQL = f"""SELECT DISTINCT {_symbol('symbol')} AS symbol, 'TIME_SERIES_DAILY' AS function,
+        'compact' AS outputsize FROM watchlist WHERE {_symbol('symbol')} IS NOT NULL"""
+
+CLASSIFY_RESPONSES_SQL = with_layers(["classified"], """
+        SELECT run_id, symbol, fetched_at, http_status, status, n_days, message FROM classified""")
+
+REJECTED_RESPONSES_SQL = with_layers(["classified"], """
         SELECT run_id, symbol, fetched_at, http_status, status,
           CASE WHEN status IN ('api_error', 'rate_limited') THEN message
                WHEN status IN ('transport_error', 'http_error')
                THEN regexp_replace(error, 'https?://\\S*', '<url>', 'g') END AS reason
-        FROM classified WHERE status <> 'ok'"""),
-    "ingest_summary": with_layers(["classified"], f"""
+        FROM classified WHERE status <> 'ok'""")
+
+INGEST_SUMMARY_SQL = with_layers(["classified"], f"""
         SELECT run_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at,
           count(*) AS n_requests, count(*) FILTER (WHERE status = 'ok') AS n_saved,
           count(*) FILTER (WHERE status <> 'ok') AS n_failed,
@@ -437,25 +439,30 @@ QUERIES_SQL: dict[str, str] = {
                    []) AS saved_paths,
           coalesce(list_sort(list_distinct(list(symbol) FILTER (WHERE NOT has_ok))), []) AS failed_symbols
         FROM (SELECT *, bool_or(status = 'ok') OVER (PARTITION BY run_id, symbol) AS has_ok FROM classified)
-        GROUP BY run_id"""),
-    "symbol_coverage": with_layers(["classified"], f"""
+        GROUP BY run_id""")
+
+SYMBOL_COVERAGE_SQL = with_layers(["classified"], f"""
         SELECT w.symbol, c.status AS latest_status, c.fetched_at AS latest_fetched_at, c.n_days,
           coalesce(c.status = 'ok' AND c.n_days > 0, false) AS has_data
         FROM (SELECT DISTINCT {_symbol('symbol')} AS symbol FROM watchlist WHERE {_symbol('symbol')} IS NOT NULL) w
         LEFT JOIN (SELECT symbol, status, fetched_at, n_days FROM classified
                    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC,
-                     (status = 'ok') DESC, status) = 1) c USING (symbol)"""),
-    "response_status_daily": with_layers(["classified"], f"""
+                     (status = 'ok') DESC, status) = 1) c USING (symbol)""")
+
+RESPONSE_STATUS_DAILY_SQL = with_layers(["classified"], f"""
         SELECT {_utc_date('fetched_at')} AS fetch_date, status, count(*) AS n_responses,
           count(DISTINCT symbol) AS n_symbols, count(DISTINCT run_id) AS n_runs
-        FROM classified GROUP BY ALL"""),
-    "bronze_ingest_run": with_layers(["accepted"], "SELECT * FROM accepted"),
-    "landing_inventory": f"""
+        FROM classified GROUP BY ALL""")
+
+BRONZE_INGEST_RUN_SQL = with_layers(["accepted"], "SELECT * FROM accepted")
+
+LANDING_INVENTORY_SQL = f"""
         SELECT path, name, {_date("regexp_extract(path, '(^|/)ingest_date=([^/]*)/', 2)")} AS ingest_date,
           length AS size_bytes, round_even(length / 1024, 1) AS size_kb, modified_at
         FROM (SELECT *, {_file_name('path')} AS name FROM landing_files)
-        WHERE NOT (starts_with(name, '_') OR starts_with(name, '.'))""",
-    "landed_partition_listing": f"""
+        WHERE NOT (starts_with(name, '_') OR starts_with(name, '.'))"""
+
+LANDED_PARTITION_LISTING_SQL = f"""
         SELECT name, round_even(length / 1024, 1) AS size_kb,
           CASE WHEN regexp_matches(name, '{_NAME_RE}') THEN regexp_extract(name, '{_NAME_RE}', 1) END AS symbol,
           CASE WHEN regexp_matches(name, '{_NAME_RE}') THEN regexp_extract(name, '{_NAME_RE}', 2) END AS stamp
@@ -464,85 +471,121 @@ QUERIES_SQL: dict[str, str] = {
         WHERE NOT (starts_with(name, '_') OR starts_with(name, '.'))
           AND ingest_date = (SELECT max({_date("regexp_extract(path, '(^|/)ingest_date=([^/]*)/', 2)")})
                              FROM landing_files
-                             WHERE NOT (starts_with({_file_name('path')}, '_') OR starts_with({_file_name('path')}, '.')))""",
-    "read_landing_batch": with_layers(["landed"], "SELECT * FROM landed"),
-    "flatten_daily_series": with_layers(["flat"], "SELECT * FROM flat"),
-    "silver_api_bars": with_layers(["silver_api"], """
-        SELECT symbol, trade_date, open, high, low, close, volume, source, ingest_ts, now() AS processed_timestamp FROM silver_api"""),
-    "read_history_csv": with_layers(["history_parsed"], "SELECT * FROM history_parsed"),
-    "silver_history_bars": with_layers(["silver_history"], """
-        SELECT symbol, trade_date, open, high, low, close, volume, source, ingest_ts, now() AS processed_timestamp FROM silver_history"""),
-    "quarantine_history": with_layers(["history_candidates"], """
+                             WHERE NOT (starts_with({_file_name('path')}, '_') OR starts_with({_file_name('path')}, '.')))"""
+
+READ_LANDING_BATCH_SQL = with_layers(["landed"], "SELECT * FROM landed")
+
+FLATTEN_DAILY_SERIES_SQL = with_layers(["flat"], "SELECT * FROM flat")
+
+SILVER_API_BARS_SQL = with_layers(["silver_api"], """
+        SELECT symbol, trade_date, open, high, low, close, volume, source, ingest_ts, now() AS processed_timestamp FROM silver_api""")
+
+READ_HISTORY_CSV_SQL = with_layers(["history_parsed"], "SELECT * FROM history_parsed")
+
+SILVER_HISTORY_BARS_SQL = with_layers(["silver_history"], """
+        SELECT symbol, trade_date, open, high, low, close, volume, source, ingest_ts, now() AS processed_timestamp FROM silver_history""")
+
+QUARANTINE_HISTORY_SQL = with_layers(["history_candidates"], """
         SELECT file_path, line_no, symbol, trade_date, open, high, low, close, volume, failed_rules
         FROM history_candidates
-        WHERE corrupt_record IS NOT NULL OR (trade_date IS NOT NULL AND len(failed_rules) > 0)"""),
-    "expectation_report_history": with_layers(
-        ["history_checked"], _report("history_checked", "open > 0 AND high > 0 AND low > 0 AND close > 0")),
-    "history_window": with_layers(["silver_history"], """
+        WHERE corrupt_record IS NOT NULL OR (trade_date IS NOT NULL AND len(failed_rules) > 0)""")
+
+EXPECTATION_REPORT_HISTORY_SQL = with_layers(
+        ["history_checked"], _report("history_checked", "open > 0 AND high > 0 AND low > 0 AND close > 0"))
+
+HISTORY_WINDOW_SQL = with_layers(["silver_history"], """
         SELECT symbol, trade_date, open, high, low, close, volume, source, ingest_ts FROM silver_history
         WHERE trade_date <= (SELECT max(trade_date) FROM silver_history)
-          AND trade_date > (SELECT max(trade_date) FROM silver_history) - INTERVAL 60 MONTH"""),
-    "silver_quotes": with_layers(["silver_quotes"], "SELECT *, now() AS processed_timestamp FROM silver_quotes"),
-    "quarantine_quotes": with_layers(["quote_candidates"], """
+          AND trade_date > (SELECT max(trade_date) FROM silver_history) - INTERVAL 60 MONTH""")
+
+SILVER_QUOTES_SQL = with_layers(["silver_quotes"], "SELECT *, now() AS processed_timestamp FROM silver_quotes")
+
+QUARANTINE_QUOTES_SQL = with_layers(["quote_candidates"], """
         SELECT file_path, symbol, quote_ts, price, volume, failed_rules FROM quote_candidates
-        WHERE NOT well_formed OR (quote_ts IS NOT NULL AND len(failed_rules) > 0)"""),
-    "expectation_report_quotes": with_layers(["quotes_checked"], _report("quotes_checked", "price > 0")),
-    "silver_ticks": with_layers(["silver_ticks"], "SELECT *, now() AS processed_timestamp FROM silver_ticks"),
-    "quarantine_ticks": with_layers(["tick_candidates"], """
+        WHERE NOT well_formed OR (quote_ts IS NOT NULL AND len(failed_rules) > 0)""")
+
+EXPECTATION_REPORT_QUOTES_SQL = with_layers(["quotes_checked"], _report("quotes_checked", "price > 0"))
+
+SILVER_TICKS_SQL = with_layers(["silver_ticks"], "SELECT *, now() AS processed_timestamp FROM silver_ticks")
+
+QUARANTINE_TICKS_SQL = with_layers(["tick_candidates"], """
         SELECT topic_partition, topic_offset, event_id, symbol, event_ts, price, volume, failed_rules
         FROM tick_candidates
-        WHERE NOT well_formed OR (event_id IS NOT NULL AND event_ts IS NOT NULL AND len(failed_rules) > 0)"""),
-    "expectation_report_ticks": with_layers(["ticks_checked"], _report("ticks_checked", "price > 0")),
-    "daily_metrics_from_ticks": with_layers(["tick_bars"], "SELECT * FROM tick_bars"),
-    "daily_metrics_from_quotes": with_layers(["quote_bars"], "SELECT * FROM quote_bars"),
-    "tick_daily_moving_averages": with_layers(["tick_bars"], """
+        WHERE NOT well_formed OR (event_id IS NOT NULL AND event_ts IS NOT NULL AND len(failed_rules) > 0)""")
+
+EXPECTATION_REPORT_TICKS_SQL = with_layers(["ticks_checked"], _report("ticks_checked", "price > 0"))
+
+DAILY_METRICS_FROM_TICKS_SQL = with_layers(["tick_bars"], "SELECT * FROM tick_bars")
+
+DAILY_METRICS_FROM_QUOTES_SQL = with_layers(["quote_bars"], "SELECT * FROM quote_bars")
+
+TICK_DAILY_MOVING_AVERAGES_SQL = with_layers(["tick_bars"], """
         SELECT symbol, trade_date, open, high, low, close, volume,
           CAST(sum(close) OVER w7 AS DOUBLE) / count(*) OVER w7 AS ma_7,
           CAST(sum(close) OVER w30 AS DOUBLE) / count(*) OVER w30 AS ma_30,
           CAST(count(*) OVER w7 AS INTEGER) AS n_7, CAST(count(*) OVER w30 AS INTEGER) AS n_30
         FROM tick_bars
         WINDOW w7 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
-               w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""),
-    "unified_daily_bars": with_layers(["unified"], "SELECT * FROM unified"),
-    "latest_bars": with_layers(["unified"], """
+               w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)""")
+
+UNIFIED_DAILY_BARS_SQL = with_layers(["unified"], "SELECT * FROM unified")
+
+LATEST_BARS_SQL = with_layers(["unified"], """
         SELECT symbol, trade_date, close, volume, source,
           CAST(row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS INTEGER) AS bar_rank
-        FROM unified QUALIFY bar_rank <= 100"""),
-    "revised_bars": with_layers(["api_passing", "history_passing"], """
+        FROM unified QUALIFY bar_rank <= 100""")
+
+REVISED_BARS_SQL = with_layers(["api_passing", "history_passing"], """
         SELECT symbol, trade_date, count(DISTINCT (open, high, low, close, volume)) AS n_versions,
           min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts,
           arg_max(close, (ingest_ts, close, volume, open, high, low)) AS kept_close
         FROM (SELECT * FROM api_passing UNION ALL SELECT * FROM history_passing)
-        GROUP BY ALL HAVING count(DISTINCT (open, high, low, close, volume)) >= 2"""),
-    "vendor_feed_reconciliation": with_layers(["silver_api", "silver_history"], """
+        GROUP BY ALL HAVING count(DISTINCT (open, high, low, close, volume)) >= 2""")
+
+VENDOR_FEED_RECONCILIATION_SQL = with_layers(["silver_api", "silver_history"], """
         SELECT a.symbol, a.trade_date, a.close AS api_close, c.close AS csv_close,
           a.volume AS api_volume, c.volume AS csv_volume, a.close - c.close AS close_diff,
           (a.open = c.open AND a.high = c.high AND a.low = c.low AND a.close = c.close
            AND a.volume = c.volume) AS same_bar
-        FROM silver_api a JOIN silver_history c USING (symbol, trade_date)"""),
-    "bar_source_coverage": with_layers(["unified"], """
+        FROM silver_api a JOIN silver_history c USING (symbol, trade_date)""")
+
+BAR_SOURCE_COVERAGE_SQL = with_layers(["unified"], """
         SELECT trade_date, source, count(*) AS n_symbols,
           CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY trade_date) AS share
-        FROM unified GROUP BY trade_date, source"""),
-    "gold_daily_metrics": with_layers(["daily"], "SELECT * FROM daily"),
-    "gold_daily_returns": with_layers(["returns"], "SELECT * FROM returns"),
-    "gold_moving_averages": with_layers(["daily"], _ma("bars")),
-    "gold_moving_averages_calendar": with_layers(["daily"], _ma("calendar")),
-    "gold_daily_volatility": with_layers(["daily", "returns"], """
+        FROM unified GROUP BY trade_date, source""")
+
+GOLD_DAILY_METRICS_SQL = with_layers(["daily"], "SELECT * FROM daily")
+
+GOLD_DAILY_RETURNS_SQL = with_layers(["returns"], "SELECT * FROM returns")
+
+GOLD_MOVING_AVERAGES_SQL = with_layers(["daily"], _ma("bars"))
+
+GOLD_MOVING_AVERAGES_CALENDAR_SQL = with_layers(["daily"], _ma("calendar"))
+
+GOLD_DAILY_VOLATILITY_SQL = with_layers(["daily", "returns"], """
         SELECT r.symbol, r.trade_date,
           stddev_samp(r.daily_return) OVER (PARTITION BY r.symbol ORDER BY r.trade_date
                                             ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volatility,
           CAST(d.high - d.low AS DOUBLE) / CAST(d.close AS DOUBLE) AS range_pct
-        FROM returns r JOIN daily d USING (symbol, trade_date)"""),
-    "gold_volatility_monthly": with_layers(["returns"], _volatility("month")),
-    "gold_volatility_weekly": with_layers(["returns"], _volatility("week")),
-    "gold_volatility_quarterly": with_layers(["returns"], _volatility("quarter")),
-    "gold_average_volume_monthly": with_layers(["daily"], _avg_volume("month")),
-    "gold_average_volume_weekly": with_layers(["daily"], _avg_volume("week")),
-    "gold_comparison_monthly": with_layers(["daily", "returns"], _comparison("month")),
-    "gold_comparison_weekly": with_layers(["daily", "returns"], _comparison("week")),
-    "gold_comparison_yearly": with_layers(["daily", "returns"], _comparison("year")),
-    "gold_comparison_pairs": with_layers(["returns"], f"""
+        FROM returns r JOIN daily d USING (symbol, trade_date)""")
+
+GOLD_VOLATILITY_MONTHLY_SQL = with_layers(["returns"], _volatility("month"))
+
+GOLD_VOLATILITY_WEEKLY_SQL = with_layers(["returns"], _volatility("week"))
+
+GOLD_VOLATILITY_QUARTERLY_SQL = with_layers(["returns"], _volatility("quarter"))
+
+GOLD_AVERAGE_VOLUME_MONTHLY_SQL = with_layers(["daily"], _avg_volume("month"))
+
+GOLD_AVERAGE_VOLUME_WEEKLY_SQL = with_layers(["daily"], _avg_volume("week"))
+
+GOLD_COMPARISON_MONTHLY_SQL = with_layers(["daily", "returns"], _comparison("month"))
+
+GOLD_COMPARISON_WEEKLY_SQL = with_layers(["daily", "returns"], _comparison("week"))
+
+GOLD_COMPARISON_YEARLY_SQL = with_layers(["daily", "returns"], _comparison("year"))
+
+GOLD_COMPARISON_PAIRS_SQL = with_layers(["returns"], f"""
         SELECT p.symbol_a, p.symbol_b, count(j.trade_date) AS n_days,
           CASE WHEN count(j.trade_date) >= 2 AND stddev_samp(j.rx) > 0 AND stddev_samp(j.ry) > 0
                THEN covar_samp(j.rx, j.ry) / (stddev_samp(j.rx) * stddev_samp(j.ry)) END AS correlation
@@ -554,17 +597,20 @@ QUERIES_SQL: dict[str, str] = {
           FROM returns x JOIN returns y ON x.trade_date = y.trade_date
           WHERE x.daily_return IS NOT NULL AND y.daily_return IS NOT NULL) j
         ON j.sa = p.symbol_a AND j.sb = p.symbol_b
-        GROUP BY ALL"""),
-    "carry_forward_closes": _nested(["daily"], _CARRY),
-    "symbol_history_coverage": with_layers(["daily"], f"""
+        GROUP BY ALL""")
+
+CARRY_FORWARD_CLOSES_SQL = _nested(["daily"], _CARRY)
+
+SYMBOL_HISTORY_COVERAGE_SQL = with_layers(["daily"], f"""
         SELECT s.symbol, s.first_date, s.last_date, s.n_bars,
           coalesce(m.n_missing, 0) AS n_missing,
           s.first_date <= (SELECT max(trade_date) FROM daily) - INTERVAL 60 MONTH AS full_five_years
         FROM (SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS n_bars
               FROM daily GROUP BY symbol) s
         LEFT JOIN (SELECT symbol, count(*) FILTER (WHERE filled) AS n_missing FROM ({_CARRY}) GROUP BY symbol) m
-        USING (symbol)"""),
-    "watchlist_snapshot": with_layers(["daily", "returns"], f"""
+        USING (symbol)""")
+
+WATCHLIST_SNAPSHOT_SQL = with_layers(["daily", "returns"], f"""
         SELECT e.list_name, e.symbol, l.trade_date AS last_date, l.close, l.daily_return, l.ma_7, l.ma_30,
           l.volatility
         FROM ({_WATCH_ENTRIES}) e
@@ -577,22 +623,80 @@ QUERIES_SQL: dict[str, str] = {
           WINDOW w7 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
                  w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
           QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1) l
-        USING (symbol)"""),
-    "silver_bars_incremental_merge": with_layers(["api_passing", "history_passing"], """
+        USING (symbol)""")
+
+SILVER_BARS_INCREMENTAL_MERGE_SQL = with_layers(["api_passing", "history_passing"], """
         SELECT symbol, trade_date, open, high, low, close, volume, source, ingest_ts
         FROM (SELECT * FROM api_passing UNION ALL SELECT * FROM history_passing)
         QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingest_ts DESC, close DESC,
-          volume DESC, open DESC, high DESC, low DESC, (source = 'api') DESC) = 1"""),
-}
+          volume DESC, open DESC, high DESC, low DESC, (source = 'api') DESC) = 1""")
+
 
-QUERIES_SQL["quarantine_api_bars"] = with_layers(["flat"], f"""
+QUARANTINE_API_BARS_SQL = with_layers(["flat"], f"""
     SELECT source_path, date_key, symbol, trade_date, open, high, low, close, volume, ingest_ts, failed_rules
     FROM (SELECT *, {_BAR_FAILS} AS failed_rules
           FROM ({_typed_bars('(SELECT *, date_key AS d FROM flat)', 'd', 'ingest_ts, source_path, date_key')})
           WHERE trade_date IS NOT NULL)
     WHERE len(failed_rules) > 0""")
-QUERIES_SQL["expectation_report_api_bars"] = with_layers(
+EXPECTATION_REPORT_API_BARS_SQL = with_layers(
     ["api_checked"], _report("api_checked", "open > 0 AND high > 0 AND low > 0 AND close > 0"))
 
 # After every correction is applied, the refreshed table equals the moving averages over all inputs.
-QUERIES_SQL["gold_late_correction_refresh"] = QUERIES_SQL["gold_moving_averages"]
+GOLD_LATE_CORRECTION_REFRESH_SQL = GOLD_MOVING_AVERAGES_SQL
+
+
+# Each job's statement, by job name.
+QUERIES_SQL: dict[str, str] = {
+    "request_plan": REQUEST_PLAN_SQL,
+    "classify_responses": CLASSIFY_RESPONSES_SQL,
+    "rejected_responses": REJECTED_RESPONSES_SQL,
+    "ingest_summary": INGEST_SUMMARY_SQL,
+    "symbol_coverage": SYMBOL_COVERAGE_SQL,
+    "response_status_daily": RESPONSE_STATUS_DAILY_SQL,
+    "bronze_ingest_run": BRONZE_INGEST_RUN_SQL,
+    "landing_inventory": LANDING_INVENTORY_SQL,
+    "landed_partition_listing": LANDED_PARTITION_LISTING_SQL,
+    "read_landing_batch": READ_LANDING_BATCH_SQL,
+    "flatten_daily_series": FLATTEN_DAILY_SERIES_SQL,
+    "silver_api_bars": SILVER_API_BARS_SQL,
+    "read_history_csv": READ_HISTORY_CSV_SQL,
+    "silver_history_bars": SILVER_HISTORY_BARS_SQL,
+    "quarantine_history": QUARANTINE_HISTORY_SQL,
+    "expectation_report_history": EXPECTATION_REPORT_HISTORY_SQL,
+    "history_window": HISTORY_WINDOW_SQL,
+    "silver_quotes": SILVER_QUOTES_SQL,
+    "quarantine_quotes": QUARANTINE_QUOTES_SQL,
+    "expectation_report_quotes": EXPECTATION_REPORT_QUOTES_SQL,
+    "silver_ticks": SILVER_TICKS_SQL,
+    "quarantine_ticks": QUARANTINE_TICKS_SQL,
+    "expectation_report_ticks": EXPECTATION_REPORT_TICKS_SQL,
+    "daily_metrics_from_ticks": DAILY_METRICS_FROM_TICKS_SQL,
+    "daily_metrics_from_quotes": DAILY_METRICS_FROM_QUOTES_SQL,
+    "tick_daily_moving_averages": TICK_DAILY_MOVING_AVERAGES_SQL,
+    "unified_daily_bars": UNIFIED_DAILY_BARS_SQL,
+    "latest_bars": LATEST_BARS_SQL,
+    "revised_bars": REVISED_BARS_SQL,
+    "vendor_feed_reconciliation": VENDOR_FEED_RECONCILIATION_SQL,
+    "bar_source_coverage": BAR_SOURCE_COVERAGE_SQL,
+    "gold_daily_metrics": GOLD_DAILY_METRICS_SQL,
+    "gold_daily_returns": GOLD_DAILY_RETURNS_SQL,
+    "gold_moving_averages": GOLD_MOVING_AVERAGES_SQL,
+    "gold_moving_averages_calendar": GOLD_MOVING_AVERAGES_CALENDAR_SQL,
+    "gold_daily_volatility": GOLD_DAILY_VOLATILITY_SQL,
+    "gold_volatility_monthly": GOLD_VOLATILITY_MONTHLY_SQL,
+    "gold_volatility_weekly": GOLD_VOLATILITY_WEEKLY_SQL,
+    "gold_volatility_quarterly": GOLD_VOLATILITY_QUARTERLY_SQL,
+    "gold_average_volume_monthly": GOLD_AVERAGE_VOLUME_MONTHLY_SQL,
+    "gold_average_volume_weekly": GOLD_AVERAGE_VOLUME_WEEKLY_SQL,
+    "gold_comparison_monthly": GOLD_COMPARISON_MONTHLY_SQL,
+    "gold_comparison_weekly": GOLD_COMPARISON_WEEKLY_SQL,
+    "gold_comparison_yearly": GOLD_COMPARISON_YEARLY_SQL,
+    "gold_comparison_pairs": GOLD_COMPARISON_PAIRS_SQL,
+    "carry_forward_closes": CARRY_FORWARD_CLOSES_SQL,
+    "symbol_history_coverage": SYMBOL_HISTORY_COVERAGE_SQL,
+    "watchlist_snapshot": WATCHLIST_SNAPSHOT_SQL,
+    "silver_bars_incremental_merge": SILVER_BARS_INCREMENTAL_MERGE_SQL,
+    "quarantine_api_bars": QUARANTINE_API_BARS_SQL,
+    "expectation_report_api_bars": EXPECTATION_REPORT_API_BARS_SQL,
+    "gold_late_correction_refresh": GOLD_LATE_CORRECTION_REFRESH_SQL,
+}
