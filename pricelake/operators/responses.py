@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from pricelake.functions import has_key, landing_path, normalize_symbol, object_keys, redact_urls
 from pricelake.functions.json import ERROR_KEY, NOTE_KEY, SERIES_KEY
@@ -180,3 +181,24 @@ def symbol_coverage(watchlist: DataFrame, classified: DataFrame) -> DataFrame:
         F.col("n_days").cast("int").alias("n_days"),
         F.coalesce((F.col("status") == OK) & (F.col("n_days") > 0), F.lit(False)).alias("has_data"),
     )
+
+
+def run_latency(responses: DataFrame) -> DataFrame:
+    """Per ingestion run: calls, span, and the gaps between consecutive calls.
+
+    Runs call the API one request after another, so the gaps show how the
+    serial loop paces itself against the source's quota. The window holds one
+    run's calls, bounded by the symbols it requested.
+    """
+    w = Window.partitionBy("run_id").orderBy("fetched_at")
+    gaps = responses.select(
+        "run_id", "fetched_at",
+        (F.unix_micros("fetched_at") - F.unix_micros(F.lag("fetched_at").over(w))).alias("_gap_us"))
+    return gaps.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        ((F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at"))) / 1e6).alias("duration_s"),
+        (F.max("_gap_us") / 1e6).alias("max_gap_s"),
+        (F.avg("_gap_us") / 1e6).alias("avg_gap_s"),
+    )

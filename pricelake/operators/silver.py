@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from pricelake.functions import blank_to_null, parse_decimal, parse_iso_date, parse_whole
 from pricelake.operators.cleaning import stamp_processed
@@ -200,3 +201,18 @@ def quarantine_ticks(messages: DataFrame) -> DataFrame:
         F.col("event_id").isNotNull() & F.col("event_ts").isNotNull() & (F.size("failed_rules") > 0))
     return c.where(keep).select(
         "topic_partition", "topic_offset", "event_id", "symbol", "event_ts", "price", "volume", "failed_rules")
+
+
+def stale_quotes(snapshots: DataFrame) -> DataFrame:
+    """Checked quote files whose slot time is not newer than the previous file of the same symbol.
+
+    Files of a symbol are ordered by arrival (then path); a poll that returns
+    the same or an older slot than the one before it served a stale quote
+    (retried deliveries included). The window holds one symbol's polls.
+    """
+    w = Window.partitionBy("symbol").orderBy("received_at", "file_path")
+    checked = quotes_checked(snapshots).where(F.col("symbol").isNotNull()).select(
+        "file_path", "symbol", "quote_ts", "received_at",
+        F.lag("file_path").over(w).alias("prev_file_path"),
+        F.lag("quote_ts").over(w).alias("prev_quote_ts"))
+    return checked.where(F.col("quote_ts") <= F.col("prev_quote_ts"))

@@ -645,6 +645,24 @@ EXPECTATION_REPORT_API_BARS_SQL = with_layers(
 GOLD_LATE_CORRECTION_REFRESH_SQL = GOLD_MOVING_AVERAGES_SQL
 
 
+API_RUN_LATENCY_SQL = """
+SELECT run_id, count(*) AS n_calls, min(fetched_at) AS started_at, max(fetched_at) AS ended_at,
+  (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6 AS duration_s,
+  max(gap_us) / 1e6 AS max_gap_s, avg(gap_us) / 1e6 AS avg_gap_s
+FROM (SELECT run_id, fetched_at,
+        epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER (PARTITION BY run_id ORDER BY fetched_at)) AS gap_us
+      FROM api_responses)
+GROUP BY run_id
+"""
+
+STALE_QUOTES_SQL = with_layers(["quotes_checked"], """
+SELECT file_path, symbol, quote_ts, received_at, prev_file_path, prev_quote_ts FROM (
+  SELECT file_path, symbol, quote_ts, received_at,
+    lag(file_path) OVER w AS prev_file_path, lag(quote_ts) OVER w AS prev_quote_ts
+  FROM quotes_checked WHERE symbol IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol ORDER BY received_at, file_path))
+WHERE quote_ts <= prev_quote_ts""")
+
 # Each job's statement, by job name.
 QUERIES_SQL: dict[str, str] = {
     "request_plan": REQUEST_PLAN_SQL,
@@ -699,4 +717,6 @@ QUERIES_SQL: dict[str, str] = {
     "quarantine_api_bars": QUARANTINE_API_BARS_SQL,
     "expectation_report_api_bars": EXPECTATION_REPORT_API_BARS_SQL,
     "gold_late_correction_refresh": GOLD_LATE_CORRECTION_REFRESH_SQL,
+    "api_run_latency": API_RUN_LATENCY_SQL,
+    "stale_quotes": STALE_QUOTES_SQL,
 }

@@ -433,3 +433,13 @@ def expectation_report_api_bars(spark: SparkSession, base: str) -> DataFrame:
 def gold_volatility_quarterly(spark: SparkSession, base: str) -> DataFrame:
     """Standard deviation of each stock's close and daily return per calendar quarter."""
     return Lake(spark, base).period_volatility("quarter")
+
+
+def api_run_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per ingestion run: calls made, time span and gaps between consecutive calls."""
+    return R.run_latency(Lake(spark, base).raw.api_responses)
+
+
+def stale_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Quote files that served a slot no newer than the symbol's previous file."""
+    return S.stale_quotes(Lake(spark, base).raw.quote_snapshots)
