@@ -17,6 +17,8 @@ from pricelake.operators import metrics as M
 from pricelake.operators import quality as Q
 from pricelake.operators import responses as R
 from pricelake.operators import silver as S
+from pricelake.plans import flows
+from pricelake.plans.incremental import MERGED_BAR_COLUMNS, apply_daily_batches, refresh_moving_averages
 from pricelake.plans.lake import Lake
 from pricelake.session import ensure_checkpoint_dir, run_dir
 from pricelake.sources import parse_history_lines, partition_listing
@@ -369,8 +371,6 @@ CORRECTION_CUTOFF = "2024-11-20 00:00:00"
 
 def silver_bars_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """Upsert each ingestion day's vendor bars into the stored silver bars table, oldest day first."""
-    from pricelake.plans.incremental import MERGED_BAR_COLUMNS, apply_daily_batches
-
     lake = Lake(spark, base)
     root = run_dir(spark, "silver_bars_incremental_merge")
     failing = (S.api_bar_candidates(lake.flat).where(F.size("failed_rules") > 0)
@@ -387,8 +387,6 @@ def silver_bars_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def gold_late_correction_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Store moving averages as of the cutoff, then refresh only the rows later inputs reach."""
-    from pricelake.plans.incremental import refresh_moving_averages
-
     ensure_checkpoint_dir(spark)
     # Both versions of the daily bars feed several steps; materialise each once.
     before = Lake(spark, base, before=CORRECTION_CUTOFF).daily.checkpoint(eager=True)
@@ -402,16 +400,12 @@ def gold_late_correction_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_layers(spark: SparkSession, base: str) -> DataFrame:
     """Store silver and gold tables partitioned by month and publish them as SQL views."""
-    from pricelake.plans.flows import publish_layers as publish
-
-    return publish(spark, Lake(spark, base), run_dir(spark, "publish_layers"))
+    return flows.publish_layers(spark, Lake(spark, base), run_dir(spark, "publish_layers"))
 
 
 def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Run landing -> bronze -> silver -> gold once and publish the tables."""
-    from pricelake.plans.flows import medallion_refresh as refresh
-
-    return refresh(spark, base, run_dir(spark, "medallion_refresh"))
+    return flows.medallion_refresh(spark, base, run_dir(spark, "medallion_refresh"))
 
 
 API_QUARANTINE_COLUMNS = ("source_path", "date_key", "symbol", "trade_date", "open", "high", "low", "close",
