@@ -90,6 +90,25 @@ def vendor_feed_reconciliation(api_bars: DataFrame, csv_bars: DataFrame) -> Data
     )
 
 
+def feed_divergence(tick_bars: DataFrame, quote_bars: DataFrame) -> DataFrame:
+    """Stock-days with bars from both live feeds, ticks against quotes.
+
+    Quote volume is the poller's running total at its last slot, so a volume
+    gap is expected; a close gap shows the two feeds disagreeing on the day's
+    last price.
+    """
+    t = tick_bars.select("symbol", "trade_date", F.col("close").alias("tick_close"),
+                         F.col("volume").alias("tick_volume"))
+    q = quote_bars.select("symbol", "trade_date", F.col("close").alias("quote_close"),
+                          F.col("volume").alias("quote_volume"))
+    return t.join(q, ["symbol", "trade_date"]).select(
+        "symbol", "trade_date", "tick_close", "quote_close",
+        (F.col("tick_close") - F.col("quote_close")).alias("close_diff"),
+        F.try_divide(F.col("tick_close") - F.col("quote_close"), F.col("quote_close")).cast("double")
+        .alias("close_diff_pct"),
+        "tick_volume", "quote_volume")
+
+
 def revised_bars(candidates: DataFrame) -> DataFrame:
     """Stock-days whose vendor deliveries carry more than one distinct bar.
 

@@ -663,6 +663,12 @@ SELECT file_path, symbol, quote_ts, received_at, prev_file_path, prev_quote_ts F
   WINDOW w AS (PARTITION BY symbol ORDER BY received_at, file_path))
 WHERE quote_ts <= prev_quote_ts""")
 
+QUOTE_TICK_DIVERGENCE_SQL = with_layers(["tick_bars", "quote_bars"], """
+SELECT t.symbol, t.trade_date, t.close AS tick_close, q.close AS quote_close, t.close - q.close AS close_diff,
+  CAST(t.close - q.close AS DOUBLE) / CAST(q.close AS DOUBLE) AS close_diff_pct,
+  t.volume AS tick_volume, q.volume AS quote_volume
+FROM tick_bars t JOIN quote_bars q USING (symbol, trade_date)""")
+
 # Each job's statement, by job name.
 QUERIES_SQL: dict[str, str] = {
     "request_plan": REQUEST_PLAN_SQL,
@@ -719,4 +725,5 @@ QUERIES_SQL: dict[str, str] = {
     "gold_late_correction_refresh": GOLD_LATE_CORRECTION_REFRESH_SQL,
     "api_run_latency": API_RUN_LATENCY_SQL,
     "stale_quotes": STALE_QUOTES_SQL,
+    "quote_tick_divergence": QUOTE_TICK_DIVERGENCE_SQL,
 }

@@ -437,3 +437,9 @@ def api_run_latency(spark: SparkSession, base: str) -> DataFrame:
 def stale_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Quote files that served a slot no newer than the symbol's previous file."""
     return S.stale_quotes(Lake(spark, base).raw.quote_snapshots)
+
+
+def quote_tick_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """Daily bars built from ticks against those built from quotes, where both exist."""
+    lake = Lake(spark, base)
+    return C.feed_divergence(lake.tick_bars, lake.quote_bars)
