@@ -9,6 +9,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.operators import metrics as M
 from pricelake.operators.coverage import carry_forward_closes, symbol_history_coverage
@@ -95,3 +96,16 @@ def test_carry_forward_and_coverage(spark):
     assert [(r.symbol, r.trade_date, r.close) for r in filled] == [("BBB", dt.date(2024, 1, 4), Decimal("20.0000"))]
     cov = {r.symbol: r for r in symbol_history_coverage(bars).collect()}
     assert cov["BBB"].n_missing == 1 and cov["AAA"].n_missing == 0 and cov["DDD"].n_bars == 1
+
+
+def test_bar_helpers(spark):
+    from pricelake.operators.bars import daily_metrics, history_window, latest_bars
+
+    bars = _bars(spark)
+    assert daily_metrics(bars, "bars").count() == bars.count()
+    ranked = latest_bars(bars.withColumn("source", F.lit("api")), 2).where("symbol = 'AAA'").collect()
+    assert sorted((r.bar_rank, r.trade_date.day) for r in ranked) == [(1, 11), (2, 10)]
+    eom = spark.createDataFrame([("X", dt.date(2019, 2, 28)), ("X", dt.date(2019, 3, 1)), ("X", dt.date(2024, 2, 29))],
+                                "symbol string, trade_date date")
+    kept = sorted(r.trade_date for r in history_window(eom, years=5).collect())
+    assert kept == [dt.date(2019, 3, 1), dt.date(2024, 2, 29)]

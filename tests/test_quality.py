@@ -72,3 +72,9 @@ def test_split_accounts_for_every_row_and_dedup_is_idempotent(spark, data):
     shuffled = dedup_bars(kept.orderBy(F.rand(7)))
     assert sorted(once.collect()) == sorted(twice.collect()) == sorted(shuffled.collect())
     assert once.count() == kept.select("symbol", "trade_date").distinct().count()
+
+
+def test_warn_keeps_every_row(spark):
+    dated = _typed(spark).where(F.col("trade_date").isNotNull())
+    kept, quarantined = apply_expectations(dated, price_rules("price"), action="warn")
+    assert kept.count() == dated.count() and quarantined.count() == 5
