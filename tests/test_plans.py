@@ -35,3 +35,14 @@ def test_windows_partition_by_symbol(spark, data_dir):
     lake = Lake(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(lake.moving_averages())
     assert "Window [" in plan and "[symbol" in plan
+
+
+def test_no_cartesian_or_nested_loop_joins(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    lake = Lake(spark, base)
+    for name, df in {"pairs": lake.pairs, "comparison": lake.comparison("month"),
+                     "carry_forward": lake.carry_forward, "unified": lake.unified,
+                     "coverage": jobs.symbol_history_coverage(spark, base),
+                     "history_window": jobs.history_window(spark, base)}.items():
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
