@@ -123,7 +123,7 @@ class OnTimeQuotes:
         on_time, _ = split_late(passing, marks, self.spec)
         (on_time.select("file_path", "received_at", "symbol", "quote_ts", "price", "volume")
          .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/kept/batch_id={batch_id}"))
-        write_state(slots, self.root, SLOT_STATE, batch_id)
+        write_state(slots.coalesce(1), self.root, SLOT_STATE, batch_id)
         for df in (passing, marks, slots):
             df.unpersist()
 

@@ -123,7 +123,8 @@ class SilverTicks:
         kept.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/silver/batch_id={batch_id}")
 
         # State for the next batch: slot maxima, and kept keys still at or above the watermark.
-        write_state(slots, self.root, SLOT_STATE, batch_id)
+        # One row per slot in the horizon: a single file.
+        write_state(slots.coalesce(1), self.root, SLOT_STATE, batch_id)
         wm = current_watermark(slots, spec).scalar()
         keys = prior_keys.unionByName(kept.select("event_id", "event_ts")).where(F.col("event_ts") >= wm)
         write_state(keys, self.root, KEY_STATE, batch_id)
