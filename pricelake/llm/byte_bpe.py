@@ -28,6 +28,9 @@ from pricelake.llm.common import map_texts
 # The published split pattern of the vocabulary: each match is encoded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The rank of pairs that don't merge.
+NEVER = 2**31
+
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """The tokens and ids of a rank file: a line holds a token in base64 and its id."""
@@ -47,11 +50,11 @@ class Transducer:
     not yet written. ``max_states`` bounds the states that are kept.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000):
         self.ranks = ranks
         self.max_states = max_states
         self.parts = {token[:k] for token in ranks for k in range(1, len(token))}
-        self.follows: dict[tuple[bytes | None, bytes], bool] = {}
+        self.made: dict[bytes, tuple[int, bytes, bytes]] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -61,24 +64,43 @@ class Transducer:
         self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
         self.ends: list[tuple[int, ...]] = [()]
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """The encoding by its definition: merge the pair of the lowest rank, leftmost first, until none is left."""
+    def merge(self, data: bytes, down_to: int = 1) -> list[bytes]:
+        """Merge the pair of the lowest rank, leftmost first, until none or ``down_to`` parts are left."""
         parts = [data[k:k + 1] for k in range(len(data))]
-        while len(parts) > 1:
-            rank, k = min((self.ranks.get(a + b, len(self.ranks) + 1), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if parts[k] + parts[k + 1] not in self.ranks:
+        while len(parts) > down_to:
+            rank, k = min((self.ranks.get(a + b, NEVER), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == NEVER:
                 break
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
+    def halves(self, token: bytes) -> tuple[int, bytes, bytes]:
+        """The rank of the merge that makes a token, and the two parts that it joins; a byte is made at once."""
+        if token not in self.made:
+            self.made[token] = (self.ranks[token], *self.merge(token, 2)) if len(token) > 1 else (-1, token, token)
+        return self.made[token]
+
     def may_follow(self, last: bytes | None, token: bytes) -> bool:
-        """Whether ``token`` stays as it is behind ``last``; at the beginning, whether it is its own encoding."""
-        key = last, token
-        if key not in self.follows:
-            if len(self.follows) > 4 * self.max_states:
-                self.follows.clear()
-            self.follows[key] = self.merge((last or b"") + token) == [*filter(None, [last]), token]
-        return self.follows[key]
+        """Whether ``token`` stays as it is behind ``last``; at the beginning, whether it is its own encoding.
+
+        Goes back in time: undoing the later of the merges that made the two
+        shows which parts met at the boundary before. If these had merged with
+        each other first, the tokens can't stand side by side.
+        """
+        if last is None:
+            return self.merge(token) == [token]
+        until, strict = NEVER, True
+        while True:
+            rank = self.ranks.get(last + token, NEVER)
+            if rank < until or (rank == until and not strict):
+                return False
+            (left_rank, _, right), (right_rank, left, _) = self.halves(last), self.halves(token)
+            if left_rank < 0 and right_rank < 0:
+                return True
+            if left_rank > right_rank:
+                until, strict, last = left_rank, True, right
+            else:  # of equal merges, the leftmost comes first
+                until, strict, token = right_rank, False, left
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after ``byte`` and the ids written on the way to it."""
@@ -90,8 +112,8 @@ class Transducer:
             if ended is None and token in self.ranks and self.may_follow(last, token):
                 ended = (b"", token, (*pending, self.ranks[token]))
         grown.append(ended)
-        common = os.path.commonprefix([pending for _, _, pending in grown])
-        after = frozenset((node, last, pending[len(common):]) for node, last, pending in grown)
+        common = grown[0][2] if len(grown) == 1 else os.path.commonprefix([pending for _, _, pending in grown])
+        after = frozenset([(node, last, pending[len(common):]) for node, last, pending in grown] if common else grown)
         if after not in self.states:
             self.states[after] = len(self.starts)
             self.starts.append(after)
@@ -116,7 +138,7 @@ class Transducer:
 class Encoder:
     """Encodes texts: splits them by ``pattern`` and remembers the ids of up to ``cache_pieces`` pieces."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, cache_pieces: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, cache_pieces: int = 600_000):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.cache_pieces = cache_pieces
@@ -181,12 +203,13 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def make():
         encoder, tokens = worker_encoder(shared), token_bytes(shared.value)
+        names = list(map(str, range(len(tokens))))
 
         def compute(text: str | None) -> tuple:
             ids, decoded = encoder.encode(text or ""), hashlib.sha256()
             for part in decode(ids, tokens):
                 decoded.update(part.encode())
-            return len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), decoded.hexdigest()
+            return len(ids), hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest(), decoded.hexdigest()
 
         return compute
 
