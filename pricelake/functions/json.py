@@ -1,8 +1,9 @@
 """JSON expressions for API documents.
 
-A document counts as a complete JSON object when ``json_object_keys`` can list
-its top-level keys: it returns NULL for truncated text, HTML, arrays, scalars
-and NULL. Key presence is tested on that list, so ``{"Note": null}`` still has
+A document counts as a complete JSON object when the text is one strict JSON
+value and ``json_object_keys`` can list its top-level keys. Truncated text,
+HTML, arrays, scalars, NULL, text after the object and single quotes don't
+count. Key presence is tested on that list, so ``{"Note": null}`` still has
 the key ``Note``.
 """
 
@@ -32,7 +33,10 @@ def _col(c: Column | str) -> Column:
 
 def object_keys(doc: Column | str) -> Column:
     """Top-level keys of a JSON object; NULL when the text is not a complete object."""
-    return F.json_object_keys(_col(doc))
+    text = _col(doc)
+    # As an element of an array, an object followed by anything else gives no array of one.
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+    return F.when(F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1), F.json_object_keys(text))
 
 
 def has_key(keys: Column, key: str) -> Column:

@@ -38,12 +38,13 @@ def daily_returns(daily: DataFrame) -> DataFrame:
         "daily_return", simple_return(F.col("close"), F.col("prev_close")))
 
 
-def moving_averages(daily: DataFrame, windows: tuple[int, ...] = (7, 30), unit: str = "bars") -> DataFrame:
+def moving_averages(daily: DataFrame, windows: tuple[int, ...] = (7, 30), unit: str = "bars",
+                    keep: tuple[str, ...] = ("close",)) -> DataFrame:
     """Trailing means of ``close`` including the current bar, and how many bars each used.
 
     ``unit="bars"`` counts bars (short windows at a symbol's start are averaged
     as they are); ``unit="calendar"`` counts calendar days, days without a bar
-    counting for nothing.
+    counting for nothing. ``keep`` names the columns of ``daily`` to pass through.
     """
     cols = []
     for n in windows:
@@ -57,8 +58,7 @@ def moving_averages(daily: DataFrame, windows: tuple[int, ...] = (7, 30), unit:
         count = F.count("close").over(w)
         cols += [exact_mean(total, count).alias(f"ma_{n}"), count.cast("int").alias(f"n_{n}")]
     ordered = [c for n in windows for c in (f"ma_{n}",)] + [f"n_{n}" for n in windows]
-    return daily.select("symbol", "trade_date", "close", *cols).select(
-        "symbol", "trade_date", "close", *ordered)
+    return daily.select("symbol", "trade_date", *keep, *cols).select("symbol", "trade_date", *keep, *ordered)
 
 
 def daily_volatility(daily: DataFrame, window: int = 30) -> DataFrame:

@@ -114,18 +114,21 @@ def infer_bronze_schema(spark: SparkSession, base: str) -> DataFrame:
     inference is distributed like any other aggregation. A daily-price
     document keys its series by date, which would make one field per date, so
     its schema is reported as the metadata object plus a map of day entries,
-    the entry schema merged over one entry of each document.
+    the entry schema merged over all entries. The vendor history has no types:
+    its record is the header's columns as text.
     """
     lake = Lake(spark, base)
     v = F.try_parse_json("payload")
-    first_day = F.try_parse_json(F.try_element_at(F.map_values(F.from_json(
-        "payload", "struct<`Time Series (Daily)`: map<string, string>>").getField("Time Series (Daily)")), F.lit(1)))
+    days = F.map_values(F.from_json(
+        "payload", "struct<`Time Series (Daily)`: map<string, string>>").getField("Time Series (Daily)"))
+    day = (lake.documents.select(F.explode(days).alias("day"))
+           .agg(F.schema_of_variant_agg(F.try_parse_json("day")).alias("_day")))
     api = (lake.documents.where(v.isNotNull())
            .agg(F.count(F.lit(1)).alias("n_records"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.json_object_keys("payload")))))
                 .alias("top_level_keys"),
-                F.schema_of_variant_agg(F.variant_get(v, '$["Meta Data"]', "variant")).alias("_meta"),
-                F.schema_of_variant_agg(first_day).alias("_day"))
+                F.schema_of_variant_agg(F.variant_get(v, '$["Meta Data"]', "variant")).alias("_meta"))
+           .join(day)  # one row each
            .select(F.lit("api").alias("source"), "n_records", "top_level_keys",
                    F.format_string("OBJECT<`Meta Data`: %s, `Time Series (Daily)`: MAP<STRING, %s>>",
                                    "_meta", "_day").alias("record_schema")))
@@ -139,8 +142,18 @@ def infer_bronze_schema(spark: SparkSession, base: str) -> DataFrame:
                      F.schema_of_variant_agg(rv).alias("record_schema"))
                 .select(F.lit(source).alias("source"), "n_records", "top_level_keys", "record_schema"))
 
+    lines = lake.raw.history_lines
+    names = F.split(F.regexp_replace("line", r"^\x{FEFF}|\r$", ""), ",")
+    header = (lines.where("line_no = 1").select(F.explode(names).alias("name")).distinct()
+              .agg(F.array_sort(F.collect_list("name")).alias("top_level_keys")))
+    fields = F.array_join(F.transform("top_level_keys", lambda name: F.concat(name, F.lit(": STRING"))), ", ")
+    history = (lines.where("line_no > 1").agg(F.count(F.lit(1)).alias("n_records")).join(header)
+               .select(F.lit("history").alias("source"), "n_records", "top_level_keys",
+                       F.concat(F.lit("OBJECT<"), fields, F.lit(">")).alias("record_schema")))
+
     return (api.unionByName(flat(lake.raw.quote_snapshots, "body", "quotes"))
-            .unionByName(flat(lake.raw.tick_messages, "value", "ticks")))
+            .unionByName(flat(lake.raw.tick_messages, "value", "ticks"))
+            .unionByName(history))
 
 
 # --- silver -------------------------------------------------------------------------
@@ -251,9 +264,8 @@ def daily_metrics_from_quotes(spark: SparkSession, base: str) -> DataFrame:
 def tick_daily_moving_averages(spark: SparkSession, base: str) -> DataFrame:
     """Daily OHLCV from the trade ticks with 7- and 30-bar moving averages."""
     bars = Lake(spark, base).tick_bars
-    ma = M.moving_averages(bars, (7, 30), "bars")
-    return bars.select(*B.BAR_COLUMNS).join(ma.drop("close"), ["symbol", "trade_date"]).select(
-        *B.BAR_COLUMNS, "ma_7", "ma_30", "n_7", "n_30")
+    values = tuple(c for c in B.BAR_COLUMNS if c not in ("symbol", "trade_date"))
+    return M.moving_averages(bars, (7, 30), "bars", keep=values).select(*B.BAR_COLUMNS, "ma_7", "ma_30", "n_7", "n_30")
 
 
 def unified_daily_bars(spark: SparkSession, base: str) -> DataFrame:

@@ -61,8 +61,10 @@ def decode_ticks(messages: DataFrame, value: str = "value", field_map: dict[str,
     numeral.
     """
     fm = {**TICK_FIELDS, **(field_map or {})}
+    # A price that is a JSON number is read from a variant: as a string field it would turn to text such as 5.0E-4.
+    price = F.try_variant_get(F.try_parse_json(value), f"$['{fm['price']}']", "string")
     parsed = evaluate_once(messages, object_keys(F.col(value)).alias("_keys"),
-                           F.from_json(F.col(value), _text_schema(fm)).alias("_t"))
+                           F.from_json(F.col(value), _text_schema(fm)).alias("_t"), price.alias("_price"))
     ok = F.col("_keys").isNotNull()
     t = F.col("_t")
     typed = evaluate_once(
@@ -71,7 +73,7 @@ def decode_ticks(messages: DataFrame, value: str = "value", field_map: dict[str,
         F.when(ok, parse_whole(t.getField(fm["event_id"]))).alias("event_id"),
         F.when(ok, blank_to_null(t.getField(fm["symbol"]))).alias("symbol"),
         F.when(ok, parse_tick_instant(t.getField(fm["event_ts"]))).alias("event_ts"),
-        F.when(ok, parse_decimal(t.getField(fm["price"]))).alias("price"),
+        F.when(ok, parse_decimal(F.col("_price"))).alias("price"),
         F.when(ok, parse_whole(t.getField(fm["volume"]))).alias("volume"),
     )
-    return typed.drop("_keys", "_t")
+    return typed.drop("_keys", "_t", "_price")

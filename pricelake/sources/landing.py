@@ -99,12 +99,17 @@ def list_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def decoded_path(uri: Column) -> Column:
+    """A file's path without percent-encoding, so ``%5EGSPC`` is ``^GSPC`` again; a plus sign stays one."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """A real landing folder as a table of files with their whole text."""
     root = root.rstrip("/")
     texts = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     return texts.select(
-        F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(root.split("://")[-1]) + "/", "")
+        F.regexp_replace(decoded_path(F.col("_metadata.file_path")), r"^.*?" + _escape(root.split("://")[-1]) + "/", "")
         .alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_size").alias("length"),

@@ -18,15 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.dedup import keep_latest
 from pricelake.operators.silver import quote_candidates
-from pricelake.session import ensure_checkpoint_dir
 from pricelake.sources.sinks import table_exists
 from pricelake.streaming.slots import (
+    MAX_FILE_AGE,
     SLOT_STATE,
     SlotWatermark,
     read_state,
     slot_watermarks,
     split_late,
     start,
+    write_once,
     write_state,
 )
 
@@ -38,11 +39,11 @@ QUOTE_WATERMARK = SlotWatermark(event_time="quote_ts", arrival_time="received_at
                                 delay="10 minutes")
 
 
-def from_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def from_files(spark: SparkSession, path: str, files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Quote snapshots from Parquet files of (file_path, received_at, body), in modification order."""
     return (spark.readStream.schema(SNAPSHOT_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", "3650d")
+            .option("maxFileAge", max_file_age)
             .option("recursiveFileLookup", "true")
             .parquet(path))
 
@@ -60,9 +61,8 @@ class UpsertQuotes:
     """The micro-batch step that merges a batch of quote files into the silver quotes table.
 
     The table is partitioned by the UTC date of ``quote_ts``; only the dates a
-    batch touches are read, merged and replaced. The merged rows are
-    checkpointed to the shared folder first, so the partitions can be replaced
-    while the old rows are no longer read.
+    batch touches are read, merged and replaced. The merged rows are first
+    stored beside the table, under the batch id.
     """
 
     def __init__(self, table: str, quarantine: str):
@@ -71,7 +71,6 @@ class UpsertQuotes:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
         cand = quote_candidates(batch).persist()
         _quarantine(cand).write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
         incoming = _passing(cand).select(
@@ -84,10 +83,12 @@ class UpsertQuotes:
         else:
             candidates = incoming
         merged = keep_latest(candidates, ["symbol", "quote_ts"], ["ingest_ts", "source_path"])
-        merged = merged.withColumn("processed_timestamp", F.current_timestamp()).checkpoint(eager=True)
-        (merged.write.mode("overwrite").partitionBy("quote_date")
-         .option("partitionOverwriteMode", "dynamic").parquet(self.table))
-        batch.unpersist()
+        # The merged rows are kept before any date is replaced. If that is interrupted, the re-run applies them
+        # again instead of merging with a table that lacks dates.
+        write_once(merged.withColumn("processed_timestamp", F.current_timestamp()), f"{self.table}_merged", batch_id)
+        (spark.read.parquet(f"{self.table}_merged/batch_id={batch_id}").write.mode("overwrite")
+         .partitionBy("quote_date").option("partitionOverwriteMode", "dynamic").parquet(self.table))
+        cand.unpersist()
 
 
 def microbatch(snapshots: DataFrame, table: str, quarantine: str, checkpoint: str,
@@ -121,8 +122,8 @@ class OnTimeQuotes:
         marks, slots = slot_watermarks(passing, prior, self.spec)
         marks, slots = marks.persist(), slots.persist()
         on_time, _ = split_late(passing, marks, self.spec)
-        (on_time.select("file_path", "received_at", "symbol", "quote_ts", "price", "volume")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/kept/batch_id={batch_id}"))
+        write_once(on_time.select("file_path", "received_at", "symbol", "quote_ts", "price", "volume"),
+                   f"{self.root}/kept", batch_id)
         write_state(slots.coalesce(1), self.root, SLOT_STATE, batch_id)
         for df in (passing, marks, slots):
             df.unpersist()
@@ -134,10 +135,10 @@ def on_time(snapshots: DataFrame, root: str, checkpoint: str, every: str | None
                  .option("checkpointLocation", checkpoint), every)
 
 
-def kept_stream(spark: SparkSession, root: str) -> DataFrame:
+def kept_stream(spark: SparkSession, root: str, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     return (spark.readStream.schema("file_path string, received_at timestamp, symbol string, "
                                     "quote_ts timestamp, price decimal(18,4), volume bigint")
-            .option("maxFilesPerTrigger", 1).option("maxFileAge", "3650d")
+            .option("maxFileAge", max_file_age)
             .option("recursiveFileLookup", "true").parquet(f"{root}/kept"))
 
 

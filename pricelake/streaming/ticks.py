@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake.operators.silver import tick_candidates
 from pricelake.streaming.slots import (
     KEY_STATE,
+    MAX_FILE_AGE,
     SLOT_STATE,
     SlotWatermark,
     current_watermark,
@@ -30,6 +31,7 @@ from pricelake.streaming.slots import (
     slot_watermarks,
     split_late,
     start,
+    write_once,
     write_state,
 )
 
@@ -58,11 +60,11 @@ def from_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     )
 
 
-def from_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def from_files(spark: SparkSession, path: str, files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """The tick topic from Parquet files of messages, consumed in file modification order."""
     return (spark.readStream.schema(MESSAGE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", "3650d")
+            .option("maxFileAge", max_file_age)
             .option("recursiveFileLookup", "true")
             .parquet(path))
 
@@ -77,8 +79,9 @@ def decode(messages: DataFrame, out: str, checkpoint: str, every: str | None = N
 class SilverTicks:
     """The micro-batch step of the silver tick stream.
 
-    Folders under ``root``: ``silver``, ``late`` and ``quarantine`` (one folder
-    per batch id, overwritten when a batch is re-run), and the state tables.
+    Folders under ``root``: ``silver`` (one folder per batch id, written once,
+    since other streams read it), ``late`` and ``quarantine`` (overwritten when a
+    batch is re-run), and the state tables.
     """
 
     def __init__(self, root: str, spec: SlotWatermark = TICK_WATERMARK):
@@ -119,14 +122,13 @@ class SilverTicks:
         first = Window.partitionBy("event_id").orderBy(*DELIVERY_ORDER)
         kept = (fresh.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
                 .select(*KEPT_COLUMNS, "enqueued_at").persist())
-        # One file per batch, so a downstream stream reads each batch whole, in order.
-        kept.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/silver/batch_id={batch_id}")
+        write_once(kept, f"{self.root}/silver", batch_id)
 
         # State for the next batch: slot maxima, and kept keys still at or above the watermark.
-        # One row per slot in the horizon: a single file.
+        # At most one row per slot: a single file.
         write_state(slots.coalesce(1), self.root, SLOT_STATE, batch_id)
         wm = current_watermark(slots, spec).scalar()
-        keys = prior_keys.unionByName(kept.select("event_id", "event_ts")).where(F.col("event_ts") >= wm)
+        keys = prior_keys.unionByName(kept.select("event_id", "event_ts")).where(F.lit(wm).isNull() | (F.col("event_ts") >= wm))
         write_state(keys, self.root, KEY_STATE, batch_id)
         for df in (kept, marks, slots, cand):
             df.unpersist()
@@ -146,11 +148,11 @@ def read_late(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/late").drop("batch_id")
 
 
-def kept_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The silver ticks as a stream, in the order their batches were written."""
+def kept_stream(spark: SparkSession, root: str, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+    """The silver ticks as a stream. Every trigger takes whole batches, so none is read in pieces."""
     return (spark.readStream.schema("event_id bigint, symbol string, event_ts timestamp, "
                                     "price decimal(18,4), volume bigint, enqueued_at timestamp")
-            .option("maxFilesPerTrigger", 1).option("maxFileAge", "3650d")
+            .option("maxFileAge", max_file_age)
             .option("recursiveFileLookup", "true").parquet(f"{root}/silver"))
 
 

@@ -9,7 +9,7 @@ import datetime as dt
 import json
 import os
 
-from pricelake.streaming import ticks
+from pricelake.streaming import quotes, ticks
 
 FILES = [
     [(1, "10:00:00", "10:00:01"), (1, "10:00:00", "10:00:02"), (2, "10:04:00", "10:04:01")],
@@ -71,3 +71,38 @@ def test_result_does_not_depend_on_batching(spark, scratch):
     ticks.silver(ticks.from_files(spark, f"{root}/one"), f"{root}/out", f"{root}/ck").awaitTermination()
     assert sorted(r.event_id for r in ticks.read_kept(spark, f"{root}/out").collect()) == [1, 2, 3, 4]
     assert [r.event_id for r in ticks.read_late(spark, f"{root}/out").collect()] == [5]
+
+
+def test_a_minute_split_over_two_batches_keeps_each_event_once(spark, scratch):
+    root = _local(scratch)
+    _feed(spark, f"{root}/feed", [
+        [(1, "10:00:00", "10:30:01"), (2, "10:30:00", "10:30:02")],
+        [(1, "10:00:00", "10:30:03")],
+    ])
+    ticks.silver(ticks.from_files(spark, f"{root}/feed"), f"{root}/out", f"{root}/ck").awaitTermination()
+    assert sorted(r.event_id for r in ticks.read_kept(spark, f"{root}/out").collect()) == [1, 2]
+
+
+def test_a_batch_that_runs_again_leaves_its_silver_files(spark, scratch):
+    root = _local(scratch)
+    _feed(spark, f"{root}/feed", FILES[:1])
+    batch = spark.read.schema(ticks.MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/feed")
+    step = ticks.SilverTicks(f"{root}/out")
+    step(batch, 0)
+    before = sorted(os.listdir(f"{root}/out/silver/batch_id=0"))
+    step(batch, 0)
+    assert sorted(os.listdir(f"{root}/out/silver/batch_id=0")) == before
+
+
+def test_quote_upsert_survives_a_lost_partition(spark, scratch):
+    root = _local(scratch)
+    body = json.dumps({"symbol": "AAA", "quote_ts": "2024-12-02T15:00:00Z", "price": "10", "volume": "5"})
+    later = json.dumps({"symbol": "AAA", "quote_ts": "2024-12-02T15:05:00Z", "price": "11", "volume": "6"})
+    step = quotes.UpsertQuotes(f"{root}/table", f"{root}/bad")
+    rows = [[(f"q/{k}.json", dt.datetime(2024, 12, 2, 15, 5 * k + 1), b)] for k, b in enumerate([body, later])]
+    for k, batch in enumerate(rows):
+        step(spark.createDataFrame(batch, quotes.SNAPSHOT_SCHEMA), k)
+    # As if the second batch had stopped after the old files of the day were deleted.
+    os.rename(f"{root}/table/quote_date=2024-12-02", f"{root}/gone")
+    step(spark.createDataFrame(rows[1], quotes.SNAPSHOT_SCHEMA), 1)
+    assert [float(r.price) for r in quotes.read_silver_quotes(spark, f"{root}/table").orderBy("quote_ts").collect()] == [10, 11]
