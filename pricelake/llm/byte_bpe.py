@@ -14,16 +14,14 @@ from __future__ import annotations
 
 import base64
 import codecs
-import functools
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
 
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.llm.common import map_texts
+from pricelake.llm.common import map_texts, per_worker
 
 # The published split pattern of the vocabulary: each match is encoded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,7 +48,7 @@ class Transducer:
     not yet written. ``max_states`` bounds the states that are kept.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
         self.ranks = ranks
         self.max_states = max_states
         self.parts = {token[:k] for token in ranks for k in range(1, len(token))}
@@ -138,7 +136,7 @@ class Transducer:
 class Encoder:
     """Encodes texts: splits them by ``pattern`` and remembers the ids of up to ``cache_pieces`` pieces."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, cache_pieces: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, cache_pieces: int = 400_000):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.cache_pieces = cache_pieces
@@ -176,18 +174,12 @@ def token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
     return tokens
 
 
-@functools.lru_cache(maxsize=1)
-def worker_encoder(ranks: Broadcast) -> Encoder:
-    """One encoder for all tasks that a Python worker runs, so that states made once serve them all."""
-    return Encoder(ranks.value)
-
-
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with the token ids of each whole ``text`` (array ``ids``) in place of the text; null has none."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def make():
-        encoder = worker_encoder(shared)
+        encoder = per_worker(Encoder, shared)
         return lambda text: (encoder.encode(text or ""),)
 
     return map_texts(docs, "text", make, "ids array<int>")
@@ -202,7 +194,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def make():
-        encoder, tokens = worker_encoder(shared), token_bytes(shared.value)
+        encoder, tokens = per_worker(Encoder, shared), token_bytes(shared.value)
         names = list(map(str, range(len(tokens))))
 
         def compute(text: str | None) -> tuple:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,6 +63,15 @@ def map_texts(df: DataFrame, column: str, make: Callable[[], Callable], fields:
     return df.select(*map(quoted, kept), F.col(quoted(column)).alias("_text")).mapInArrow(run, out)
 
 
+@functools.lru_cache(maxsize=1)
+def per_worker(build: Callable, shared: Broadcast, *options):
+    """``build`` called with a shared value, once for all tasks that a Python worker runs in a row.
+
+    A worker keeps only the last result, so the operators of a pipeline don't add up in its memory.
+    """
+    return build(shared.value, *options)
+
+
 def quoted(name: str) -> str:
     """``name`` as a column reference, whatever characters it holds."""
     return f"`{name.replace('`', '``')}`"

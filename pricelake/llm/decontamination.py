@@ -8,16 +8,14 @@ algorithm of Myers computes the edit distance of the whole item.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 
 import ahocorasick
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import map_texts
+from pricelake.llm.common import map_texts, per_worker
 
 TERMS = re.compile(r"[^\W_]+")
 
@@ -103,12 +101,6 @@ def blocks(benchmark: DataFrame, max_items: int) -> Iterator[list[tuple[int, str
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k).collect()]
 
 
-@functools.lru_cache(maxsize=1)
-def worker_search(items: Broadcast, max_edits: float) -> ItemSearch:
-    """One search for all tasks of a Python worker."""
-    return ItemSearch(items.value, max_edits)
-
-
 def find_items(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, max_items: int = 50_000) -> DataFrame:
     """``docs`` with ``found_items``: the sorted ids of the benchmark items that each whole ``text`` holds.
 
@@ -120,7 +112,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, m
     for block in blocks(benchmark, max_items):
         shared = docs.sparkSession.sparkContext.broadcast(block)
         found = (map_texts(found.withColumn("_copy", F.col("text")), "_copy",
-                           lambda shared=shared: lambda text: (worker_search(shared, max_edits).find(text),),
+                           lambda shared=shared: lambda text: (per_worker(ItemSearch, shared, max_edits).find(text),),
                            "_block array<bigint>")
                  .withColumn("found_items", F.array_sort(F.array_union("found_items", "_block"))).drop("_block"))
     return found

@@ -9,7 +9,6 @@ best labelling of the words, where every change of language costs
 
 from __future__ import annotations
 
-import functools
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
@@ -17,11 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import map_texts
+from pricelake.llm.common import map_texts, per_worker
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -174,12 +172,6 @@ class WordScores:
         return self.table[:, found]
 
 
-@functools.lru_cache(maxsize=1)
-def worker_scores(model: Broadcast, most: int) -> WordScores:
-    """One memory of word scores for all tasks of a Python worker."""
-    return WordScores(model.value, most)
-
-
 def identify(docs: DataFrame, model: LanguageModel, cache_words: int = 300_000) -> DataFrame:
     """``docs`` with the language of each whole ``text`` in place of the text.
 
@@ -192,7 +184,7 @@ def identify(docs: DataFrame, model: LanguageModel, cache_words: int = 300_000)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        scores = worker_scores(shared, cache_words)
+        scores = per_worker(WordScores, shared, cache_words)
         return lambda text: spans_of(text or "", scores)
 
     return map_texts(docs, "text", make, "lang_pred string, score double, span_starts array<int>, "

@@ -146,9 +146,15 @@ def group(docs: DataFrame, threshold: float = 0.8, bands: int = 24, rows: int =
     classes = stored(known.groupBy("shingle_set").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")),
                      "near_duplicates")
     links = confirm(star_edges(classes), docs, threshold, size)
-    same = known.join(classes.select("shingle_set", "id"), "shingle_set").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
+    # Rows with one doc_id but different texts link their classes.
+    members = known.join(classes.select("shingle_set", "id"), "shingle_set").select("doc_id", "id")
+    repeated = members.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
+    same = members.join(repeated.select("doc_id", "a"), "doc_id").select("a", F.col("id").alias("b")).where("a != b")
     components = connected(links.union(same))
-    return (signed.join(components, signed["doc_id"] == components["id"], "left")
+    found = (classes.select("shingle_set", "id").join(components, "id", "left")
+             .select(F.col("shingle_set").alias("of_set"), F.coalesce("component", "id").alias("component")))
+    linked = (signed["shingle_set"] == found["of_set"]) & signed["doc_id"].isNotNull()
+    return (signed.join(found, linked, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 

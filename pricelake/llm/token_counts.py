@@ -8,15 +8,12 @@ holds most of its characters; of several, to the first.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from pricelake.llm.byte_bpe import SPLIT
-from pricelake.llm.common import map_texts
+from pricelake.llm.common import map_texts, per_worker
 
 
 class OffsetEncoder:
@@ -60,12 +57,6 @@ def section_ends(text: str) -> np.ndarray:
     return ends
 
 
-@functools.lru_cache(maxsize=1)
-def worker_encoder(ranks: Broadcast) -> OffsetEncoder:
-    """One encoder for all tasks of a Python worker."""
-    return OffsetEncoder(ranks.value)
-
-
 def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with the token counts of each whole ``text`` in place of the text.
 
@@ -76,7 +67,7 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def make():
-        encoder = worker_encoder(shared)
+        encoder = per_worker(OffsetEncoder, shared)
 
         def compute(text: str | None) -> tuple:
             bounds = section_ends(text or "")

@@ -105,6 +105,14 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert {k: r.n_shingles for k, r in found.items()} == {k: len(s) for k, s in shingle_sets(rows).items()}
 
 
+def test_rows_with_one_id_count_as_one_document(documents):
+    texts = ["a b c d e f", "g h i j k l", "m n o p q r"]
+    rows = [(1, texts[0]), (5, texts[0]), (5, texts[1]), (7, texts[1]), (7, texts[2]), (9, texts[2]), (None, texts[0])]
+    found = near_duplicates.group(documents([(k, t, "en", "a", 0) for k, t in rows])).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in found} == {
+        (1, 1, True), (5, 1, False), (7, 1, False), (9, 1, False), (None, None, True)}
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = near_duplicates.group(odd)
     assert found.count() == 7 and found.where("not kept").count() == 0
