@@ -22,6 +22,8 @@ from pricelake.plans.incremental import MERGED_BAR_COLUMNS, apply_daily_batches,
 from pricelake.plans.lake import Lake
 from pricelake.session import ensure_checkpoint_dir, run_dir
 from pricelake.sources import parse_history_lines, partition_listing
+from pricelake.sources.landing import load_lag
+from pricelake.sources.raw import read_raw
 from pricelake.sources.sinks import MONTH_COLUMN, land_raw, read_layer, with_month, write_layer
 
 GOLD_MA_COLUMNS = ("symbol", "trade_date", "close", "ma_7", "ma_30", "n_7", "n_30")
@@ -97,6 +99,14 @@ def landed_partition_listing(spark: SparkSession, base: str) -> DataFrame:
 BRONZE_COLUMNS = ("source", "symbol", "ingest_ts", "source_path", "payload", "ingest_date")
 
 
+def bronze_load_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Landed files that the bronze table lacks, per landing partition, as of the last event of either log."""
+    files, loads = read_raw(spark, base, "landing_files"), read_raw(spark, base, "bronze_loads")
+    events = files.select(F.col("modified_at").alias("t")).union(loads.select("started_at")).union(loads.select("committed_at"))
+    as_of = events.agg(F.max("t").alias("as_of"))  # one row
+    return load_lag(Lake(spark, base).inventory.join(as_of), loads)
+
+
 def read_landing_batch(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild bronze from the whole landing folder, overwriting the partitions it covers."""
     lake = Lake(spark, base)

@@ -122,3 +122,20 @@ def _escape(s: str) -> str:
     for ch in s:
         out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
     return "".join(out)
+
+
+def load_lag(inventory: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per landing partition: files landed, files not in the bronze table yet, and the oldest of these.
+
+    ``inventory`` has path, ingest_date and modified_at of the landed files,
+    ``loads`` the log of bronze loads. A file is loaded once a batch that took it
+    up was committed. Ages count from ``as_of``, a column of ``inventory``.
+    """
+    loaded = loads.where("committed_at is not null").select("path").distinct()
+    late = F.col("_loaded").isNull()
+    return (inventory.join(loaded.withColumn("_loaded", F.lit(True)), "path", "left").groupBy("ingest_date")
+            .agg(F.count(F.lit(1)).alias("n_landed"), F.count_if(late).alias("n_pending"),
+                 F.min(F.when(late, F.col("modified_at"))).alias("oldest_pending_at"), F.max("as_of").alias("as_of"))
+            .select("ingest_date", "n_landed", "n_pending", "oldest_pending_at",
+                    F.floor((F.unix_micros("as_of") - F.unix_micros("oldest_pending_at")) / 1_000_000)
+                    .cast("bigint").alias("oldest_age_s")))
