@@ -6,7 +6,7 @@ last token, the one that may follow the last token before it. Reading the text,
 a transducer needs to know only the starts from which a token may still be
 growing. Starts whose encodings differ keep what they have in common as
 written output and the rest as pending tokens; once only one reading is
-possible, its tokens are written. The states are sets of such starts. They are
+possible, its tokens are written. The states are lists of such starts. They are
 made when a text first reaches them and then kept, as are the transitions.
 """
 
@@ -45,22 +45,33 @@ class Transducer:
 
     A start is (node, last, pending): the part of a token read since the start,
     the token before the start (None at the text's beginning), and the tokens
-    not yet written. ``max_states`` bounds the states that are kept.
+    not yet written. No more than twice ``max_states`` states are kept.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 150_000):
         self.ranks = ranks
         self.max_states = max_states
-        self.parts = {token[:k] for token in ranks for k in range(1, len(token))}
+        self.parts = {part: part for token in ranks for k in range(1, len(token)) for part in [token[:k]]}
+        self.tokens = {token: (token, rank) for token, rank in ranks.items()}
         self.made: dict[bytes, tuple[int, bytes, bytes]] = {}
         self.forget()
 
     def forget(self) -> None:
-        start = frozenset([(b"", None, ())])
-        self.states = {start: 0}
-        self.starts = [start]
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self.ends: list[tuple[int, ...]] = [()]
+        """Drop all states but the first, which has read nothing."""
+        self.states: dict[tuple, int] = {}
+        self.starts: list[tuple] = []
+        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = []
+        self.ends: list[tuple[int, ...]] = []
+        self.add(((b"", None, ()),), ())
+
+    def add(self, state: tuple, end: tuple[int, ...]) -> int:
+        """The number of a state, new or known; ``end`` are the ids to write if the text ends there."""
+        if state not in self.states:
+            self.states[state] = len(self.starts)
+            self.starts.append(state)
+            self.moves.append({})
+            self.ends.append(end)
+        return self.states[state]
 
     def merge(self, data: bytes, down_to: int = 1) -> list[bytes]:
         """Merge the pair of the lowest rank, leftmost first, until none or ``down_to`` parts are left."""
@@ -105,30 +116,30 @@ class Transducer:
         grown, ended = [], None
         for node, last, pending in self.starts[state]:
             token = node + bytes([byte])
-            if token in self.parts:
-                grown.append((token, last, pending))
-            if ended is None and token in self.ranks and self.may_follow(last, token):
-                ended = (b"", token, (*pending, self.ranks[token]))
+            if part := self.parts.get(token):
+                grown.append((part, last, pending))
+            if ended is None and token in self.tokens and self.may_follow(last, token):
+                token, rank = self.tokens[token]
+                ended = (b"", token, (*pending, rank))
         grown.append(ended)
         common = grown[0][2] if len(grown) == 1 else os.path.commonprefix([pending for _, _, pending in grown])
-        after = frozenset([(node, last, pending[len(common):]) for node, last, pending in grown] if common else grown)
-        if after not in self.states:
-            self.states[after] = len(self.starts)
-            self.starts.append(after)
-            self.moves.append({})
-            self.ends.append(ended[2][len(common):])
-        self.moves[state][byte] = found = self.states[after], tuple(common)
+        after = tuple((node, last, pending[len(common):]) for node, last, pending in grown) if common else tuple(grown)
+        self.moves[state][byte] = found = self.add(after, ended[2][len(common):]), tuple(common)
         return found
 
     def encode(self, data: bytes) -> list[int]:
         """The token ids of ``data``."""
-        if len(self.starts) > self.max_states:
-            self.forget()
-        state, ids, moves = 0, [], self.moves
-        for byte in data:
-            state, written = moves[state].get(byte) or self.move(state, byte)
-            if written:
-                ids += written
+        state, ids = 0, []
+        for k in range(0, len(data), self.max_states):
+            if len(self.starts) > self.max_states:
+                reached = self.starts[state], self.ends[state]
+                self.forget()
+                state = self.add(*reached)
+            moves = self.moves
+            for byte in data[k:k + self.max_states]:
+                state, written = moves[state].get(byte) or self.move(state, byte)
+                if written:
+                    ids += written
         ids += self.ends[state]
         return ids
 
@@ -136,7 +147,7 @@ class Transducer:
 class Encoder:
     """Encodes texts: splits them by ``pattern`` and remembers the ids of up to ``cache_pieces`` pieces."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, cache_pieces: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, cache_pieces: int = 300_000):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.cache_pieces = cache_pieces

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Callable, Iterator
 
@@ -63,13 +62,20 @@ def map_texts(df: DataFrame, column: str, make: Callable[[], Callable], fields:
     return df.select(*map(quoted, kept), F.col(quoted(column)).alias("_text")).mapInArrow(run, out)
 
 
-@functools.lru_cache(maxsize=1)
+LAST_BUILT: dict[tuple, object] = {}
+
+
 def per_worker(build: Callable, shared: Broadcast, *options):
     """``build`` called with a shared value, once for all tasks that a Python worker runs in a row.
 
-    A worker keeps only the last result, so the operators of a pipeline don't add up in its memory.
+    A worker keeps only the last result and drops it before it builds another,
+    so the operators of a pipeline don't add up in its memory.
     """
-    return build(shared.value, *options)
+    key = build, shared, options
+    if key not in LAST_BUILT:
+        LAST_BUILT.clear()
+        LAST_BUILT[key] = build(shared.value, *options)
+    return LAST_BUILT[key]
 
 
 def quoted(name: str) -> str:

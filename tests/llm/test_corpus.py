@@ -105,6 +105,22 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert {k: r.n_shingles for k, r in found.items()} == {k: len(s) for k, s in shingle_sets(rows).items()}
 
 
+def test_pairs_far_from_the_text_that_all_resemble(documents):
+    """Two versions of each of many reworked copies: alike, but not like the original or other copies."""
+    rng = random.Random(5)
+    original = [f"w{k}" for k in range(400)]
+    rows = [(1000, " ".join(original), "en", "a", 0)]
+    for pair in range(150):
+        words = list(original)
+        for at in rng.sample(range(400), 11):
+            words[at] = f"x{pair}_{at}"
+        for version in range(2):
+            words[rng.randrange(400)] = f"y{pair}_{version}"
+            rows.append((2 * pair + version, " ".join(words), "en", "a", 0))
+    found = {r.doc_id: r.component_id for r in near_duplicates.group(documents(rows), threshold=0.85).collect()}
+    assert found == components_by_pairs(rows, 85)
+
+
 def test_rows_with_one_id_count_as_one_document(documents):
     texts = ["a b c d e f", "g h i j k l", "m n o p q r"]
     rows = [(1, texts[0]), (5, texts[0]), (5, texts[1]), (7, texts[1]), (7, texts[2]), (9, texts[2]), (None, texts[0])]
