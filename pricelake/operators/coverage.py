@@ -132,3 +132,20 @@ def revised_bars(candidates: DataFrame) -> DataFrame:
 def latest_per_symbol(df: DataFrame) -> DataFrame:
     """Each symbol's row with the greatest ``trade_date``."""
     return keep_latest(df, ["symbol"], ["trade_date"])
+
+
+def bar_versions(candidates: DataFrame) -> DataFrame:
+    """Every version of each bar with the time from and until which it was the latest.
+
+    ``candidates`` are checked bars before deduplication. Of bars delivered at
+    the same time, the one with the greatest (close, volume, open, high, low)
+    counts. A delivery that changes no value starts no version. ``valid_to`` is
+    null for the current version, ``valid_from`` for one without a known time.
+    """
+    values = F.struct("close", "volume", "open", "high", "low")
+    states = candidates.groupBy("symbol", "trade_date", "ingest_ts").agg(F.max(values).alias("bar"))
+    by_time = Window.partitionBy("symbol", "trade_date").orderBy(F.col("ingest_ts").asc_nulls_first())
+    changed = states.withColumn("_before", F.lag("bar").over(by_time)).where(~F.col("bar").eqNullSafe(F.col("_before")))
+    return changed.withColumn("valid_to", F.lead("ingest_ts").over(by_time)).select(
+        "symbol", "trade_date", F.col("ingest_ts").alias("valid_from"), "valid_to",
+        "bar.open", "bar.high", "bar.low", "bar.close", "bar.volume")

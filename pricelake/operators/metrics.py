@@ -172,3 +172,16 @@ def watchlist_pairs(entries: DataFrame) -> DataFrame:
     b = entries.select("list_name", F.col("symbol").alias("symbol_b"))
     return (a.join(b, "list_name").where(F.col("symbol_a") < F.col("symbol_b"))
             .select("symbol_a", "symbol_b").distinct())
+
+
+def watchlist_index(entries: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each list's equally weighted mean return per day, and its index level, which starts from 100.
+
+    ``entries`` has distinct (list_name, symbol). Days on which no member has a
+    return give no row. The running product sees one row per list and day.
+    """
+    daily = (entries.join(returns.where("daily_return is not null").select("symbol", "trade_date", "daily_return"), "symbol")
+             .groupBy("list_name", "trade_date")
+             .agg(F.count(F.lit(1)).alias("n_members"), F.avg("daily_return").alias("mean_return")))
+    so_far = Window.partitionBy("list_name").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("index_level", 100 * F.product(1 + F.col("mean_return")).over(so_far))

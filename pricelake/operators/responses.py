@@ -183,6 +183,26 @@ def symbol_coverage(watchlist: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
+def call_schedule(watchlist: DataFrame, classified: DataFrame, calls_per_day: int = 25) -> DataFrame:
+    """The day and place of each watchlist symbol's next request under a daily quota.
+
+    Symbols without data come first, then those whose data is oldest. Symbols
+    that the API rejected last time come after all others, so they don't use
+    up the quota. The ranking holds one row per watched symbol, already
+    aggregated from the responses.
+    """
+    latest = F.min(F.struct(-F.unix_micros("fetched_at"), F.when(F.col("status") == OK, 0).otherwise(1), "status"))
+    served = classified.groupBy("symbol").agg(
+        F.max(F.when((F.col("status") == OK) & (F.col("n_days") > 0), F.col("fetched_at"))).alias("last_data_at"),
+        (latest["status"] == API_ERROR).alias("rejected"))
+    order = Window.orderBy(F.coalesce("rejected", F.lit(False)), F.col("last_data_at").asc_nulls_first(), "symbol")
+    place = F.row_number().over(order) - 1
+    return (watchlist_symbols(watchlist).join(served, "symbol", "left").withColumn("_place", place)
+            .select("symbol", "last_data_at",
+                    (F.floor(F.col("_place") / calls_per_day) + 1).cast("int").alias("call_day"),
+                    (F.col("_place") % calls_per_day + 1).cast("int").alias("call_no")))
+
+
 def run_latency(responses: DataFrame) -> DataFrame:
     """Per ingestion run: calls, span, and the gaps between consecutive calls.
 

@@ -465,3 +465,20 @@ def quote_tick_divergence(spark: SparkSession, base: str) -> DataFrame:
     """Daily bars built from ticks against those built from quotes, where both exist."""
     lake = Lake(spark, base)
     return C.feed_divergence(lake.tick_bars, lake.quote_bars)
+
+
+def quota_call_schedule(spark: SparkSession, base: str) -> DataFrame:
+    """The watchlist's API requests spread over days of 25 calls, longest-unserved symbols first."""
+    lake = Lake(spark, base)
+    return R.call_schedule(lake.raw.watchlist, lake.classified)
+
+
+def watchlist_daily_index(spark: SparkSession, base: str) -> DataFrame:
+    """Daily return and index level of each watchlist, its members weighted equally."""
+    lake = Lake(spark, base)
+    return M.watchlist_index(R.watchlist_entries(lake.raw.watchlist), lake.returns)
+
+
+def bar_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each vendor bar with the time it was valid, to reproduce any past state."""
+    return C.bar_versions(Lake(spark, base).vendor_candidates)
