@@ -41,6 +41,11 @@ def name_parts(path: Column) -> tuple[Column, Column]:
     return symbol, stamp
 
 
+def named_time(path: Column) -> Column:
+    """When a landed file was ingested, by the stamp in its name; NULL without one."""
+    return F.try_to_timestamp(name_parts(path)[1], F.lit("yyyyMMdd_HHmmss"))
+
+
 def landing_inventory(files: DataFrame) -> DataFrame:
     """Visible landed files with name, partition date and size."""
     p = F.col("path")
@@ -72,11 +77,11 @@ def partition_listing(inventory: DataFrame, ingest_date: Column | None = None) -
 def bronze_rows(files: DataFrame) -> DataFrame:
     """Landed files as raw bronze rows: payload untouched, symbol and time from the name."""
     p = F.col("path")
-    symbol, stamp = name_parts(p)
+    symbol, _ = name_parts(p)
     return files.where(is_visible(p)).select(
         F.lit("api").alias("source"),
         symbol.alias("symbol"),
-        F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).alias("ingest_ts"),
+        named_time(p).alias("ingest_ts"),
         p.alias("source_path"),
         F.col("content").alias("payload"),
         partition_date(p).alias("ingest_date"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.session import use_utc
+from pricelake.sources.landing import named_time
 
 # The raw feeds, as their jobs receive them.
 RAW_TABLES = (
@@ -34,7 +35,7 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-# When each feed's rows arrived in the lake.
+# When each feed's rows arrived in the lake. For a landed file, the stamp in its name comes first.
 ARRIVAL_COLUMNS = {
     "api_responses": "fetched_at",
     "landing_files": "modified_at",
@@ -64,7 +65,7 @@ class RawTables:
 
     ``before`` and ``since`` keep only rows that arrived in ``[since, before)``,
     which replays the lake as it stood at a point in time (the filter is pushed
-    into the Parquet scan).
+    into the Parquet scan, but for landed files, whose time is in their name).
     """
 
     def __init__(self, spark: SparkSession, base: str, before=None, since=None):
@@ -77,10 +78,13 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         df = read_raw(self.spark, self.base, name)
         col = ARRIVAL_COLUMNS.get(name)
+        arrived = F.col(col) if col else None
+        if name == "landing_files":
+            arrived = F.coalesce(named_time(F.col("path")), arrived)
         if col and self.before is not None:
-            df = df.where(F.col(col) < F.lit(self.before).cast("timestamp"))
+            df = df.where(arrived < F.lit(self.before).cast("timestamp"))
         if col and self.since is not None:
-            df = df.where(F.col(col) >= F.lit(self.since).cast("timestamp"))
+            df = df.where(arrived >= F.lit(self.since).cast("timestamp"))
         return spread(df) if name in PARSED_FEEDS else df
 
     @cached_property

@@ -9,6 +9,7 @@ from pricelake.operators import coverage, metrics
 from pricelake.operators import responses as R
 from pricelake.plans import jobs
 from pricelake.plans.lake import Lake
+from pricelake.sources import RawTables
 
 DAY = dt.date(2024, 1, 5)
 
@@ -54,3 +55,13 @@ def test_call_schedule(spark):
     found = R.call_schedule(watchlist, classified, calls_per_day=2).collect()
     assert {(r.symbol, r.last_data_at, r.call_day, r.call_no) for r in found} == {
         ("NEW", None, 1, 1), ("OLD", at(1), 1, 2), ("LATE", at(2), 2, 1), ("BAD", at(1), 2, 2)}
+
+
+def test_landed_files_arrive_at_the_time_in_their_name(spark, tmp_path):
+    names = ["AAA_20241119_235959.json", "AAA_20241120_000001.json", "notes.txt"]
+    rows = [(f"stocks/ingest_date=2024-11-19/{name}", dt.datetime(2024, 11, 20, 1)) for name in names]
+    spark.createDataFrame(rows, "path string, modified_at timestamp").write.parquet(f"{tmp_path}/landing_files.parquet")
+    before = RawTables(spark, str(tmp_path), before="2024-11-20 00:00:00").landing_files
+    since = RawTables(spark, str(tmp_path), since="2024-11-20 00:00:00").landing_files
+    assert [r.path for r in before.collect()] == [rows[0][0]]
+    assert {r.path for r in since.collect()} == {rows[1][0], rows[2][0]}
