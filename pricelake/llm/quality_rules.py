@@ -1,10 +1,11 @@
 """Quality rules: per-document limits and lines that a host repeats across documents.
 
-Every line is normalised (lower case, single spaces) and hashed. A line that
-more than ``max_texts`` different texts of one host hold is page furniture, not
+Every line is normalised (lower case, single spaces) and hashed. A line that a
+large share of the different texts of one host hold is page furniture, not
 prose, and is removed; a document that loses more than ``max_removed`` of its
-words that way is rejected. Copies of one text count once, so a document isn't
-rejected for having been copied.
+words that way is rejected. The limit is a share, so a host's lines are judged
+alike however many of its texts are there. Copies of one text count once, so a
+document isn't rejected for having been copied.
 """
 
 from __future__ import annotations
@@ -55,14 +56,16 @@ def repeated_words(words: list[str]) -> int:
     return total
 
 
-def apply_rules(docs: DataFrame, host: str = "source", max_texts: int = 100, max_removed: float = 0.5,
-                min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
+def apply_rules(docs: DataFrame, host: str = "source", max_texts: int = 10, max_removed: float = 0.5,
+                min_words: int = 50, max_repeated: float = 0.5, max_share: float = 0.05) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text`` and ``host`` are read) with its verdict.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under ``min_words`` words, or more than
     ``max_repeated`` of them in repeated windows), kept, removed_words, and
-    removed_lines (positions among the lines that have a word, from 0).
+    removed_lines (positions among the lines that have a word, from 0). A line is
+    removed if more than ``max_share`` of the host's different texts hold it, and
+    more than ``max_texts`` of them, since a share of a few texts says little.
     A null or empty text has no words and fails; documents without a host form
     one host. Repeated rows each get their row.
     """
@@ -75,9 +78,12 @@ def apply_rules(docs: DataFrame, host: str = "source", max_texts: int = 100, max
                             F.posexplode(F.arrays_zip("lines", "line_words")).alias("position", "line"))
     lines = lines.select("row", "host", "text_hash", "position", F.col("line.lines").alias("line"),
                          F.col("line.line_words").alias("words"))
+    sizes = (measured.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+             .select(F.col("host").alias("of_host"), "texts"))
     frequent = (lines.select("host", "line", "text_hash").distinct()
                 .groupBy("host", "line").count().where(F.col("count") > max_texts)
-                .select(F.col("host").alias("of_host"), F.col("line").alias("of_line")))
+                .join(sizes, F.col("host").eqNullSafe(F.col("of_host"))).where(F.col("count") > max_share * F.col("texts"))
+                .select("of_host", F.col("line").alias("of_line")))
     removed = (lines.join(frequent, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line")))
                .groupBy("row").agg(F.sum("words").alias("removed_words"),
                                    F.sort_array(F.collect_list("position")).alias("removed_lines")))

@@ -32,6 +32,15 @@ def test_frequent_lines_reject_a_document(documents, odd):
     assert quality_rules.apply_rules(odd.limit(0)).count() == 0
 
 
+def test_lines_are_judged_alike_at_every_size(documents):
+    """A notice in an eighth of a host's texts is removed, a short line in a thirtieth isn't."""
+    for n in (120, 3600):
+        rows = [(k, "\n".join([f"story {k}"] + ["All rights reserved"] * (k % 8 == 0) + ["Read more"] * (k % 30 == 1)), "en", "a", 0)
+                for k in range(n)]
+        found = quality_rules.apply_rules(documents(rows)).where("size(removed_lines) > 0").select("doc_id").collect()
+        assert {r.doc_id for r in found} == set(range(0, n, 8))
+
+
 def test_languages_and_mixed_text(documents, odd):
     rng = random.Random(2)
     train = documents([(k, prose(lang, 200, rng), lang, "a", 0) for k, lang in enumerate(["en", "de", "ru"] * 5)])
