@@ -9,6 +9,7 @@ functions.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +32,17 @@ class Rule:
 ASSIGN = Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12)
 ACCESS = Rule("access", r"AKIA[A-Z0-9]+", length=18)
 HEX = Rule("hex", r"[0-9a-f]+", length=16)
+# From the line that begins a key to the one that ends it, whatever lies between: headers of encrypted keys, or line
+# ends written as a backslash and n. A key that was cut off goes to the end of the text.
+PRIVATE_KEY = Rule("private_key", r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----(?s:.*?)"
+                                  r"(?:-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----|\z)")
 RULES = (
     ASSIGN, ACCESS, HEX,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+"),
+    PRIVATE_KEY,
     Rule("service_token", r"\b(?:gh[pousr]_|xox[abprs]-|sk-)[A-Za-z0-9-]{20,}"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
-RULES_VERSION = "1"
+RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]  # changes with any rule
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
