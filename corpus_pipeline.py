@@ -21,10 +21,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a main language: no letters, or no language with half of them."""
+    """Drop documents without a language, which have no letters. Text in several languages is kept."""
     model = languages.LanguageModel(stored(languages.count_trigrams(docs.where(~held_out())), "languages"))
     found = languages.identify(docs.withColumn("whole", F.col("text")), model)
-    return found.where("lang_pred != 'und' and score >= 0.5").withColumnRenamed("whole", "text").select(COLUMNS)
+    return found.where("lang_pred != 'und'").withColumnRenamed("whole", "text").select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

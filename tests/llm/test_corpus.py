@@ -5,6 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricelake.llm import languages, near_duplicates, page_text, quality_model, quality_rules
 from pricelake.llm.common import held_out
 from pricelake.llm.components import connected
@@ -56,6 +57,15 @@ def test_languages_and_mixed_text(documents, odd):
     assert {r.lang_pred for r in languages.identify(odd, nothing).collect()} == {"und"}
 
 
+def test_text_in_three_languages_is_kept(spark, documents):
+    rng = random.Random(6)
+    rows = [(k, prose(lang, 200, rng), lang, "a", 0) for k, lang in enumerate(["en", "de", "ru"] * 5)]
+    mixed = f"{prose('en', 45, rng)}. {prose('de', 30, rng)}. {prose('ru', 28, rng)}."
+    docs = documents([*rows, (100, mixed, None, "a", 0), (101, "12 34", None, "a", 0)], extra="n_chars")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept[100] == mixed and set(kept) == {*range(15), 100}
+
+
 def best_labelling(scores, cost):
     """All labellings, tried one by one."""
     n_langs, n = scores.shape
