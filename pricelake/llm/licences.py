@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +48,26 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-# Identifiers of known licences with their texts and the notices that stand for them.
+# Wordings that differ between copies of one licence text: a pattern and what stands in its place elsewhere.
+WORDINGS = [
+    # Without the instructions after the terms.
+    (r"\s*END OF TERMS AND CONDITIONS(?s:.*)", ["", "\nEND OF TERMS AND CONDITIONS"]),
+    (r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA", [
+        "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+        "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>"]),
+    (r"https://", ["http://"]),
+    (r"Copyright \[yyyy\] \[name of copyright owner\]", [""]),  # filled in, it is a copyright line
+    (r"\ABSD \d-Clause License\s", [""]),
+    (r"(?m)^(?=Redistribution and use in)", ["All rights reserved.\n"]),
+    (r"(?m)^\d\. (?=Redistributions|Neither)", [""]),
+    (r"COPYRIGHT HOLDER OR", ["COPYRIGHT OWNER OR", "COPYRIGHT HOLDERS OR"]),
+]
+
+# Identifiers of known licences with short texts and the notices that stand for them.
 KNOWN_TEXTS = [
     ("MIT", MIT),
     ("MIT", "MIT License " + MIT),
+    ("MIT", "The MIT License (MIT) " + MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
@@ -73,6 +90,24 @@ COPYRIGHT_LINE = re.compile(r"\s*(?:copyright\b|\(c\)|©).*\b(?:\d{4}|all rights
 TERMS = re.compile(r"[^\W_]+")
 
 
+def wordings(text: str) -> set[str]:
+    """A licence text in all its known wordings."""
+    found = {text}
+    for pattern, others in WORDINGS:
+        found |= {re.sub(pattern, other, t) for t in found for other in others}
+    return found
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(licence, text) of KNOWN_TEXTS and of the full texts in ``licence_texts``, in all wordings.
+
+    A file is named by its licence; after a ``~`` follows what tells two texts of one licence apart.
+    """
+    files = sorted(resources.files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    return KNOWN_TEXTS + [(f.name.removesuffix(".txt").partition("~")[0], text)
+                          for f in files if f.name.endswith(".txt") for text in sorted(wordings(f.read_text("utf-8")))]
+
+
 def canonical(text: str) -> str:
     """The words of a text in lower case and one spelling, without punctuation and copyright lines."""
     lines = (line for line in text.split("\n") if not COPYRIGHT_LINE.fullmatch(line))
@@ -92,15 +127,16 @@ def text_digests(text: str | None) -> tuple[str | None, list[str]]:
     return whole, [d for d in map(digest, lines) if d] if len(lines) > 1 else [d for d in [whole] if d]
 
 
-def find_licences(docs: DataFrame, known: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
+def find_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_licence, notices, licensed.
 
     text_licence is the licence whose text the whole document is (null if none),
     notices the sorted licences that one of its lines names. A null or empty
-    text has neither. ``known`` is a list of (licence, text) that the Spark
-    driver digests and sends to all tasks; of two licences with the same text, the first counts.
+    text has neither. ``known`` is a list of (licence, text), by default
+    ``known_texts()``, that the Spark driver digests and sends to all tasks; of two licences with the same text, the
+    first counts.
     """
-    licences = {digest(text): licence for licence, text in reversed(known)}
+    licences = {digest(text): licence for licence, text in reversed(known_texts() if known is None else known)}
     table = F.broadcast(docs.sparkSession.createDataFrame(list(licences.items()), "digest string, licence string"))
     found = map_texts(docs.select("doc_id", "text"), "text", lambda: text_digests, "whole string, lines array<string>")
     digests = (found.withColumn("row", F.monotonically_increasing_id())
