@@ -113,11 +113,11 @@ class Page(HTMLParser):
         self.where[0].append(data)
 
 
-def cut(html: str | None) -> tuple[list[str], list[list[int]], list[bool], int]:
+def cut(html: str | None) -> tuple[list[str], list[list[int]], list[bool], list[int], list[int]]:
     """The parts of a page: texts, the hashes of the elements around each, whether each may be main text.
 
-    The last value tells pages apart: the hash of the longest part, which copies
-    of one page share.
+    Then the different elements, and for each the hash of the main text outside
+    of it. It tells pages with the same element apart; copies of one page share it.
     """
     page = Page(html or "")
     parts = []
@@ -126,10 +126,15 @@ def cut(html: str | None) -> tuple[list[str], list[list[int]], list[bool], int]:
             parts.append((text, [page.hashes[k] for k in elements], furniture, main))
     mains = {main for _, _, furniture, main in parts if not furniture}
     wanted = next((m for m in ("article", "main") if m in mains), "")
-    longest = max((text for text, *_ in parts), key=len, default="")
-    return ([p[0] for p in parts], [p[1] for p in parts],
-            [not furniture and (not wanted or main == wanted) for _, _, furniture, main in parts],
-            xxhash.xxh64_intdigest(longest) - 2**63)
+    kept = [not furniture and (not wanted or main == wanted) for _, _, furniture, main in parts]
+    whole, inside = 0, dict.fromkeys((e for p in parts for e in p[1]), 0)
+    for (text, elements, *_), is_main in zip(parts, kept):
+        if is_main:
+            whole += (part := xxhash.xxh64_intdigest(text))
+            for element in set(elements):
+                inside[element] += part
+    return ([p[0] for p in parts], [p[1] for p in parts], kept,
+            list(inside), [(whole - part) % 2**64 - 2**63 for part in inside.values()])
 
 
 def host(url: str) -> F.Column:
@@ -141,15 +146,16 @@ def extract(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """The main text of each page: page_id, url, text, n_template (parts deleted as the host's template).
 
     An element is a template if it recurs on ``min_pages`` pages of a host with
-    different content. Text within a block has single spaces; blocks are joined
+    different main text around it. Text within a block has single spaces; blocks are joined
     by one. A page without main text, a null page too, has an empty text. Pages
     without a URL count as one host.
     """
     parts = map_texts(pages.select("page_id", "url", "html"), "html", lambda: cut,
-                      "texts array<string>, elements array<array<bigint>>, main array<boolean>, content long")
+                      "texts array<string>, elements array<array<bigint>>, main array<boolean>, held array<bigint>, outside array<bigint>")
     parts = stored(parts.withColumn("row", F.monotonically_increasing_id()).withColumn("host", host("url")), "page_text")
-    elements = parts.select("row", "host", "content", F.explode(F.array_distinct(F.flatten("elements"))).alias("element"))
-    templates = (elements.select("host", "element", "content").distinct().groupBy("host", "element").count()
+    elements = (parts.select("row", "host", F.explode(F.arrays_zip("held", "outside")).alias("e"))
+                .select("row", "host", F.col("e.held").alias("element"), F.col("e.outside").alias("outside")))
+    templates = (elements.select("host", "element", "outside").distinct().groupBy("host", "element").count()
                  .where(F.col("count") >= min_pages).select(F.col("host").alias("of_host"), F.col("element").alias("of_element")))
     deleted = (elements.join(templates, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("element") == F.col("of_element")))
                .groupBy("row").agg(F.collect_list("element").alias("deleted")))

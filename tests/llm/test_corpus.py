@@ -179,6 +179,17 @@ def test_page_text(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+def page_texts(spark, bodies, **options):
+    rows = [(k, "http://site.example/", f"<html>{body}</html>") for k, body in enumerate(bodies)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"), **options)
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_shared_blocks_longer_than_the_stories(spark):
+    notice = f"<div>{'We keep small files on your device. ' * 9}</div><div><ul><li>Home<li>News</ul></div>"
+    assert page_texts(spark, [f"{notice}<div><p>Story {k}</p></div>" for k in range(12)]) == [f"Story {k}" for k in range(12)]
+
+
 def test_quality_model_learns_rules(documents):
     rng = random.Random(5)
     rows = [(k, prose("en", 80, rng).replace(" ", "### " if k % 3 == 0 else " "), "en", "a", 0) for k in range(240)]
