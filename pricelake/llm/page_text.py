@@ -1,8 +1,8 @@
 """The main text of web pages, without what a site repeats around it.
 
-Every element that can hold a template part (a menu, a notice, a footer) is
-hashed with all it contains. A host's elements that recur on many pages with
-different content are its template and are deleted. What only occurs once but is
+Every container that can hold a template part (a menu, a notice, a footer) is
+hashed with all it contains. A host's containers that recur on a large share of
+its pages are its template and are deleted. What only occurs once but is
 marked as page furniture by its tag, role or class is left out too. Pages that
 mark their article keep that part alone.
 """
@@ -21,7 +21,7 @@ from pricelake.llm.common import map_texts, stored
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u "
                    "var wbr ins del label img".split())
-# Text of the article itself: if it recurs inside an article, it is a quotation, not a template.
+# Single blocks of text: pages may share a heading or a list item without a template.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr figcaption".split()) | INLINE
 # Never text of the page.
 UNSEEN = frozenset("head script style noscript template iframe object svg math canvas audio video".split())
@@ -77,9 +77,8 @@ class Page(HTMLParser):
         if tag in MAIN and above == "furniture" and not any(o[0] == "aside" for o in self.open):
             above = ""  # a form or a menu that never ended, or that wraps the whole page
         why = above or self.why_not(tag, attrs)
-        within = any(o[0] in MAIN for o in self.open)
         number = None
-        if why != "unseen" and tag not in MAIN and tag not in ("html", "body", *INLINE) and not (within and tag in PROSE):
+        if why != "unseen" and tag not in MAIN and tag not in ("html", "body") and tag not in PROSE:
             number = len(self.hashes)
             self.hashes.append(0)
             self.begun.append(len(self.events))
@@ -113,11 +112,12 @@ class Page(HTMLParser):
         self.where[0].append(data)
 
 
-def cut(html: str | None) -> tuple[list[str], list[list[int]], list[bool], list[int], list[int]]:
+def cut(html: str | None) -> tuple[list[str], list[list[int]], list[bool], list[int], list[int], int]:
     """The parts of a page: texts, the hashes of the elements around each, whether each may be main text.
 
     Then the different elements, and for each the hash of the main text outside
     of it. It tells pages with the same element apart; copies of one page share it.
+    The last value is the hash of the whole main text.
     """
     page = Page(html or "")
     parts = []
@@ -134,7 +134,7 @@ def cut(html: str | None) -> tuple[list[str], list[list[int]], list[bool], list[
             for element in set(elements):
                 inside[element] += part
     return ([p[0] for p in parts], [p[1] for p in parts], kept,
-            list(inside), [(whole - part) % 2**64 - 2**63 for part in inside.values()])
+            list(inside), [(whole - part) % 2**64 - 2**63 for part in inside.values()], whole % 2**64 - 2**63)
 
 
 def host(url: str) -> F.Column:
@@ -142,21 +142,25 @@ def host(url: str) -> F.Column:
     return F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1), F.lit("")))
 
 
-def extract(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+def extract(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05) -> DataFrame:
     """The main text of each page: page_id, url, text, n_template (parts deleted as the host's template).
 
-    An element is a template if it recurs on ``min_pages`` pages of a host with
-    different main text around it. Text within a block has single spaces; blocks are joined
+    A container is a template if it recurs with different main text around it on
+    ``min_share`` of the host's pages, and on ``min_pages`` at least. Text within a block has single spaces; blocks are joined
     by one. A page without main text, a null page too, has an empty text. Pages
     without a URL count as one host.
     """
     parts = map_texts(pages.select("page_id", "url", "html"), "html", lambda: cut,
-                      "texts array<string>, elements array<array<bigint>>, main array<boolean>, held array<bigint>, outside array<bigint>")
+                      "texts array<string>, elements array<array<bigint>>, main array<boolean>, held array<bigint>, outside array<bigint>, content long")
     parts = stored(parts.withColumn("row", F.monotonically_increasing_id()).withColumn("host", host("url")), "page_text")
     elements = (parts.select("row", "host", F.explode(F.arrays_zip("held", "outside")).alias("e"))
                 .select("row", "host", F.col("e.held").alias("element"), F.col("e.outside").alias("outside")))
+    sizes = (parts.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+             .select(F.col("host").alias("of_host"), "pages"))
     templates = (elements.select("host", "element", "outside").distinct().groupBy("host", "element").count()
-                 .where(F.col("count") >= min_pages).select(F.col("host").alias("of_host"), F.col("element").alias("of_element")))
+                 .where(F.col("count") >= min_pages)
+                 .join(sizes, F.col("host").eqNullSafe(F.col("of_host"))).where(F.col("count") >= min_share * F.col("pages"))
+                 .select("of_host", F.col("element").alias("of_element")))
     deleted = (elements.join(templates, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("element") == F.col("of_element")))
                .groupBy("row").agg(F.collect_list("element").alias("deleted")))
     zipped = F.arrays_zip("texts", "elements", "main")

@@ -190,6 +190,14 @@ def test_shared_blocks_longer_than_the_stories(spark):
     assert page_texts(spark, [f"{notice}<div><p>Story {k}</p></div>" for k in range(12)]) == [f"Story {k}" for k in range(12)]
 
 
+def test_text_that_pages_of_a_large_site_share(spark):
+    """Headings, list items and a box on 3 % of the pages belong to the pages; the menu is on all."""
+    box = "<div>Serve it cold.</div>"
+    bodies = [f"<div><ul><li>Home</ul></div><div><h2>Ingredients</h2><ul><li>Salt</li><li>Herb {k}</li></ul>{box * (k < 12)}</div>"
+              for k in range(400)]
+    assert page_texts(spark, bodies) == [f"Ingredients Salt Herb {k}{' Serve it cold.' * (k < 12)}" for k in range(400)]
+
+
 def test_quality_model_learns_rules(documents):
     rng = random.Random(5)
     rows = [(k, prose("en", 80, rng).replace(" ", "### " if k % 3 == 0 else " "), "en", "a", 0) for k in range(240)]
