@@ -4,12 +4,14 @@ Every container that can hold a template part (a menu, a notice, a footer) is
 hashed with all it contains. A host's containers that recur on a large share of
 its pages are its template and are deleted. What only occurs once but is
 marked as page furniture by its tag, role or class is left out too. Pages that
-mark their article keep that part alone.
+mark their article or main part keep that part alone.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import xxhash
@@ -31,9 +33,21 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising banner sponso
                   "consent notice gdpr popup modal newsletter subscribe nav navbar navigation menu breadcrumb breadcrumbs "
                   "sidebar footer masthead share sharing social related widget pagination".split())
 COMMENTS = frozenset("comment comments reply replies respond disqus".split())
+# Words that may stand beside these in a class name, such as "site-footer". Other words change what it says: "has-sidebar".
+BESIDE = frozenset("site page global main primary secondary top bottom bar box area section block list item items link links "
+                   "button buttons icons form title text post posts article articles".split())
 MAIN = frozenset(["article", "main"])
 
 
+@lru_cache(maxsize=20_000)
+def named(name: str) -> str:
+    """What a whole class name or id says of its element: comments, furniture or nothing."""
+    words = set(re.findall(r"[^\W\d_]+", name.lower()))
+    if not words <= MARKS | COMMENTS | BESIDE:
+        return ""
+    return "comments" if words & COMMENTS else "furniture" if words & MARKS else ""
+
+
 class Page(HTMLParser):
     """Cuts a page into parts: runs of text below the same elements, with the hashes of these elements."""
 
@@ -43,7 +57,8 @@ class Page(HTMLParser):
         self.events: list[str] = []  # what is hashed
         self.begun: list[int] = []  # for each hashed element: where its events begin
         self.hashes: list[int] = []
-        self.runs: list[tuple] = []  # text pieces, elements, whether furniture, the main element around it
+        self.articles = 0
+        self.runs: list[tuple] = []  # text pieces, elements, whether furniture, number of the article or 0, whether in main
         self.where: tuple | None = None
         self.feed(html)
         self.close()
@@ -54,16 +69,14 @@ class Page(HTMLParser):
         """Why an element's text isn't main text: unseen, comments or furniture; empty if it may be."""
         if tag in UNSEEN:
             return "unseen"
-        marks = {m for k, v in attrs if k in ("class", "id") and v for m in re.findall(r"[a-z]+", v.lower())} if attrs else ()
-        if marks and marks & COMMENTS:
-            return "comments"
         if tag in MAIN or tag in ("html", "body"):
             return ""
+        says = {named(name) for k, v in attrs if k in ("class", "id") and v for name in v.split()} if attrs else ()
+        if "comments" in says:
+            return "comments"
         if tag in FURNITURE or (tag == "header" and not any(o[0] in MAIN for o in self.open)):
             return "furniture"
-        if marks and (marks & MARKS or any(k == "role" and v in ROLES for k, v in attrs)):
-            return "furniture"
-        return "furniture" if any(k == "role" and v in ROLES for k, v in attrs) else ""
+        return "furniture" if "furniture" in says or any(k == "role" and v in ROLES for k, v in attrs) else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.events.append(f"<{tag}>")
@@ -82,6 +95,8 @@ class Page(HTMLParser):
             number = len(self.hashes)
             self.hashes.append(0)
             self.begun.append(len(self.events))
+        if tag == "article" and not any(o[0] == "article" for o in self.open):
+            self.articles += 1
         self.open.append([tag, why, number])
 
     def leave(self) -> None:
@@ -104,14 +119,30 @@ class Page(HTMLParser):
             return
         self.events.append(data)
         if self.where is None:
-            main = next((o[0] for o in self.open if o[0] in MAIN), "")
-            if any(o[0] == "article" for o in self.open):
-                main = "article"
-            self.where = [], tuple(o[2] for o in self.open if o[2] is not None), bool(why), main
+            tags = {o[0] for o in self.open}
+            self.where = ([], tuple(o[2] for o in self.open if o[2] is not None), bool(why),
+                          self.articles if "article" in tags else 0, "main" in tags)
             self.runs.append(self.where)
         self.where[0].append(data)
 
 
+def main_parts(parts: list[tuple]) -> list[bool]:
+    """Whether each part may be main text.
+
+    If the page's longest article has as much text as main has outside of
+    articles, the articles are the main text; otherwise it is all that main holds.
+    """
+    articles, beside = Counter(), 0
+    for text, _, furniture, article, in_main in parts:
+        if not furniture and article:
+            articles[article] += len(text)
+        elif not furniture and in_main:
+            beside += len(text)
+    if articles and max(articles.values()) >= beside:
+        return [not furniture and article > 0 for _, _, furniture, article, _ in parts]
+    return [not furniture and (in_main or not beside) for _, _, furniture, _, in_main in parts]
+
+
 def cut(html: str | None) -> tuple[list[str], list[list[int]], list[bool], list[int], list[int], int]:
     """The parts of a page: texts, the hashes of the elements around each, whether each may be main text.
 
@@ -121,12 +152,10 @@ def cut(html: str | None) -> tuple[list[str], list[list[int]], list[bool], list[
     """
     page = Page(html or "")
     parts = []
-    for pieces, elements, furniture, main in page.runs:
+    for pieces, elements, *place in page.runs:
         if text := " ".join("".join(pieces).split()):
-            parts.append((text, [page.hashes[k] for k in elements], furniture, main))
-    mains = {main for _, _, furniture, main in parts if not furniture}
-    wanted = next((m for m in ("article", "main") if m in mains), "")
-    kept = [not furniture and (not wanted or main == wanted) for _, _, furniture, main in parts]
+            parts.append((text, [page.hashes[k] for k in elements], *place))
+    kept = main_parts(parts)
     whole, inside = 0, dict.fromkeys((e for p in parts for e in p[1]), 0)
     for (text, elements, *_), is_main in zip(parts, kept):
         if is_main:

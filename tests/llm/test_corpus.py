@@ -198,6 +198,17 @@ def test_text_that_pages_of_a_large_site_share(spark):
     assert page_texts(spark, bodies) == [f"Ingredients Salt Herb {k}{' Serve it cold.' * (k < 12)}" for k in range(400)]
 
 
+def test_class_names_and_teasers_dont_hide_the_page(spark):
+    story = "<p>The story of this page.</p>"
+    teaser = "<article><p>Read this.</p></article>"
+    bodies = [f"<body class='showing-comments'>{story}", f"<body id=menu><div class='has-sidebar no-comments'>{story}</div>",
+              f"<main class=comments>{story}</main>{teaser * 4}", f"<main>{story}{teaser}</main>", f"<article class=ad>{story}</article>",
+              f"<div class='site-footer'>f</div><div class='x Comments-area'>c</div><div id=cookie_notice>n</div>{story}",
+              f"<main><p>More news</p><article>{story}</article></main>"]
+    whole = "The story of this page."
+    assert page_texts(spark, bodies) == [whole, whole, whole, whole + " Read this.", whole, whole, whole]
+
+
 def test_quality_model_learns_rules(documents):
     rng = random.Random(5)
     rows = [(k, prose("en", 80, rng).replace(" ", "### " if k % 3 == 0 else " "), "en", "a", 0) for k in range(240)]
