@@ -40,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets by a mark and count the characters anew."""
-    found, _ = secrets.scan_all(docs)
+    found = secrets.scan_new(docs)
     return (found.withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
             .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 

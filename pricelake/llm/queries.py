@@ -54,7 +54,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in each document: counts of the three main kinds, the digest of their spans, and all spans."""
-    found, _ = secrets.scan_all(read_raw(spark, folder, "documents").select("doc_id", "text"))
+    found = secrets.scan_new(read_raw(spark, folder, "documents").select("doc_id", "text"))
     main = [r.kind for r in (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)]
 
     def count(kind: str) -> Column:

@@ -10,13 +10,16 @@ functions.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.once import evaluate_once
 from pricelake.llm.common import quoted, stored
+from pricelake.session import lasting_dir
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,7 @@ RULES = (
 RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]  # changes with any rule
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+LEDGER = f"blob string, rules_version string, spans {SPANS}"
 
 
 def address(text: Column) -> Column:
@@ -81,9 +85,9 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule
     the end exclusive. Spans are sorted by start, then rank.
     """
     blobs = versions.select(address(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
+    blobs = blobs.groupBy("blob").agg(F.first("text").alias("text"))
     if ledger is not None:
         blobs = blobs.join(ledger.where(F.col("rules_version") == rules_version).select("blob"), "blob", "left_anti")
-    blobs = blobs.groupBy("blob").agg(F.first("text").alias("text"))
     # A run that is too short for its rule is no match of the longer pattern either, unless a group decides.
     found = evaluate_once(blobs, *[
         F.regexp_extract_all("text", F.lit(r.pattern), F.lit(0)).alias(f"m{k}") for k, r in enumerate(rules)])
@@ -93,7 +97,10 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule
 
 def findings(versions: DataFrame, ledger: DataFrame, rules_version: str = RULES_VERSION) -> DataFrame:
     """``versions`` with the ``spans`` that the ledger has for each text; an array without elements if none."""
+    # Two runs at the same time may have scanned one text. Both columns are the key, so that the join below has its own
+    # shuffle, which Spark can split for a text with many copies.
     found = (ledger.where((F.col("rules_version") == rules_version) & (F.size("spans") > 0))
+             .dropDuplicates(["blob", "rules_version"])
              .select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")))
     kept = [c for c in versions.columns if c != "spans"]
     return (versions.select(*map(quoted, kept), address(F.col("text")).alias("_of")).join(found, F.col("_of") == F.col("_blob"), "left")
@@ -107,6 +114,33 @@ def scan_all(versions: DataFrame, ledger: DataFrame | None = None) -> tuple[Data
     return findings(versions, whole), whole
 
 
+def ledger_folder(spark: SparkSession) -> str:
+    """Where the ledger is kept from run to run."""
+    return f"{lasting_dir(spark)}/pricelake/secrets_ledger"
+
+
+def read_ledger(spark: SparkSession) -> DataFrame:
+    """The ledger rows of all runs so far."""
+    try:
+        return spark.read.schema(LEDGER).parquet(f"{ledger_folder(spark)}/*")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LEDGER)
+
+
+def scan_new(versions: DataFrame) -> DataFrame:
+    """``versions`` with their ``spans``, scanning only texts that the kept ledger lacks.
+
+    Each run adds its rows in a folder of its own, so runs at the same time don't
+    disturb each other.
+    """
+    spark = versions.sparkSession
+    ledger, added = read_ledger(spark), f"{ledger_folder(spark)}/{uuid.uuid4().hex}"
+    scan(versions, ledger).write.parquet(added)
+    return findings(versions, ledger.unionByName(spark.read.schema(LEDGER).parquet(added)))
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
