@@ -21,7 +21,10 @@ from pricelake.llm import (
     quality_model,
     quality_rules,
     secrets,
+    sharding,
+    source_divergence,
     token_counts,
+    whitening,
 )
 from pricelake.llm.common import held_out, stored
 from pricelake.sources.raw import read_raw
@@ -103,3 +106,38 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_raw(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.find_items(docs, read_raw(spark, folder, "benchmark"))
     return found.select("doc_id", "found_items", (F.size("found_items") > 0).alias("contaminated"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge from one another, and the terms that mark each."""
+    return source_divergence.divergences(read_raw(spark, folder, "documents").select("lang", "source", "text"))
+
+
+WHITENED = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+            "identity_error double")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the 32 components of most variance, a row per component.
+
+    ``deviation`` is null where its exact value needs more than 64 bits.
+    """
+    vectors = whitening.on_grid(read_raw(spark, folder, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document and its place there; all 16 shards have nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_raw(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.assign_shards(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                               F.lit(None).cast("int").alias("grown_shard"))
