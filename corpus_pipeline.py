@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricelake.llm import byte_bpe, decontamination, languages, near_duplicates, secrets
 from pricelake.llm.common import held_out, stored
 from pricelake.llm.queries import rank_file
+from pricelake.session import run_dir
 from pricelake.sources.raw import read_raw
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -40,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets by a mark and count the characters anew."""
-    found = secrets.scan_new(docs)
+    found = secrets.scan_new(docs, run_dir(spark, "secrets_ledger"))
     return (found.withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
             .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 

@@ -9,19 +9,20 @@ best labelling of the words, where every change of language costs
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.common import map_texts, per_worker
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# A word: letters with the marks on them, such as vowel signs.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 
 # The first code point of each range of letters and its script (Unicode blocks).
 SCRIPT_RANGES = [
@@ -82,36 +83,40 @@ def count_trigrams(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "script", "gram").agg(F.sum("n").alias("n")))
 
 
+# Trigrams with a smaller share of a language's text count as unseen. So a language has a million at most.
+LEAST_SHARE = 1e-6
+
+
 class LanguageModel:
     """Trigram scores by language, learnt from ``count_trigrams``.
 
-    ``max_grams`` bounds the model, which every task holds: the trigrams most
-    frequent over all languages stay. ``min_script_share`` is the share of a
-    language's trigrams from which on it counts as written in a script.
+    An unseen trigram has the same share in every language, however much text each
+    was learnt from. ``min_script_share`` is the share of a language's trigrams from
+    which on it counts as written in a script.
     """
 
-    def __init__(self, counts: DataFrame, max_grams: int = 200_000, min_script_share: float = 0.01,
-                 switch_cost: float = 24.0):
+    def __init__(self, counts: DataFrame, min_script_share: float = 0.01, switch_cost: float = 24.0):
         self.switch_cost = switch_cost
-        totals = counts.groupBy("lang", "script").agg(F.sum("n").alias("n")).orderBy("lang", "script").collect()
+        by_script = counts.groupBy("lang", "script").agg(F.sum("n").alias("n")).orderBy("lang", "script").collect()
         by_lang = Counter()
-        for r in totals:
+        for r in by_script:
             by_lang[r.lang] += r.n
         self.langs = sorted(by_lang)
         self.scripts = defaultdict(list)
-        for r in totals:
+        for r in by_script:
             if r.n >= min_script_share * by_lang[r.lang]:
                 self.scripts[r.script].append(self.langs.index(r.lang))
-        kept = (counts.groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-                .groupBy("gram").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("langs"))
-                .orderBy(F.desc("total"), "gram").limit(max_grams).collect())
+        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+        shares = (counts.groupBy("gram", "lang").agg(F.sum("n").alias("n")).join(totals, "lang")
+                  .select("gram", "lang", (F.col("n") / F.col("total")).alias("share")).where(F.col("share") >= LEAST_SHARE)
+                  .groupBy("gram").agg(F.collect_list(F.struct("lang", "share")).alias("langs")).orderBy("gram").collect())
         # Log-probabilities, a row per trigram and a column per language; the last row is for unseen trigrams.
-        seen = np.zeros((len(kept) + 1, len(self.langs)))
-        self.grams = {r.gram: row for row, r in enumerate(kept)}
-        for row, r in enumerate(kept):
-            for lang, n in r.langs:
-                seen[row, self.langs.index(lang)] = n
-        self.scores = np.log((seen + 1) / (np.array([by_lang[lang] for lang in self.langs]) + len(seen)))
+        seen = np.zeros((len(shares) + 1, len(self.langs)))
+        self.grams = {r.gram: row for row, r in enumerate(shares)}
+        for row, r in enumerate(shares):
+            for lang, share in r.langs:
+                seen[row, self.langs.index(lang)] = share
+        self.scores = np.log(seen + LEAST_SHARE)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """The log-probability of each word in each language, less that of the best; or IMPOSSIBLE by its script."""

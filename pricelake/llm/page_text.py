@@ -1,10 +1,11 @@
 """The main text of web pages, without what a site repeats around it.
 
 Every container that can hold a template part (a menu, a notice, a footer) is
-hashed with all it contains. A host's containers that recur on a large share of
-its pages are its template and are deleted. What only occurs once but is
-marked as page furniture by its tag, role or class is left out too. Pages that
-mark their article or main part keep that part alone.
+hashed with all it contains. A container of links alone is hashed by its
+structure, since menus name other pages each time. A host's containers that recur
+on a large share of its pages are its template and are deleted. What only occurs
+once but is marked as page furniture by its tag, role or class is left out too.
+Pages that mark their article or main part keep that part alone.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ COMMENTS = frozenset("comment comments reply replies respond disqus".split())
 BESIDE = frozenset("site page global main primary secondary top bottom bar box area section block list item items link links "
                    "button buttons icons form title text post posts article articles".split())
 MAIN = frozenset(["article", "main"])
+# A container with links has up to so many other characters, such as a menu's title, if it counts as links alone.
+BESIDE_LINKS = 20
+BITS = 2**64 - 1
 
 
 @lru_cache(maxsize=20_000)
@@ -48,80 +52,113 @@ def named(name: str) -> str:
     return "comments" if words & COMMENTS else "furniture" if words & MARKS else ""
 
 
+class Element:
+    """An open element and what it has held so far."""
+
+    __slots__ = ("tag", "why", "names", "number", "content", "shapes", "link_chars", "other_chars", "has_main")
+
+    def __init__(self, tag: str, why: str, names: str, number: int | None):
+        self.tag, self.why, self.names, self.number = tag, why, names, number
+        self.content = 0  # hash of all it holds, in order
+        self.shapes: set[int] = set()  # the different structures of its children
+        self.link_chars = self.other_chars = 0
+        self.has_main = tag in MAIN
+
+    def add(self, part: int) -> None:
+        self.content = (self.content * 0x9E3779B97F4A7C15 + part + 1) & BITS
+
+
 class Page(HTMLParser):
-    """Cuts a page into parts: runs of text below the same elements, with the hashes of these elements."""
+    """Cuts a page into runs of text below the same elements, and hashes its containers.
+
+    Every element is hashed from the hashes of its children, so the time grows
+    with the size of a page, however deep it is.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, marks: bool = True):
         super().__init__(convert_charrefs=True)
-        self.open: list[list] = []  # tag, why its text is left out, number of its element or None
-        self.events: list[str] = []  # what is hashed
-        self.begun: list[int] = []  # for each hashed element: where its events begin
-        self.hashes: list[int] = []
+        self.marks = marks
+        self.open = [Element("", "", "", None)]
+        self.depth: Counter = Counter()  # how many elements of each tag are open
+        self.containers: list[list[int]] = []  # hash, first run, end of the last run
         self.articles = 0
-        self.runs: list[tuple] = []  # text pieces, elements, whether furniture, number of the article or 0, whether in main
+        self.runs: list[tuple] = []  # text pieces, whether furniture, number of the article or 0, whether in main
         self.where: tuple | None = None
         self.feed(html)
         self.close()
-        while self.open:
+        while len(self.open) > 1:
             self.leave()
 
     def why_not(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
         """Why an element's text isn't main text: unseen, comments or furniture; empty if it may be."""
         if tag in UNSEEN:
             return "unseen"
-        if tag in MAIN or tag in ("html", "body"):
+        if not self.marks or tag in MAIN or tag in ("html", "body"):
             return ""
         says = {named(name) for k, v in attrs if k in ("class", "id") and v for name in v.split()} if attrs else ()
         if "comments" in says:
             return "comments"
-        if tag in FURNITURE or (tag == "header" and not any(o[0] in MAIN for o in self.open)):
+        if tag in FURNITURE or (tag == "header" and not any(self.depth[t] for t in MAIN)):
             return "furniture"
         return "furniture" if "furniture" in says or any(k == "role" and v in ROLES for k, v in attrs) else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.events.append(f"<{tag}>")
         if tag not in INLINE:
             self.where = None
-            if any(o[0] == "p" for o in self.open[-4:]):  # a block ends the paragraph before it
+            if any(e.tag == "p" for e in self.open[-4:]):  # a block ends the paragraph before it
                 self.handle_endtag("p")
         if tag in VOID:
             return
-        above = self.open[-1][1] if self.open else ""
-        if tag in MAIN and above == "furniture" and not any(o[0] == "aside" for o in self.open):
+        above = self.open[-1].why
+        if tag in MAIN and above == "furniture" and not self.depth["aside"]:
             above = ""  # a form or a menu that never ended, or that wraps the whole page
         why = above or self.why_not(tag, attrs)
         number = None
         if why != "unseen" and tag not in MAIN and tag not in ("html", "body") and tag not in PROSE:
-            number = len(self.hashes)
-            self.hashes.append(0)
-            self.begun.append(len(self.events))
-        if tag == "article" and not any(o[0] == "article" for o in self.open):
+            number = len(self.containers)
+            self.containers.append([0, len(self.runs), 0])
+        if tag == "article" and not self.depth["article"]:
             self.articles += 1
-        self.open.append([tag, why, number])
+        self.depth[tag] += 1
+        self.open.append(Element(tag, why, " ".join(v for k, v in attrs if k == "class" and v), number))
 
     def leave(self) -> None:
-        tag, _, number = self.open.pop()
-        if number is not None:
-            inside = " ".join("".join(self.events[self.begun[number]:]).split())
-            self.hashes[number] = xxhash.xxh64_intdigest(f"{tag} {inside}") - 2**63
-        if tag not in INLINE:
+        done, above = self.open.pop(), self.open[-1]
+        self.depth[done.tag] -= 1
+        if done.tag not in INLINE:
             self.where = None
+        if done.why == "unseen":
+            return
+        shape = xxhash.xxh64_intdigest(f"{done.tag} {done.names} {sorted(done.shapes)}")
+        content = xxhash.xxh64_intdigest(f"{done.tag} {done.content}")
+        if done.number is not None:
+            links_alone = done.link_chars and done.other_chars <= min(BESIDE_LINKS, done.link_chars) and not done.has_main
+            self.containers[done.number][0] = (shape if links_alone else content) - 2**63
+            self.containers[done.number][2] = len(self.runs)
+        above.add(content)
+        above.shapes.add(shape)
+        above.link_chars += done.link_chars
+        above.other_chars += done.other_chars
+        above.has_main |= done.has_main
 
     def handle_endtag(self, tag: str) -> None:
-        if any(o[0] == tag for o in self.open):
-            while self.open[-1][0] != tag:
+        if self.depth[tag]:
+            while self.open[-1].tag != tag:
                 self.leave()
             self.leave()
 
     def handle_data(self, data: str) -> None:
-        why = self.open[-1][1] if self.open else ""
-        if why == "unseen":
+        inside = self.open[-1]
+        if inside.why == "unseen":
             return
-        self.events.append(data)
+        if text := " ".join(data.split()):
+            inside.add(xxhash.xxh64_intdigest(text))
+            if self.depth["a"]:
+                inside.link_chars += len(text)
+            else:
+                inside.other_chars += len(text)
         if self.where is None:
-            tags = {o[0] for o in self.open}
-            self.where = ([], tuple(o[2] for o in self.open if o[2] is not None), bool(why),
-                          self.articles if "article" in tags else 0, "main" in tags)
+            self.where = ([], bool(inside.why), self.articles if self.depth["article"] else 0, self.depth["main"] > 0)
             self.runs.append(self.where)
         self.where[0].append(data)
 
@@ -133,37 +170,39 @@ def main_parts(parts: list[tuple]) -> list[bool]:
     articles, the articles are the main text; otherwise it is all that main holds.
     """
     articles, beside = Counter(), 0
-    for text, _, furniture, article, in_main in parts:
+    for text, furniture, article, in_main in parts:
         if not furniture and article:
             articles[article] += len(text)
         elif not furniture and in_main:
             beside += len(text)
     if articles and max(articles.values()) >= beside:
-        return [not furniture and article > 0 for _, _, furniture, article, _ in parts]
-    return [not furniture and (in_main or not beside) for _, _, furniture, _, in_main in parts]
+        return [not furniture and article > 0 for _, furniture, article, _ in parts]
+    return [not furniture and (in_main or not beside) for _, furniture, _, in_main in parts]
 
 
-def cut(html: str | None) -> tuple[list[str], list[list[int]], list[bool], list[int], list[int], int]:
-    """The parts of a page: texts, the hashes of the elements around each, whether each may be main text.
+def cut(html: str | None, marks: bool = True) -> tuple[list[str], list[int], list[int], list[int], list[int], int]:
+    """The parts of a page that may be main text, and the containers that hold any of them.
 
-    Then the different elements, and for each the hash of the main text outside
-    of it. It tells pages with the same element apart; copies of one page share it.
-    The last value is the hash of the whole main text.
+    A container has its hash, its first part and the end of its last, and the hash of
+    the main text outside of it. That tells pages with the same container apart;
+    copies of one page share it. The last value is the hash of the whole main text.
     """
-    page = Page(html or "")
-    parts = []
-    for pieces, elements, *place in page.runs:
-        if text := " ".join("".join(pieces).split()):
-            parts.append((text, [page.hashes[k] for k in elements], *place))
-    kept = main_parts(parts)
-    whole, inside = 0, dict.fromkeys((e for p in parts for e in p[1]), 0)
-    for (text, elements, *_), is_main in zip(parts, kept):
-        if is_main:
-            whole += (part := xxhash.xxh64_intdigest(text))
-            for element in set(elements):
-                inside[element] += part
-    return ([p[0] for p in parts], [p[1] for p in parts], kept,
-            list(inside), [(whole - part) % 2**64 - 2**63 for part in inside.values()], whole % 2**64 - 2**63)
+    page = Page(html or "", marks)
+    runs = [(" ".join("".join(pieces).split()), *place) for pieces, *place in page.runs]
+    texts, before, sums = [], [0], [0]  # before: main parts before each run; sums: of the hashes of main parts
+    for (text, *_), is_main in zip(runs, main_parts(runs) if marks else [True] * len(runs), strict=True):
+        if is_main and text:
+            texts.append(text)
+            sums.append(sums[-1] + xxhash.xxh64_intdigest(text))
+        before.append(len(texts))
+    held = {(code, before[first], before[end]) for code, first, end in page.containers if before[first] < before[end]}
+    codes, firsts, ends = zip(*sorted(held)) if held else ((), (), ())
+
+    def signed(number: int) -> int:
+        return (number & BITS) - 2**63
+
+    return (texts, list(codes), list(firsts), list(ends),
+            [signed(sums[-1] - sums[end] + sums[first]) for first, end in zip(firsts, ends)], signed(sums[-1]))
 
 
 def host(url: str) -> F.Column:
@@ -171,30 +210,33 @@ def host(url: str) -> F.Column:
     return F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1), F.lit("")))
 
 
-def extract(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05) -> DataFrame:
+def extract(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05, marks: bool = True) -> DataFrame:
     """The main text of each page: page_id, url, text, n_template (parts deleted as the host's template).
 
     A container is a template if it recurs with different main text around it on
-    ``min_share`` of the host's pages, and on ``min_pages`` at least. Text within a block has single spaces; blocks are joined
-    by one. A page without main text, a null page too, has an empty text. Pages
-    without a URL count as one host.
+    ``min_share`` of the host's pages, and on ``min_pages`` at least. Text within a
+    block has single spaces; blocks are joined by one. A page without main text, a
+    null page too, has an empty text. Pages without a URL count as one host. Without
+    ``marks``, tags, roles and class names tell nothing and only templates go.
     """
-    parts = map_texts(pages.select("page_id", "url", "html"), "html", lambda: cut,
-                      "texts array<string>, elements array<array<bigint>>, main array<boolean>, held array<bigint>, outside array<bigint>, content long")
+    parts = map_texts(pages.select("page_id", "url", "html"), "html", lambda: lambda html: cut(html, marks),
+                      "texts array<string>, element array<bigint>, first array<int>, end array<int>, "
+                      "outside array<bigint>, content long")
     parts = stored(parts.withColumn("row", F.monotonically_increasing_id()).withColumn("host", host("url")), "page_text")
-    elements = (parts.select("row", "host", F.explode(F.arrays_zip("held", "outside")).alias("e"))
-                .select("row", "host", F.col("e.held").alias("element"), F.col("e.outside").alias("outside")))
+    elements = parts.select("row", "host", F.inline(F.arrays_zip("element", "first", "end", "outside")))
     sizes = (parts.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
              .select(F.col("host").alias("of_host"), "pages"))
     templates = (elements.select("host", "element", "outside").distinct().groupBy("host", "element").count()
                  .where(F.col("count") >= min_pages)
                  .join(sizes, F.col("host").eqNullSafe(F.col("of_host"))).where(F.col("count") >= min_share * F.col("pages"))
                  .select("of_host", F.col("element").alias("of_element")))
-    deleted = (elements.join(templates, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("element") == F.col("of_element")))
-               .groupBy("row").agg(F.collect_list("element").alias("deleted")))
-    zipped = F.arrays_zip("texts", "elements", "main")
-    gone = F.coalesce("deleted", F.array().cast("array<bigint>"))
-    left = F.filter(zipped, lambda p: p["main"] & ~F.arrays_overlap(p["elements"], gone))
+    # Stored, so that its size is known when its join with the texts is planned: a small table needs no shuffle of them.
+    deleted = stored(elements.join(templates, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("element") == F.col("of_element")))
+                     .groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("deleted")), "page_templates")
+
+    def kept(text: F.Column, place: F.Column) -> F.Column:
+        return ~F.exists("deleted", lambda d: (d["first"] <= place) & (place < d["end"]))
+
+    left = F.when(F.col("deleted").isNull(), F.col("texts")).otherwise(F.filter("texts", kept))
     return (parts.join(deleted, "row", "left")
-            .select("page_id", "url", F.array_join(F.transform(left, lambda p: p["texts"]), " ").alias("text"),
-                    F.size(F.filter(zipped, lambda p: F.arrays_overlap(p["elements"], gone))).alias("n_template")))
+            .select("page_id", "url", F.array_join(left, " ").alias("text"), (F.size("texts") - F.size(left)).alias("n_template")))

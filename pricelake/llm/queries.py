@@ -27,6 +27,7 @@ from pricelake.llm import (
     whitening,
 )
 from pricelake.llm.common import held_out, stored
+from pricelake.session import run_dir
 from pricelake.sources.raw import read_raw
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -57,7 +58,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in each document: counts of the three main kinds, the digest of their spans, and all spans."""
-    found = secrets.scan_new(read_raw(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_raw(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.scan_new(docs, run_dir(spark, "secrets_ledger"))
     main = [r.kind for r in (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)]
 
     def count(kind: str) -> Column:

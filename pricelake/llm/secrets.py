@@ -10,6 +10,7 @@ functions.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import uuid
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.once import evaluate_once
 from pricelake.llm.common import quoted, stored
-from pricelake.session import lasting_dir
+from pricelake.session import CHECKPOINT_CONF, shared_dir
 
 
 @dataclass(frozen=True)
@@ -37,15 +38,14 @@ ACCESS = Rule("access", r"AKIA[A-Z0-9]+", length=18)
 HEX = Rule("hex", r"[0-9a-f]+", length=16)
 # From the line that begins a key to the one that ends it, whatever lies between: headers of encrypted keys, or line
 # ends written as a backslash and n. A key that was cut off goes to the end of the text.
-PRIVATE_KEY = Rule("private_key", r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----(?s:.*?)"
-                                  r"(?:-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----|\z)")
+PRIVATE_KEY = Rule("private_key", r"-----BEGIN (?:[A-Z0-9]{1,20} ){0,3}PRIVATE KEY(?: BLOCK)?-----(?s:.*?)"
+                                  r"(?:-----END (?:[A-Z0-9]{1,20} ){0,3}PRIVATE KEY(?: BLOCK)?-----|\z)")
 RULES = (
     ASSIGN, ACCESS, HEX,
     PRIVATE_KEY,
     Rule("service_token", r"\b(?:gh[pousr]_|xox[abprs]-|sk-)[A-Za-z0-9-]{20,}"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
-RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]  # changes with any rule
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 LEDGER = f"blob string, rules_version string, spans {SPANS}"
@@ -76,6 +76,10 @@ def spans(rule: Rule, rank: int, text: Column, matches: Column) -> Column:
     return F.when(F.size(matches) == 0, F.array().cast(SPANS)).otherwise(F.aggregate(parts, start, step)["found"])
 
 
+# Changes with any rule, and with the code that finds their spans.
+RULES_VERSION = hashlib.sha256(f"{RULES} {inspect.getsource(spans)}".encode()).hexdigest()[:16]
+
+
 def scan(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES,
          rules_version: str = RULES_VERSION) -> DataFrame:
     """New ledger rows (blob, rules_version, spans) for the texts that ``ledger`` lacks for these rules.
@@ -114,33 +118,46 @@ def scan_all(versions: DataFrame, ledger: DataFrame | None = None) -> tuple[Data
     return findings(versions, whole), whole
 
 
-def ledger_folder(spark: SparkSession) -> str:
-    """Where the ledger is kept from run to run."""
-    return f"{lasting_dir(spark)}/pricelake/secrets_ledger"
+def kept_ledger(spark: SparkSession) -> str:
+    """The folder of the ledger that scheduled runs share.
+
+    Spark gives each session a checkpoint folder of its own inside the one that is
+    set; this lies in the outer one.
+    """
+    return f"{(spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)).rstrip('/')}/pricelake/secrets_ledger"
 
 
-def read_ledger(spark: SparkSession) -> DataFrame:
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger rows of all runs so far."""
     try:
-        return spark.read.schema(LEDGER).parquet(f"{ledger_folder(spark)}/*")
+        return spark.read.schema(LEDGER).parquet(f"{folder}/*")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], LEDGER)
 
 
-def scan_new(versions: DataFrame) -> DataFrame:
-    """``versions`` with their ``spans``, scanning only texts that the kept ledger lacks.
+def scan_new(versions: DataFrame, folder: str) -> DataFrame:
+    """``versions`` with their ``spans``, scanning only texts that the ledger in ``folder`` lacks.
 
     Each run adds its rows in a folder of its own, so runs at the same time don't
-    disturb each other.
+    disturb each other. Scheduled runs pass ``kept_ledger``.
     """
     spark = versions.sparkSession
-    ledger, added = read_ledger(spark), f"{ledger_folder(spark)}/{uuid.uuid4().hex}"
+    ledger, added = read_ledger(spark, folder), f"{folder}/{uuid.uuid4().hex}"
     scan(versions, ledger).write.parquet(added)
     return findings(versions, ledger.unionByName(spark.read.schema(LEDGER).parquet(added)))
 
 
+def merge_ledger(spark: SparkSession, folder: str, into: str) -> None:
+    """Write the ledger in ``folder`` to the new folder ``into`` as few files, one row per text and version of the rules.
+
+    Later runs go on with the new folder; the old one can then be deleted.
+    """
+    merged = read_ledger(spark, folder).dropDuplicates(["blob", "rules_version"])
+    merged.write.parquet(f"{into}/{uuid.uuid4().hex}")
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -1,6 +1,7 @@
 """Operators that compare documents, on small tables and against brute force."""
 
 import random
+import time
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -57,6 +58,28 @@ def test_languages_and_mixed_text(documents, odd):
     assert {r.lang_pred for r in languages.identify(odd, nothing).collect()} == {"und"}
 
 
+def made_up_words(seed, letters):
+    pick = random.Random(seed)
+    return ["".join(pick.choices(letters, k=pick.randint(2, 9))) for _ in range(3000)]
+
+
+def test_languages_with_little_text_beside_much(spark, documents):
+    """With a thousand times as much text in one language, its texts still are one span."""
+    pick, words = random.Random(1), {"aa": made_up_words(2, "abcdefghijklmn"), "bb": made_up_words(3, "hijklmnopqrstu")}
+    text = lambda lang, n: " ".join(pick.choices(words[lang], k=n))
+    train = [(k, text("aa", 5000), "aa", "s", 0) for k in range(200)] + [(k, text("bb", 100), "bb", "s", 0) for k in range(10)]
+    model = languages.LanguageModel(languages.count_trigrams(documents(train)))
+    plain = [(k, text(lang, 100), lang, "s", 0) for k, lang in enumerate(["aa"] * 100 + ["bb"] * 20)]
+    found = languages.identify(documents(plain), model).collect()
+    assert all(r.lang_pred == r.lang and len(r.span_langs) == 1 for r in found)
+
+
+def test_letters_and_their_marks(documents):
+    model = languages.LanguageModel(languages.count_trigrams(documents([(1, "हिन्दी में", "hi", "s", 0), (2, "some words", "en", "s", 0)])))
+    found = languages.identify(documents([(1, "² ½ 12 _", None, "s", 0), (2, "हिन्दी", None, "s", 0)]), model).collect()
+    assert {r.doc_id: (r.lang_pred, r.span_starts, r.span_ends) for r in found} == {1: ("und", [], []), 2: ("hi", [0], [6])}
+
+
 def test_text_in_three_languages_is_kept(spark, documents):
     rng = random.Random(6)
     rows = [(k, prose(lang, 200, rng), lang, "a", 0) for k, lang in enumerate(["en", "de", "ru"] * 5)]
@@ -209,6 +232,30 @@ def test_class_names_and_teasers_dont_hide_the_page(spark):
     assert page_texts(spark, bodies) == [whole, whole, whole, whole + " Read this.", whole, whole, whole]
 
 
+def test_menus_with_other_entries_on_each_page(spark):
+    """Tags and class names tell nothing here: only what recurs on the site goes."""
+    pick = random.Random(9)
+    word = lambda: "".join(pick.choices("abcdefgh", k=pick.randint(3, 12)))
+    stories = [" ".join(word() for _ in range(pick.randint(1, 60))) for _ in range(30)]
+    bodies = []
+    for k, story in enumerate(stories):
+        entries = "".join(f"<li><a href='/{word()}'>{word()} {word()}</a></li>" for _ in range(pick.randint(3, 9)))
+        bodies.append(f"<div class=x1><b>Topics</b><ul>{entries}</ul></div><div class=x2><article><p>{story} <a>{word()}{k}</a></p></article></div>"
+                      "<div class=x3>All rights reserved.</div>")
+    found = page_texts(spark, bodies, marks=False)
+    assert [text.rpartition(" ")[0] for text in found] == stories
+
+
+def test_time_for_deep_pages_grows_in_proportion():
+    def seconds(depth):
+        start = time.process_time()
+        assert page_text.cut("<div>a" * depth)[0] == ["a"] * depth
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * seconds(4000)
+
+
 def test_quality_model_learns_rules(documents):
     rng = random.Random(5)
     rows = [(k, prose("en", 80, rng).replace(" ", "### " if k % 3 == 0 else " "), "en", "a", 0) for k in range(240)]
