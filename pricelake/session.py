@@ -69,15 +69,6 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def lasting_dir(spark: SparkSession) -> str:
-    """The shared folder for tables that later sessions go on with.
-
-    Spark gives each session a checkpoint folder of its own inside the one that
-    is set; this is the outer one.
-    """
-    return (spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)).rstrip("/")
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write to the shared folder."""
     d = shared_dir(spark)
