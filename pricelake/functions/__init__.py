@@ -19,7 +19,7 @@ from pricelake.functions.dates import (
     period_start,
     utc_date,
 )
-from pricelake.functions.json import object_keys, has_key, series_length, encode_payload
+from pricelake.functions.json import object_keys, has_key, numbers_as_text, series_length, encode_payload
 
 __all__ = [
     "PRICE_TYPE",
@@ -30,6 +30,7 @@ __all__ = [
     "ingest_stamp",
     "landing_path",
     "normalize_symbol",
+    "numbers_as_text",
     "object_keys",
     "parse_decimal",
     "parse_iso_date",

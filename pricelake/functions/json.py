@@ -1,10 +1,10 @@
 """JSON expressions for API documents.
 
-A document counts as a complete JSON object when the text is one strict JSON
-value and ``json_object_keys`` can list its top-level keys. Truncated text,
-HTML, arrays, scalars, NULL, text after the object and single quotes don't
-count. Key presence is tested on that list, so ``{"Note": null}`` still has
-the key ``Note``.
+A document counts as a complete JSON object when the text is one object by the
+JSON standard and nothing else. Truncated text, HTML, arrays, scalars, NULL, text
+after the object and single quotes don't count; an object that repeats a key
+does. Key presence is tested on the list of top-level keys, so ``{"Note": null}``
+still has the key ``Note``.
 """
 
 from __future__ import annotations
@@ -31,12 +31,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A string with its quotes. Possessive, so that a text of any length is matched without recursion.
+_STRING = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+# A number, and all that lies between it and the number before.
+_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def object_keys(doc: Column | str) -> Column:
     """Top-level keys of a JSON object; NULL when the text is not a complete object."""
     text = _col(doc)
-    # As an element of an array, an object followed by anything else gives no array of one.
-    alone = F.concat(F.lit("["), text, F.lit("]"))
-    return F.when(F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1), F.json_object_keys(text))
+    # A text that closes the brackets around it early can't be an element of an array and a member of an object too.
+    in_array = F.concat(F.lit("["), text, F.lit("]"))
+    in_object = F.concat(F.lit('[{"":'), text, F.lit("}]"))
+    # The parser also takes single quotes and control characters in strings: what is left without proper strings shows them.
+    strict = ~F.regexp_replace(text, _STRING, "").rlike("['\"]")
+    return F.when((F.json_array_length(in_array) == 1) & (F.json_array_length(in_object) == 1) & strict, F.json_object_keys(text))
+
+
+def numbers_as_text(doc: Column | str) -> Column:
+    """A JSON text with each number in quotes, so that parsing gives it exactly as written (``10.50``, ``1E3``)."""
+    return F.regexp_replace(_col(doc), _NUMBER, '$1"$2"')
 
 
 def has_key(keys: Column, key: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.once import evaluate_once
 from pricelake.llm.common import quoted, stored
-from pricelake.session import CHECKPOINT_CONF, shared_dir
+from pricelake.session import lasting_dir
 
 
 @dataclass(frozen=True)
@@ -119,12 +119,8 @@ def scan_all(versions: DataFrame, ledger: DataFrame | None = None) -> tuple[Data
 
 
 def kept_ledger(spark: SparkSession) -> str:
-    """The folder of the ledger that scheduled runs share.
-
-    Spark gives each session a checkpoint folder of its own inside the one that is
-    set; this lies in the outer one.
-    """
-    return f"{(spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)).rstrip('/')}/pricelake/secrets_ledger"
+    """The folder of the ledger that scheduled runs share."""
+    return f"{lasting_dir(spark)}/pricelake/secrets_ledger"
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:

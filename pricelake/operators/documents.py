@@ -5,12 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions import object_keys
+from pricelake.functions import numbers_as_text, object_keys
 from pricelake.functions.once import evaluate_once
 from pricelake.functions.json import DAY_FIELDS, SERIES_KEY
 
 _SERIES_SCHEMA = f"struct<`{SERIES_KEY}`: map<string, string>>"
 
+
+def day_entries(docs: DataFrame) -> DataFrame:
+    """One row per document and per key of its ``Time Series (Daily)`` object: the key and the entry's JSON text.
+
+    Numbers in ``entry`` are quoted, so that they keep their digits. The explode is
+    a narrow operation: the rows of a document stay in the task that read it.
+    """
+    series = F.from_json(numbers_as_text("payload"), _SERIES_SCHEMA).getField(SERIES_KEY)
+    return docs.where(object_keys("payload").isNotNull()).select(
+        "symbol", "ingest_ts", "source_path", F.explode(series).alias("date_key", "entry"))
+
+
 def flatten_daily_series(docs: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
     """One raw text row per document and per key of its ``Time Series (Daily)`` object.
 
@@ -18,16 +30,11 @@ def flatten_daily_series(docs: DataFrame, field_map: dict[str, str] | None = Non
     Documents that are not complete JSON objects, or whose series is missing,
     empty or not an object, give no row. Day values stay text, exactly as
     written; a missing field is NULL. ``field_map`` renames the fields read
-    inside a day entry (our OHLCV name -> the document's field name). The explode is a narrow operation: the
-    rows of a document stay in the task that read it.
+    inside a day entry (our OHLCV name -> the document's field name).
     """
-    whole = object_keys(F.col("payload")).isNotNull()
-    series = F.from_json(F.col("payload"), _SERIES_SCHEMA).getField(SERIES_KEY)
-    entries = docs.where(whole).select(
-        "symbol", "ingest_ts", "source_path", F.explode(series).alias("date_key", "_day"))
     fm = {**DAY_FIELDS, **(field_map or {})}
     day_schema = "struct<" + ", ".join(f"`{src}`: string" for src in fm.values()) + ">"
-    days = evaluate_once(entries, F.from_json(F.col("_day"), day_schema).alias("_d"))
+    days = evaluate_once(day_entries(docs), F.from_json(F.col("entry"), day_schema).alias("_d"))
     day = F.col("_d")
     return days.select(
         "symbol",

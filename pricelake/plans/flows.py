@@ -7,6 +7,8 @@ each stage is cut at the layer boundary.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from pricelake.operators import metrics as M
 from pricelake.operators import quality as Q
 from pricelake.operators import silver as S
 from pricelake.operators.bars import BAR_COLUMNS, daily_metrics_from_quotes, daily_metrics_from_ticks, unify_sources
+from pricelake.operators.dedup import keep_latest
 from pricelake.operators.documents import flatten_daily_series
+from pricelake.plans.incremental import MERGED_BAR_COLUMNS, bar_winner_order
 from pricelake.plans.lake import Lake
+from pricelake.sources.published import publish as publish_table
 from pricelake.sources.sinks import MONTH_COLUMN, with_month, write_layer
 
 
@@ -47,24 +52,45 @@ def publish(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return out
 
 
-def publish_layers(spark: SparkSession, lake: Lake, root: str) -> DataFrame:
-    """Store silver and gold tables partitioned by month and publish them as views."""
-    tables = {}
-    layers = {
-        "silver_api_bars": (lake.api_bars, "trade_date"),
-        "silver_history_bars": (lake.history_bars, "trade_date"),
-        "silver_quotes": (lake.quotes.withColumn("quote_date", F.to_date("quote_ts")), "quote_date"),
-        "silver_ticks": (lake.ticks.withColumn("event_date", F.to_date("event_ts")), "event_date"),
-        "gold_daily_metrics": (lake.daily, "trade_date"),
-        "gold_moving_averages": (lake.moving_averages("bars"), "trade_date"),
-        "gold_volatility": (lake.period_volatility("month"), "period_start"),
-        "gold_comparison": (lake.comparison("month"), "period_start"),
-    }
-    for name, (df, date_col) in layers.items():
-        path = f"{root}/{name}"
-        write_layer(with_month(df, date_col), path, [MONTH_COLUMN])
-        tables[name] = path
-    return publish(spark, tables)
+# The tables that SQL clients find, and the column that dates their rows.
+PUBLISHED = {
+    "silver.bars": "trade_date", "silver.quotes": "quote_ts", "silver.ticks": "event_ts",
+    "gold.daily_metrics": "trade_date", "gold.moving_averages": "trade_date",
+    "gold.volatility": "period_start", "gold.comparison": "period_start",
+}
+
+
+def publish_tables(spark: SparkSession, lake: Lake, warehouse: str) -> None:
+    """Publish silver and gold under the names in ``PUBLISHED``; each raw feed is parsed once.
+
+    Gold is built from the published silver tables.
+    """
+    def put(name: str, df: DataFrame) -> DataFrame:
+        return publish_table(df, name, warehouse, PUBLISHED[name]).drop(MONTH_COLUMN)
+
+    bars = put("silver.bars", keep_latest(lake.vendor_candidates.select(*MERGED_BAR_COLUMNS), ["symbol", "trade_date"], bar_winner_order()))
+    quotes, ticks = put("silver.quotes", lake.quotes), put("silver.ticks", lake.ticks)
+    unified = unify_sources(bars.where("source = 'api'"), bars.where("source = 'csv'"),
+                            daily_metrics_from_ticks(ticks), daily_metrics_from_quotes(quotes))
+    daily = put("gold.daily_metrics", unified.select(*BAR_COLUMNS))
+    put("gold.moving_averages", M.moving_averages(daily, (7, 30), "bars"))
+    put("gold.volatility", M.period_volatility(M.daily_returns(daily), "month"))
+    put("gold.comparison", M.comparison(daily, "month"))
+
+
+def published_contents(spark: SparkSession) -> DataFrame:
+    """What each published table holds, found by its name: rows, symbols, first and last date."""
+    reports = [spark.table(name).agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("symbol").alias("n_symbols"),
+                                     F.to_date(F.min(date)).alias("first_date"), F.to_date(F.max(date)).alias("last_date"))
+               .select(F.lit(name).alias("table_name"), "*") for name, date in PUBLISHED.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def published_months(spark: SparkSession) -> DataFrame:
+    """Rows and symbols of each published table per month, its partitions."""
+    reports = [spark.table(name).groupBy(MONTH_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("symbol").alias("n_symbols"))
+               .select(F.lit(name).alias("table_name"), "*") for name in PUBLISHED]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def medallion_refresh(spark: SparkSession, base: str, root: str) -> DataFrame:

@@ -14,17 +14,23 @@ from pyspark.sql import functions as F
 from pricelake.operators import bars as B
 from pricelake.operators import coverage as C
 from pricelake.operators import metrics as M
+from pricelake.operators import profile
 from pricelake.operators import quality as Q
 from pricelake.operators import responses as R
 from pricelake.operators import silver as S
-from pricelake.plans import flows
-from pricelake.plans.incremental import MERGED_BAR_COLUMNS, apply_daily_batches, refresh_moving_averages
+from pricelake.operators.dedup import keep_latest
+from pricelake.operators.documents import day_entries
+from pricelake.plans import corrections, flows, reconciliation
+from pricelake.plans.incremental import MERGED_BAR_COLUMNS, apply_daily_batches, bar_winner_order, read_bars
 from pricelake.plans.lake import Lake
-from pricelake.session import ensure_checkpoint_dir, run_dir
+from pricelake.session import lasting_dir, run_dir, use_utc
 from pricelake.sources import parse_history_lines, partition_listing
+from pricelake.sources.history import HISTORY_FIELDS
 from pricelake.sources.landing import load_lag
-from pricelake.sources.raw import read_raw
+from pricelake.sources.raw import read_raw, table_path
 from pricelake.sources.sinks import MONTH_COLUMN, land_raw, read_layer, with_month, write_layer
+from pricelake.streaming import board, feeds
+from pricelake.streaming.ticks import MESSAGE_SCHEMA
 
 GOLD_MA_COLUMNS = ("symbol", "trade_date", "close", "ma_7", "ma_30", "n_7", "n_30")
 
@@ -393,36 +399,68 @@ CORRECTION_CUTOFF = "2024-11-20 00:00:00"
 
 def silver_bars_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """Upsert each ingestion day's vendor bars into the stored silver bars table, oldest day first."""
-    lake = Lake(spark, base)
     root = run_dir(spark, "silver_bars_incremental_merge")
-    failing = (S.api_bar_candidates(lake.flat).where(F.size("failed_rules") > 0)
-               .select("symbol", "trade_date", *S.PRICE_COLUMNS, "volume", "ingest_ts", "failed_rules",
-                       F.lit("api").alias("source"))
-               .unionByName(S.history_checked(lake.raw.history_lines).where(F.size("failed_rules") > 0)
-                            .select("symbol", "trade_date", *S.PRICE_COLUMNS, "volume",
-                                    F.col("file_modified_at").alias("ingest_ts"), "failed_rules",
-                                    F.lit("csv").alias("source"))))
-    table = f"{root}/silver_bars"
-    apply_daily_batches(spark, table, lake.vendor_candidates, failing, f"{root}/quarantine")
-    return read_layer(spark, table, MERGED_BAR_COLUMNS)
+    apply_daily_batches(spark, f"{root}/silver_bars", Lake(spark, base).checked_vendor_bars, f"{root}/quarantine")
+    return read_bars(spark, f"{root}/silver_bars").select(*MERGED_BAR_COLUMNS)
 
 
 def gold_late_correction_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Store moving averages as of the cutoff, then refresh only the rows later inputs reach."""
-    ensure_checkpoint_dir(spark)
-    # Both versions of the daily bars feed several steps; materialise each once.
-    before = Lake(spark, base, before=CORRECTION_CUTOFF).daily.checkpoint(eager=True)
-    after = Lake(spark, base).daily.checkpoint(eager=True)
+    """Moving averages as of the cutoff, brought up to date with what has arrived since."""
     root = run_dir(spark, "gold_late_correction_refresh")
-    table = f"{root}/gold_moving_averages"
-    write_layer(with_month(M.moving_averages(before, (7, 30), "bars")), table, [MONTH_COLUMN])
-    refresh_moving_averages(spark, table, before, after)
-    return read_layer(spark, table, GOLD_MA_COLUMNS)
+    corrections.take_up(spark, root, Lake(spark, base, before=CORRECTION_CUTOFF), "first")
+    corrections.take_up(spark, root, Lake(spark, base, since=CORRECTION_CUTOFF), "corrections")
+    return corrections.read_averages(spark, root).select(*GOLD_MA_COLUMNS)
+
+
+def published_warehouse(spark: SparkSession) -> str:
+    """The folder of the tables published for SQL clients; later sessions attach it."""
+    return f"{lasting_dir(spark)}/pricelake/published"
+
+
+def published_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the silver and gold tables under fixed names and report what each one holds."""
+    flows.publish_tables(spark, Lake(spark, base), published_warehouse(spark))
+    return flows.published_contents(spark)
 
 
 def publish_layers(spark: SparkSession, base: str) -> DataFrame:
-    """Store silver and gold tables partitioned by month and publish them as SQL views."""
-    return flows.publish_layers(spark, Lake(spark, base), run_dir(spark, "publish_layers"))
+    """Publish the silver and gold tables, partitioned by month, and report every partition."""
+    flows.publish_tables(spark, Lake(spark, base), published_warehouse(spark))
+    return flows.published_months(spark)
+
+
+def bronze_feeds_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load history lines, quote files and broker events into raw bronze tables, each record once."""
+    use_utc(spark)
+    root = run_dir(spark, "bronze_feeds_load")
+    for query in feeds.load_feeds(spark, base, root):
+        query.awaitTermination()
+    return feeds.read_records(spark, root)
+
+
+def stream_watchlist_board(spark: SparkSession, base: str) -> DataFrame:
+    """The latest price of each watched stock from the tick stream, against its last vendor close."""
+    lake = Lake(spark, base)
+    root = run_dir(spark, "stream_watchlist_board")
+    bars = keep_latest(lake.vendor_candidates.select(*MERGED_BAR_COLUMNS), ["symbol", "trade_date"], bar_winner_order())
+    messages = feeds.stream_table(spark, table_path(base, "tick_messages"), MESSAGE_SCHEMA)
+    board.watch(messages, lake.raw.watchlist, bars, root, f"{root}/checkpoint").awaitTermination()
+    return board.read_board(spark, root)
+
+
+def layer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Where every raw record of each feed went; fails, naming the feed, if the counts don't add up."""
+    return reconciliation.layer_reconciliation(spark, Lake(spark, base), run_dir(spark, "layer_reconciliation"))
+
+
+def raw_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Every field of the four raw feeds: what its values look like and the type that fits."""
+    lake = Lake(spark, base)
+    lines = parse_history_lines(lake.raw.history_lines).where("corrupt_record is null")
+    return (profile.field_profile(profile.json_fields(day_entries(lake.documents), "entry"), "api")
+            .unionByName(profile.field_profile(profile.column_fields(lines, HISTORY_FIELDS), "csv"))
+            .unionByName(profile.field_profile(profile.json_fields(lake.raw.quote_snapshots, "body"), "quotes"))
+            .unionByName(profile.field_profile(profile.json_fields(lake.raw.tick_messages, "value"), "ticks")))
 
 
 def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:

@@ -85,6 +85,18 @@ class Lake:
         """Passing vendor bars of both feeds before deduplication."""
         return S.api_bars_passing(self.flat).unionByName(S.history_bars_passing(self.raw.history_lines))
 
+    @cached_property
+    def checked_vendor_bars(self) -> DataFrame:
+        """Vendor bars of both feeds with their failed rules, corrupt CSV lines included, before deduplication."""
+        values = ("symbol", "trade_date", *S.PRICE_COLUMNS, "volume", "failed_rules")
+        api = S.api_bar_candidates(self.flat).select(
+            *values, "ingest_ts", F.lit("api").alias("source"), "source_path",
+            F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("string").alias("corrupt_record"))
+        csv = S.history_candidates(self.raw.history_lines).where("corrupt_record is not null or trade_date is not null").select(
+            *values, F.col("file_modified_at").alias("ingest_ts"), F.lit("csv").alias("source"),
+            F.col("file_path").alias("source_path"), "line_no", "corrupt_record")
+        return api.unionByName(csv)
+
     # --- daily bars ---------------------------------------------------------------
 
     @cached_property

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import blank_to_null, trim_ws
 from pricelake.functions.once import evaluate_once
+from pricelake.sources.landing import decoded_path
 
 # Column order of the vendor's history files.
 HISTORY_FIELDS = ("symbol", "trade_date", "open", "high", "low", "close", "volume")
@@ -63,7 +64,7 @@ def read_history_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     texts = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     exploded = texts.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        decoded_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
     )

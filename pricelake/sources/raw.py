@@ -49,15 +49,15 @@ ARRIVAL_COLUMNS = {
 PARSED_FEEDS = frozenset(ARRIVAL_COLUMNS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least the session's default parallelism.
+# A table stored as a few large row groups is parsed by as few tasks, as Spark can't split them. This setting deals its
+# rows out to so many tasks before they are parsed, which costs a shuffle. Leave it unset for tables of many files.
+PARSE_TASKS_CONF = "spark.pricelake.parseTasks"
 
-    Parsing is CPU-bound; a table stored as a few large row groups would
-    otherwise be parsed by a few tasks. On a large table the scan already has
-    more splits than cores and this is a no-op (no shuffle is added).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+def spread(df: DataFrame) -> DataFrame:
+    """A feed dealt out to as many tasks as the session's setting says; as it is without one."""
+    tasks = df.sparkSession.conf.get(PARSE_TASKS_CONF, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 class RawTables:

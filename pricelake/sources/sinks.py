@@ -57,3 +57,29 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and its path object there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def write_once(df: DataFrame, folder: str, batch_id: int | str) -> bool:
+    """Write a batch's rows to ``folder``/batch_id=N so that a reader sees all files at once, or none.
+
+    The files are written beside the folder and moved into place by one rename,
+    which HDFS and local disks do atomically (object stores don't). If the batch
+    is there already, it stays as it is: a stream may have read it. True if it was
+    written.
+    """
+    spark = df.sparkSession
+    fs, target = file_system(spark, f"{folder}/batch_id={batch_id}")
+    _, staging = file_system(spark, f"{folder}_staging/batch_id={batch_id}")
+    if fs.exists(target):
+        return False
+    df.write.mode("overwrite").parquet(staging.toString())
+    fs.mkdirs(target.getParent())
+    if not fs.rename(staging, target):
+        raise OSError(f"cannot move {staging} to {target}")
+    return True

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.dedup import keep_latest
 from pricelake.operators.silver import quote_candidates
-from pricelake.sources.sinks import table_exists
+from pricelake.sources.sinks import table_exists, write_once
 from pricelake.streaming.slots import (
     MAX_FILE_AGE,
     SLOT_STATE,
@@ -27,7 +27,6 @@ from pricelake.streaming.slots import (
     slot_watermarks,
     split_late,
     start,
-    write_once,
     write_state,
 )
 

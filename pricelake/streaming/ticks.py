@@ -21,6 +21,7 @@ from pyspark.sql import Window
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.silver import tick_candidates
+from pricelake.sources.sinks import write_once
 from pricelake.streaming.slots import (
     KEY_STATE,
     MAX_FILE_AGE,
@@ -31,7 +32,6 @@ from pricelake.streaming.slots import (
     slot_watermarks,
     split_late,
     start,
-    write_once,
     write_state,
 )
 
