@@ -96,4 +96,4 @@ def _refresh(spark: SparkSession, root: str, fresh: DataFrame, batch: str) -> No
 
 def read_averages(spark: SparkSession, root: str) -> DataFrame:
     """The gold moving averages over all that has been taken up."""
-    return _arrived(spark, f"{root}/averages", AVERAGE_SCHEMA)
+    return _arrived(spark, f"{root}/averages", AVERAGE_SCHEMA).drop(MONTH_COLUMN)

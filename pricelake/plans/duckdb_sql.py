@@ -669,6 +669,91 @@ SELECT t.symbol, t.trade_date, t.close AS tick_close, q.close AS quote_close, t.
   t.volume AS tick_volume, q.volume AS quote_volume
 FROM tick_bars t JOIN quote_bars q USING (symbol, trade_date)""")
 
+# A layer of its own: the winning vendor bar of each symbol and day.
+_VENDOR_BARS = """SELECT * FROM (SELECT * FROM api_passing UNION ALL SELECT * FROM history_passing)
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingest_ts DESC, close DESC,
+    volume DESC, open DESC, high DESC, low DESC, (source = 'api') DESC) = 1"""
+
+
+def _contents(name: str, table: str, date: str) -> str:
+    return (f"SELECT '{name}' AS table_name, count(*) AS n_rows, count(DISTINCT symbol) AS n_symbols, "
+            f"min({date}) AS first_date, max({date}) AS last_date FROM ({table})")
+
+
+PUBLISHED_TABLES_SQL = with_layers(["daily", "returns", "api_passing", "history_passing"], " UNION ALL ".join([
+    _contents("silver.bars", _VENDOR_BARS, "trade_date"),
+    _contents("silver.quotes", "silver_quotes", _utc_date("quote_ts")),
+    _contents("silver.ticks", "silver_ticks", _utc_date("event_ts")),
+    _contents("gold.daily_metrics", "daily", "trade_date"),
+    _contents("gold.moving_averages", "daily", "trade_date"),
+    _contents("gold.volatility", _volatility("month"), "period_start"),
+    _contents("gold.comparison", _comparison("month"), "period_start")]))
+
+BRONZE_FEEDS_LOAD_SQL = f"""
+SELECT 'csv' AS source, file_path AS source_path, CAST(line_no AS BIGINT) AS record_no, NULL AS record_key, line AS payload,
+  file_modified_at AS ingest_ts, {_utc_date('file_modified_at')} AS ingest_date FROM history_lines
+UNION ALL SELECT 'quotes', file_path, 1, NULL, body, received_at, {_utc_date('received_at')} FROM quote_snapshots
+UNION ALL SELECT 'ticks', CAST(topic_partition AS VARCHAR), topic_offset, key, value, enqueued_at, {_utc_date('enqueued_at')}
+FROM tick_messages"""
+
+STREAM_WATCHLIST_BOARD_SQL = with_layers(["ticks_checked", "api_passing", "history_passing"], f"""
+SELECT list_name, symbol, last_ts, last_price, prev_close, CAST(last_price AS DOUBLE) / CAST(prev_close AS DOUBLE) - 1 AS change
+FROM (
+  SELECT t.symbol, t.event_ts AS last_ts, t.price AS last_price,
+    (SELECT arg_max(b.close, b.trade_date) FROM ({_VENDOR_BARS}) b
+     WHERE b.symbol = t.symbol AND b.trade_date < {_utc_date('t.event_ts')}) AS prev_close
+  FROM (SELECT * FROM ticks_checked WHERE len(failed_rules) = 0
+        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_ts DESC, event_id DESC, enqueued_at,
+          topic_partition, topic_offset) = 1) t)
+JOIN ({_WATCH_ENTRIES}) USING (symbol)""")
+
+
+def _account(feed: str, records: str, silver: str, unreadable: str, timeless: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, count(*) AS n_records, (SELECT count(*) FROM {silver}) AS n_silver,
+  count(*) FILTER (WHERE {unreadable} OR (NOT {timeless} AND len(failed_rules) > 0)) AS n_quarantined,
+  count(*) FILTER (WHERE NOT {unreadable} AND {timeless}) AS n_dropped,
+  count(*) FILTER (WHERE NOT {unreadable} AND NOT {timeless} AND len(failed_rules) = 0) - (SELECT count(*) FROM {silver}) AS n_duplicates
+FROM ({records})"""
+
+
+LAYER_RECONCILIATION_SQL = with_layers(
+    ["silver_api", "silver_history", "silver_quotes", "silver_ticks"], " UNION ALL ".join([
+        _account("api", f"SELECT *, {_BAR_FAILS} AS failed_rules FROM ({_typed_bars('flat', 'date_key', 'ingest_ts')})",
+                 "silver_api", "false", "trade_date IS NULL"),
+        _account("csv", "history_candidates", "silver_history", "corrupt_record IS NOT NULL", "trade_date IS NULL"),
+        _account("quotes", "quote_candidates", "silver_quotes", "(NOT well_formed)", "quote_ts IS NULL"),
+        _account("ticks", "tick_candidates", "silver_ticks", "(NOT well_formed)", "(event_id IS NULL OR event_ts IS NULL)")]))
+
+
+def _json_fields(source: str, table: str, column: str) -> str:
+    return f"""
+SELECT '{source}' AS source, field, json_extract_string({column}, '$."' || field || '"') AS value
+FROM (SELECT {column}, unnest(json_keys({column})) AS field FROM {table} WHERE {_is_object(column)})"""
+
+
+_CSV_FIELDS = " UNION ALL ".join(f"SELECT 'csv', '{c}', {c} FROM history_parsed WHERE corrupt_record IS NULL"
+                                 for c in ("symbol", "trade_date", "open", "high", "low", "close", "volume"))
+_DAY_ENTRIES = f"""(SELECT json_extract(s, '$."' || k || '"') AS e FROM (
+  SELECT s, unnest(json_keys(s)) AS k FROM (
+    SELECT json_extract(payload, '$."Time Series (Daily)"') AS s FROM documents WHERE {_is_object('payload')})
+  WHERE json_type(s) = 'OBJECT'))"""
+
+RAW_FIELD_PROFILE_SQL = with_layers(["documents", "history_parsed"], f"""
+SELECT source, field, count(*) AS n_present, count(*) FILTER (WHERE k = 'null') AS n_null,
+  count(*) FILTER (WHERE k = 'integer') AS n_integer, count(*) FILTER (WHERE k = 'decimal') AS n_decimal,
+  count(*) FILTER (WHERE k = 'date') AS n_date, count(*) FILTER (WHERE k = 'text') AS n_text,
+  CASE WHEN bool_and(k = 'null') THEN 'string' WHEN bool_and(k IN ('null', 'integer')) THEN 'bigint'
+       WHEN bool_and(k IN ('null', 'integer', 'decimal')) THEN 'decimal' WHEN bool_and(k IN ('null', 'date')) THEN 'date'
+       ELSE 'string' END AS inferred_type
+FROM (SELECT source, field, CASE WHEN coalesce({_trim('value')}, '') = '' THEN 'null'
+        WHEN regexp_full_match({_trim('value')}, '[+-]?[0-9]+') THEN 'integer'
+        WHEN regexp_full_match({_trim('value')}, '[+-]?[0-9]+\\.[0-9]+') THEN 'decimal'
+        WHEN {_date('value')} IS NOT NULL THEN 'date' ELSE 'text' END AS k
+      FROM ({_json_fields('api', _DAY_ENTRIES, 'e')} UNION ALL {_CSV_FIELDS}
+            UNION ALL {_json_fields('quotes', 'quote_snapshots', 'body')} UNION ALL {_json_fields('ticks', 'tick_messages', 'value')}))
+GROUP BY ALL""")
+
 # Each job's statement, by job name.
 QUERIES_SQL: dict[str, str] = {
     "request_plan": REQUEST_PLAN_SQL,
@@ -726,4 +811,9 @@ QUERIES_SQL: dict[str, str] = {
     "api_run_latency": API_RUN_LATENCY_SQL,
     "stale_quotes": STALE_QUOTES_SQL,
     "quote_tick_divergence": QUOTE_TICK_DIVERGENCE_SQL,
+    "published_tables": PUBLISHED_TABLES_SQL,
+    "bronze_feeds_load": BRONZE_FEEDS_LOAD_SQL,
+    "stream_watchlist_board": STREAM_WATCHLIST_BOARD_SQL,
+    "layer_reconciliation": LAYER_RECONCILIATION_SQL,
+    "raw_field_profile": RAW_FIELD_PROFILE_SQL,
 }

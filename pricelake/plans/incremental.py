@@ -90,7 +90,8 @@ def upsert_bars(spark: SparkSession, table: str, incoming: DataFrame, update: st
 def read_bars(spark: SparkSession, table: str) -> DataFrame:
     """The stored silver bars; none if no batch had any."""
     fs, path = file_system(spark, table)
-    return spark.read.schema(BAR_SCHEMA).parquet(table) if fs.exists(path) else spark.createDataFrame([], BAR_SCHEMA)
+    rows = spark.read.schema(BAR_SCHEMA).parquet(table) if fs.exists(path) else spark.createDataFrame([], BAR_SCHEMA)
+    return rows.drop(MONTH_COLUMN)
 
 
 def apply_daily_batches(spark: SparkSession, table: str, checked: DataFrame, quarantine: str) -> list[str]:

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.sources.quote_files import quote_fields
-from pricelake.streaming.bronze import landed_documents
+from pricelake.sources.quote_files import documents, quote_fields
 from pricelake.streaming.quotes import SNAPSHOT_SCHEMA
 from pricelake.streaming.slots import MAX_FILE_AGE, start
 from pricelake.streaming.ticks import MESSAGE_SCHEMA
@@ -89,6 +88,10 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
     return first
 
 
-def stream_quote_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_quote_files(spark: SparkSession, root: str, files_per_batch: int | None = None,
+                       max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """New quote files below ``root`` as a stream, with the rows that ``read_quote_files`` gives."""
-    return quote_fields(landed_documents(spark, root, files_per_batch))
+    reader = spark.readStream.option("maxFileAge", max_file_age)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return quote_fields(documents(reader, root))
