@@ -48,7 +48,7 @@ def test_bronze_load_goes_on_after_a_stop(spark, scratch):
 
 
 QUOTES = {"a/X_1.json": '{\n "symbol": " X ",\n "price": 10.50, "other": 1}', "a/X_1_retry1.json": '{"symbol":"X","volume":1E3}',
-          "b/^Y+_2.json": '{"symbol": "Y"', "b/empty.json": "", "b/Z_retry12.json": "{}[]", "b/_skip.json": "{}", ".hidden.json": "{}"}
+          "b/^Y+_2.json": '{"symbol": "Y"', "b/blank.json": "\n", "b/Z_retry12.json": "{}[]", "b/_skip.json": "{}", ".hidden.json": "{}"}
 
 
 def test_quote_files_in_batch_and_as_a_stream(spark, scratch):
@@ -59,7 +59,7 @@ def test_quote_files_in_batch_and_as_a_stream(spark, scratch):
             file.write(body)
     found = {r.file_path: tuple(r)[1:] for r in read_quote_files(spark, root).collect()}
     assert found == {"a/X_1.json": (" X ", None, "10.50", None, None, 1), "a/X_1_retry1.json": ("X", None, None, "1E3", None, 2),
-                     "b/^Y+_2.json": (None, None, None, None, '{"symbol": "Y"', 1), "b/empty.json": (None, None, None, None, "", 1),
+                     "b/^Y+_2.json": (None, None, None, None, '{"symbol": "Y"', 1), "b/blank.json": (None, None, None, None, "\n", 1),
                      "b/Z_retry12.json": (None, None, None, None, "{}[]", 13)}
     stream = feeds.stream_quote_files(spark, root, files_per_batch=2)
     stream.writeStream.format("parquet").option("path", f"{root}_out").option("checkpointLocation", f"{root}_ck") \
