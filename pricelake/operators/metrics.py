@@ -185,3 +185,25 @@ def watchlist_index(entries: DataFrame, returns: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_members"), F.avg("daily_return").alias("mean_return")))
     so_far = Window.partitionBy("list_name").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("index_level", 100 * F.product(1 + F.col("mean_return")).over(so_far))
+
+
+def drawdowns(daily: DataFrame) -> DataFrame:
+    """Each symbol's deepest fall of the close from a peak, and when the peak was reached again.
+
+    Of equal falls the first counts, of equal peaks the latest. All but
+    ``max_drawdown`` is null if no bar closed below an earlier one; without
+    recovery yet, only ``recovery_date`` is.
+    """
+    so_far = _by_symbol().rowsBetween(Window.unboundedPreceding, 0)
+    peaks = daily.select("symbol", "trade_date", "close", F.max(F.struct("close", "trade_date")).over(so_far).alias("peak"))
+    fall = F.try_divide(F.col("close"), F.col("peak.close")) - 1
+    falls = peaks.select("symbol", "trade_date", "close", F.struct(fall.alias("fall"), "trade_date", "peak").alias("at"))
+    deepest = falls.withColumn("low", F.min("at").over(Window.partitionBy("symbol")))
+    regained = (F.col("trade_date") > F.col("low.trade_date")) & (F.col("close") >= F.col("low.peak.close"))
+    found = deepest.groupBy("symbol").agg(F.first("low").alias("low"), F.min(F.when(regained, F.col("trade_date"))).alias("regained"))
+    fell = F.col("low.fall") < 0
+    return found.select("symbol", F.col("low.fall").cast("double").alias("max_drawdown"),
+                        F.when(fell, F.col("low.peak.trade_date")).alias("peak_date"),
+                        F.when(fell, F.col("low.peak.close")).alias("peak_close"),
+                        F.when(fell, F.col("low.trade_date")).alias("trough_date"),
+                        F.when(fell, F.col("regained")).alias("recovery_date"))

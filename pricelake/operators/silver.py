@@ -151,11 +151,15 @@ def quotes_passing(snapshots: DataFrame) -> DataFrame:
     return quotes_checked(snapshots).where(F.size("failed_rules") == 0)
 
 
-def silver_quotes(snapshots: DataFrame, processed_at=None) -> DataFrame:
-    """One quote per (symbol, quote_ts): latest ``received_at``, then greatest ``file_path``."""
+def latest_quotes(snapshots: DataFrame) -> DataFrame:
+    """One quote per (symbol, quote_ts), with its file: latest ``received_at``, then greatest ``file_path``."""
     passing = quotes_passing(snapshots).select("symbol", "quote_ts", "price", "volume", "received_at", "file_path")
-    d = keep_latest(passing, ["symbol", "quote_ts"], ["received_at", "file_path"])
-    return _stamp(d, processed_at).select(
+    return keep_latest(passing, ["symbol", "quote_ts"], ["received_at", "file_path"])
+
+
+def silver_quotes(snapshots: DataFrame, processed_at=None) -> DataFrame:
+    """The latest quotes as silver rows."""
+    return _stamp(latest_quotes(snapshots), processed_at).select(
         "symbol", "quote_ts", "price", "volume", F.col("received_at").alias("ingest_ts"), "processed_timestamp")
 
 
@@ -185,12 +189,16 @@ def ticks_passing(messages: DataFrame) -> DataFrame:
     return ticks_checked(messages).where(F.size("failed_rules") == 0)
 
 
-def silver_ticks(messages: DataFrame, processed_at=None) -> DataFrame:
-    """One tick per ``event_id``: the first delivery by (enqueued_at, partition, offset)."""
+def first_ticks(messages: DataFrame) -> DataFrame:
+    """One tick per ``event_id``, with its place in the topic: the first delivery by (enqueued_at, partition, offset)."""
     passing = ticks_passing(messages).select(
         "event_id", "symbol", "event_ts", "price", "volume", "enqueued_at", "topic_partition", "topic_offset")
-    d = keep_first(passing, ["event_id"], ["enqueued_at", "topic_partition", "topic_offset"])
-    return _stamp(d, processed_at).select(
+    return keep_first(passing, ["event_id"], ["enqueued_at", "topic_partition", "topic_offset"])
+
+
+def silver_ticks(messages: DataFrame, processed_at=None) -> DataFrame:
+    """The first delivery of each tick as a silver row."""
+    return _stamp(first_ticks(messages), processed_at).select(
         "event_id", "symbol", "event_ts", "price", "volume",
         F.col("enqueued_at").alias("ingest_ts"), "processed_timestamp")
 

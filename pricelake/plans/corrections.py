@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators import silver as S
 from pricelake.operators.bars import BAR_COLUMNS, daily_metrics_from_quotes, daily_metrics_from_ticks, unify_sources
-from pricelake.operators.dedup import keep_first, keep_latest
+from pricelake.operators.dedup import keep_latest
 from pricelake.plans.incremental import (
     AVERAGE_SCHEMA,
     BAR_SCHEMA,
@@ -50,12 +50,8 @@ def take_up(spark: SparkSession, root: str, arrivals: Lake, batch: str) -> None:
     Taking up a batch again changes nothing, so a batch that stopped is just repeated.
     """
     bars = keep_latest(arrivals.vendor_candidates.select(*MERGED_BAR_COLUMNS), KEY, bar_winner_order())
-    ticks = keep_first(S.ticks_passing(arrivals.raw.tick_messages).select(
-        "event_id", "symbol", "event_ts", "price", "volume", "enqueued_at", "topic_partition", "topic_offset",
-        F.to_date("event_ts").alias("trade_date")), ["event_id"], ["enqueued_at", "topic_partition", "topic_offset"])
-    quotes = keep_latest(S.quotes_passing(arrivals.raw.quote_snapshots).select(
-        "symbol", "quote_ts", "price", "volume", "received_at", "file_path", F.to_date("quote_ts").alias("trade_date")),
-        ["symbol", "quote_ts"], ["received_at", "file_path"])
+    ticks = S.first_ticks(arrivals.raw.tick_messages).withColumn("trade_date", F.to_date("event_ts"))
+    quotes = S.latest_quotes(arrivals.raw.quote_snapshots).withColumn("trade_date", F.to_date("quote_ts"))
     # An event that an earlier batch delivered stays there, also if its copy says another time.
     known = _arrived(spark, f"{root}/ticks", f"{TICK_SCHEMA}, batch_id string").where(F.col("batch_id") != batch).select("event_id")
     for name, rows in (("bars", bars), ("ticks", ticks.join(known, "event_id", "left_anti")), ("quotes", quotes)):

@@ -754,6 +754,49 @@ FROM (SELECT source, field, CASE WHEN coalesce({_trim('value')}, '') = '' THEN '
             UNION ALL {_json_fields('quotes', 'quote_snapshots', 'body')} UNION ALL {_json_fields('ticks', 'tick_messages', 'value')}))
 GROUP BY ALL""")
 
+GOLD_DRAWDOWNS_SQL = with_layers(["daily"], """
+, p AS (SELECT symbol, trade_date, close, max(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS peak FROM daily),
+low AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY CAST(close AS DOUBLE) / CAST(peak AS DOUBLE), trade_date) = 1)
+SELECT symbol, CAST(close AS DOUBLE) / CAST(peak AS DOUBLE) - 1 AS max_drawdown,
+  CASE WHEN close < peak THEN (SELECT max(d.trade_date) FROM daily d WHERE d.symbol = low.symbol AND d.trade_date <= low.trade_date
+                               AND d.close = low.peak) END AS peak_date,
+  CASE WHEN close < peak THEN peak END AS peak_close, CASE WHEN close < peak THEN trade_date END AS trough_date,
+  CASE WHEN close < peak THEN (SELECT min(d.trade_date) FROM daily d WHERE d.symbol = low.symbol AND d.trade_date > low.trade_date
+                               AND d.close >= low.peak) END AS recovery_date
+FROM low""").replace("\n\n, p AS", ", p AS")
+
+TICKS_WITH_LATEST_QUOTE_SQL = with_layers(["silver_ticks", "quotes_checked"], """
+SELECT event_id, t.symbol, event_ts, t.price, q.quote_ts, q.price AS quote_price,
+  epoch_us(event_ts) - epoch_us(q.quote_ts) AS quote_age_us, t.price - q.price AS price_gap
+FROM silver_ticks t LEFT JOIN (SELECT * FROM quotes_checked WHERE len(failed_rules) = 0) q
+  ON q.symbol = t.symbol AND q.received_at <= t.event_ts
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY q.quote_ts DESC NULLS LAST, q.received_at DESC, q.file_path DESC) = 1""")
+
+BACKFILL_PLAN_SQL = with_layers(["daily"], f"""
+, c AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date DESC) AS age FROM (SELECT DISTINCT trade_date FROM daily
+        WHERE trade_date > (SELECT max(trade_date) - INTERVAL 60 MONTH FROM daily)))
+SELECT symbol, CASE WHEN age <= 100 THEN 'api' ELSE 'csv' END AS feed, count(*) AS n_missing,
+  min(trade_date) AS first_missing, max(trade_date) AS last_missing
+FROM (SELECT DISTINCT symbol FROM ({_WATCH_ENTRIES})) CROSS JOIN c ANTI JOIN daily USING (symbol, trade_date)
+GROUP BY ALL""").replace("\n\n, c AS", ", c AS")
+
+BAR_LINEAGE_SQL = with_layers(["unified", "api_checked", "history_checked"], f"""
+, v AS (SELECT symbol, trade_date, open, high, low, close, volume, ingest_ts, 'api' AS source, source_path, 1 AS record_no
+        FROM api_checked WHERE len(failed_rules) = 0
+        UNION ALL SELECT symbol, trade_date, open, high, low, close, volume, file_modified_at, 'csv', file_path, line_no
+        FROM history_checked WHERE len(failed_rules) = 0),
+won AS ({_VENDOR_BARS})
+SELECT DISTINCT v.symbol, v.trade_date, v.source, source_path, CAST(record_no AS BIGINT) AS record_no
+FROM v JOIN won USING (symbol, trade_date, source, ingest_ts, open, high, low, close, volume)
+UNION ALL SELECT u.symbol, u.trade_date, 'ticks', CAST(topic_partition AS VARCHAR), topic_offset
+FROM unified u JOIN (SELECT * FROM ticks_checked WHERE len(failed_rules) = 0
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY enqueued_at, topic_partition, topic_offset) = 1) t
+  ON u.source = 'ticks' AND t.symbol = u.symbol AND {_utc_date('event_ts')} = u.trade_date
+UNION ALL SELECT u.symbol, u.trade_date, 'quotes', file_path, 1
+FROM unified u JOIN (SELECT * FROM quotes_checked WHERE len(failed_rules) = 0
+  QUALIFY row_number() OVER (PARTITION BY symbol, quote_ts ORDER BY received_at DESC, file_path DESC) = 1) q
+  ON u.source = 'quotes' AND q.symbol = u.symbol AND {_utc_date('quote_ts')} = u.trade_date""").replace("\n\n, v AS", ", v AS")
+
 # Each job's statement, by job name.
 QUERIES_SQL: dict[str, str] = {
     "request_plan": REQUEST_PLAN_SQL,
@@ -816,4 +859,8 @@ QUERIES_SQL: dict[str, str] = {
     "stream_watchlist_board": STREAM_WATCHLIST_BOARD_SQL,
     "layer_reconciliation": LAYER_RECONCILIATION_SQL,
     "raw_field_profile": RAW_FIELD_PROFILE_SQL,
+    "gold_drawdowns": GOLD_DRAWDOWNS_SQL,
+    "ticks_with_latest_quote": TICKS_WITH_LATEST_QUOTE_SQL,
+    "backfill_plan": BACKFILL_PLAN_SQL,
+    "bar_lineage": BAR_LINEAGE_SQL,
 }

@@ -18,6 +18,7 @@ from pricelake.operators import profile
 from pricelake.operators import quality as Q
 from pricelake.operators import responses as R
 from pricelake.operators import silver as S
+from pricelake.operators import trace
 from pricelake.operators.dedup import keep_latest
 from pricelake.operators.documents import day_entries
 from pricelake.plans import corrections, flows, reconciliation
@@ -520,3 +521,27 @@ def watchlist_daily_index(spark: SparkSession, base: str) -> DataFrame:
 def bar_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of each vendor bar with the time it was valid, to reproduce any past state."""
     return C.bar_versions(Lake(spark, base).vendor_candidates)
+
+
+def gold_drawdowns(spark: SparkSession, base: str) -> DataFrame:
+    """Each stock's deepest fall from a peak over its whole history, and when it recovered."""
+    return M.drawdowns(Lake(spark, base).daily)
+
+
+def ticks_with_latest_quote(spark: SparkSession, base: str) -> DataFrame:
+    """Every trade beside the newest polled quote known at that moment, to see how far polling lags."""
+    lake = Lake(spark, base)
+    return trace.with_latest_quote(lake.ticks, S.quotes_passing(lake.raw.quote_snapshots))
+
+
+def backfill_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The daily bars that watched stocks lack within five years, by the feed that can fill them."""
+    lake = Lake(spark, base)
+    return trace.missing_bars(R.watchlist_symbols(lake.raw.watchlist), lake.daily)
+
+
+def bar_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """The raw records behind every daily bar, to follow a wrong number to its source."""
+    lake = Lake(spark, base)
+    return trace.bar_lineage(lake.unified, lake.checked_vendor_bars.where(F.size("failed_rules") == 0),
+                             S.first_ticks(lake.raw.tick_messages), S.latest_quotes(lake.raw.quote_snapshots))

@@ -10,14 +10,21 @@ stored.
 Fetching is a side effect, so the result must be written once (the
 ``responses`` table) before anything else reads it; otherwise every consumer
 would call the API again. Speculative execution should stay off, and the
-number of partitions caps the calls in flight against the source's quota.
+number of partitions caps the calls in flight against the source's quota. With a
+ledger, an answer is kept as soon as it comes, so a task that runs again sends only
+the requests that still lack one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
+import os
 import re
+import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,27 +41,63 @@ def redact(text: str | None) -> str | None:
     return None if text is None else _URL.sub("<url>", text)
 
 
-def _caller(transport: Callable[[dict], dict], run_id: str):
+@dataclass(frozen=True)
+class Ledger:
+    """The answers of a run, one file per request, in a shared folder that is mounted on every executor."""
+
+    folder: str
+
+    def _file(self, request: dict) -> str:
+        return os.path.join(self.folder, hashlib.sha256(f"{request['function']} {request['symbol']}".encode()).hexdigest())
+
+    def read(self, request: dict) -> dict | None:
+        """The answer to a request, if it had one."""
+        try:
+            with open(self._file(request), encoding="utf-8") as file:
+                return json.load(file)
+        except FileNotFoundError:
+            return None
+
+    def keep(self, request: dict, answer: dict) -> None:
+        """Store an answer; a reader sees all of it or nothing."""
+        os.makedirs(self.folder, exist_ok=True)
+        part = f"{self._file(request)}.{uuid.uuid4().hex}"
+        with open(part, "w", encoding="utf-8") as file:
+            json.dump(answer, file)
+        os.replace(part, self._file(request))
+
+
+def _answer(request: dict, transport: Callable[[dict], dict], ledger: Ledger | None) -> dict:
+    """The answer from the ledger, else from the service, with the time it came."""
+    if ledger and (known := ledger.read(request)):
+        return known
+    found = transport(request)
+    answer = {**{k: found.get(k) for k in ("http_status", "payload")}, "error": redact(found.get("error")),
+              "at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()}
+    if ledger:
+        ledger.keep(request, answer)
+    return answer
+
+
+def _caller(transport: Callable[[dict], dict], run_id: str, ledger: Ledger | None):
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for req in pdf.to_dict("records"):
-                status = payload = error = None
                 try:
-                    answer = transport(req)
-                    status = answer.get("http_status")
-                    payload = answer.get("payload")
-                    error = answer.get("error")
+                    answer = _answer(req, transport, ledger)
                 except Exception as exc:  # a failed call is a row, not a failed job
-                    error = f"{type(exc).__name__}: {exc}"
+                    answer = {"http_status": None, "payload": None, "error": redact(f"{type(exc).__name__}: {exc}"),
+                              "at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()}
+                status = answer["http_status"]
                 out.append({
                     "run_id": run_id,
                     "symbol": req["symbol"],
                     "function": req["function"],
-                    "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                    "fetched_at": dt.datetime.fromisoformat(answer["at"]),
                     "http_status": None if status is None else int(status),
-                    "payload": payload,
-                    "error": redact(error),
+                    "payload": answer["payload"],
+                    "error": answer["error"],
                 })
             frame = pd.DataFrame(out, columns=["run_id", "symbol", "function", "fetched_at",
                                                "http_status", "payload", "error"])
@@ -64,19 +107,19 @@ def _caller(transport: Callable[[dict], dict], run_id: str):
 
 
 def fetch_responses(requests: DataFrame, transport: Callable[[dict], dict], run_id: str,
-                    max_in_flight: int = 4) -> DataFrame:
+                    max_in_flight: int = 4, ledger: Ledger | None = None) -> DataFrame:
     """One response row per request row, answered by ``transport`` on executors."""
-    return requests.repartition(max_in_flight).mapInPandas(_caller(transport, run_id), RESPONSE_SCHEMA)
+    return requests.repartition(max_in_flight).mapInPandas(_caller(transport, run_id, ledger), RESPONSE_SCHEMA)
 
 
 def fetch_to_table(spark, requests: DataFrame, transport: Callable[[dict], dict], run_id: str, path: str,
-                   max_in_flight: int = 4) -> DataFrame:
+                   max_in_flight: int = 4, ledger: Ledger | None = None) -> DataFrame:
     """Fetch once, append the responses to the table at ``path``, and return this run's stored rows.
 
     Every consumer then reads the stored responses, so the API is called once
-    per request whatever happens downstream. A retried task may repeat its
-    calls; deduplication downstream absorbs the repeats.
+    per request whatever happens downstream. Without a ``ledger`` (a new folder for
+    each run), a task that is retried repeats its calls.
     """
-    fetched = fetch_responses(requests, transport, run_id, max_in_flight)
+    fetched = fetch_responses(requests, transport, run_id, max_in_flight, ledger)
     fetched.write.mode("append").parquet(path)
     return spark.read.parquet(path).where(F.col("run_id") == run_id)

@@ -21,13 +21,11 @@ from pricelake.operators.silver import quote_candidates
 from pricelake.sources.sinks import table_exists, write_once
 from pricelake.streaming.slots import (
     MAX_FILE_AGE,
-    SLOT_STATE,
+    SlotState,
     SlotWatermark,
-    read_state,
     slot_watermarks,
     split_late,
     start,
-    write_state,
 )
 
 SNAPSHOT_SCHEMA = "file_path string, received_at timestamp, body string"
@@ -113,17 +111,16 @@ class OnTimeQuotes:
         self.spec = spec
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         passing = _passing(quote_candidates(batch)).select(
             "file_path", "received_at", "symbol", "quote_ts", "price", "volume"
         ).withColumn("_slot", self.spec.slot_of()).persist()
-        prior = read_state(spark, self.root, SLOT_STATE, batch_id, "slot timestamp, max_ts timestamp")
-        marks, slots = slot_watermarks(passing, prior, self.spec)
+        state = SlotState(self.root)
+        marks, slots = slot_watermarks(passing, state.read(passing, batch_id), self.spec)
         marks, slots = marks.persist(), slots.persist()
         on_time, _ = split_late(passing, marks, self.spec)
         write_once(on_time.select("file_path", "received_at", "symbol", "quote_ts", "price", "volume"),
                    f"{self.root}/kept", batch_id)
-        write_state(slots.coalesce(1), self.root, SLOT_STATE, batch_id)
+        state.write(slots, batch_id)
         for df in (passing, marks, slots):
             df.unpersist()
 

@@ -25,7 +25,7 @@ from pricelake.sources.sinks import write_once
 from pricelake.streaming.slots import (
     KEY_STATE,
     MAX_FILE_AGE,
-    SLOT_STATE,
+    SlotState,
     SlotWatermark,
     current_watermark,
     read_state,
@@ -105,7 +105,8 @@ class SilverTicks:
             .select("topic_partition", "topic_offset", "enqueued_at", *KEPT_COLUMNS) \
             .withColumn("_slot", spec.slot_of())
 
-        prior_slots = read_state(spark, self.root, SLOT_STATE, batch_id, "slot timestamp, max_ts timestamp")
+        state = SlotState(self.root)
+        prior_slots = state.read(passing, batch_id)
         prior_keys = read_state(spark, self.root, KEY_STATE, batch_id, "event_id bigint, event_ts timestamp")
         marks, slots = slot_watermarks(passing, prior_slots, spec)
         # Slot tables are tiny and feed the late split, the state and the watermark; keep them.
@@ -125,8 +126,7 @@ class SilverTicks:
         write_once(kept, f"{self.root}/silver", batch_id)
 
         # State for the next batch: slot maxima, and kept keys still at or above the watermark.
-        # At most one row per slot: a single file.
-        write_state(slots.coalesce(1), self.root, SLOT_STATE, batch_id)
+        state.write(slots, batch_id)
         wm = current_watermark(slots, spec).scalar()
         keys = prior_keys.unionByName(kept.select("event_id", "event_ts")).where(F.lit(wm).isNull() | (F.col("event_ts") >= wm))
         write_state(keys, self.root, KEY_STATE, batch_id)
