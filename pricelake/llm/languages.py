@@ -9,6 +9,7 @@ best labelling of the words, where every change of language costs
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pricelake.llm.common import map_texts, per_worker
 
 # A word: letters with the marks on them, such as vowel signs.
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
+ASCII_LETTERS = re.compile("[a-z]+")  # the same for small ASCII text, and faster
 
 # The first code point of each range of letters and its script (Unicode blocks).
 SCRIPT_RANGES = [
@@ -41,6 +43,11 @@ SCRIPT_STARTS = [start for start, _ in SCRIPT_RANGES]
 IMPOSSIBLE = -1e4
 
 
+def word_pattern(text: str) -> re.Pattern | regex.Pattern:
+    """The pattern of words in a text of small letters."""
+    return ASCII_LETTERS if text.isascii() else LETTERS
+
+
 def script(word: str) -> str:
     """The script of a word's first letter."""
     return SCRIPT_RANGES[bisect_right(SCRIPT_STARTS, ord(word[0])) - 1][1]
@@ -69,7 +76,8 @@ def count_trigrams(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words[lang].update(LETTERS.findall(text.lower()))
+                lower = text.lower()
+                words[lang].update(word_pattern(lower).findall(lower))
             if sum(map(len, words.values())) > 200_000:
                 fold()
         fold()
@@ -202,7 +210,7 @@ def spans_of(text: str, scores: WordScores) -> tuple[str, float, list[int], list
     lower = text.lower()
     if len(lower) != len(text):  # some capitals have two small letters; places must stay the same
         lower = "".join(c.lower()[0] for c in text)
-    words = LETTERS.findall(lower)
+    words = word_pattern(lower).findall(lower)
     if not words or not langs:
         return "und", 0.0, [], [], []
     labels = scores.model.label(scores.of(words))
@@ -211,7 +219,7 @@ def spans_of(text: str, scores: WordScores) -> tuple[str, float, list[int], list
     if len(firsts) == 1:
         starts, ends = [lower.index(words[0])], [lower.rindex(words[-1]) + len(words[-1])]
     else:
-        places = [m.span() for m in LETTERS.finditer(lower)]
+        places = [m.span() for m in word_pattern(lower).finditer(lower)]
         starts, ends = [places[k][0] for k in firsts], [places[k - 1][1] for k in [*firsts[1:], len(places)]]
     return (langs[int(letters.argmax())], float(letters.max() / letters.sum()), starts, ends,
             [langs[labels[k]] for k in firsts])
