@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelake.operators import responses as R
@@ -125,3 +126,24 @@ def test_fetch_turns_failures_into_rows(spark, scratch):
     assert len(classified) == 4
     assert classified["BAD"].status == "transport_error" and "apikey=" not in classified["BAD"].error
     assert all(classified[s].status == "ok" and classified[s].n_days == 2 for s in ("AAA", "BBB.LS", "C_C"))
+
+
+def test_a_task_that_runs_again_sends_no_answered_request(tmp_path):
+    import pandas as pd
+
+    from pricelake.sources import fetch
+
+    sent = []
+
+    def transport(request):
+        sent.append(request["symbol"])
+        if sent == ["A", "B", "C"]:
+            raise KeyboardInterrupt  # the task dies during its third call
+        return {"http_status": 200, "payload": request["symbol"].lower(), "error": None}
+
+    requests = pd.DataFrame({"symbol": list("ABCD"), "function": "daily"})
+    call = fetch._caller(transport, "run-1", fetch.Ledger(str(tmp_path / "answers")))
+    with pytest.raises(KeyboardInterrupt):
+        list(call(iter([requests])))
+    answers = pd.concat(call(iter([requests])))
+    assert sent == ["A", "B", "C", "C", "D"] and answers.payload.tolist() == list("abcd")
