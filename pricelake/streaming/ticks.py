@@ -113,8 +113,7 @@ class SilverTicks:
         marks, slots = marks.persist(), slots.persist()
         on_time, late = split_late(passing, marks, spec)
 
-        late.select("topic_partition", "topic_offset", "enqueued_at", "event_id", "symbol", "event_ts",
-                    "watermark",
+        late.select("topic_partition", "topic_offset", "enqueued_at", *KEPT_COLUMNS, "watermark",
                     (F.unix_micros("watermark") - F.unix_micros("event_ts")).alias("lateness_us")) \
             .write.mode("overwrite").parquet(f"{self.root}/late/batch_id={batch_id}")
 
@@ -122,7 +121,7 @@ class SilverTicks:
         fresh = on_time.join(prior_keys.select("event_id"), "event_id", "left_anti")
         first = Window.partitionBy("event_id").orderBy(*DELIVERY_ORDER)
         kept = (fresh.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
-                .select(*KEPT_COLUMNS, "enqueued_at").persist())
+                .select(*KEPT_COLUMNS, *DELIVERY_ORDER).persist())
         write_once(kept, f"{self.root}/silver", batch_id)
 
         # State for the next batch: slot maxima, and kept keys still at or above the watermark.

@@ -8,8 +8,14 @@ at 10:40 for 10:01 and is late.
 import datetime as dt
 import json
 import os
+from decimal import Decimal
 
-from pricelake.streaming import quotes, ticks
+from pyspark.sql import functions as F
+
+from pricelake.streaming import corrections, quotes, ticks
+
+TICKS = ("event_id bigint, symbol string, event_ts timestamp, price decimal(18,4), volume bigint, "
+         "enqueued_at timestamp, topic_partition int, topic_offset bigint")
 
 FILES = [
     [(1, "10:00:00", "10:00:01"), (1, "10:00:00", "10:00:02"), (2, "10:04:00", "10:04:01")],
@@ -106,3 +112,38 @@ def test_quote_upsert_survives_a_lost_partition(spark, scratch):
     os.rename(f"{root}/table/quote_date=2024-12-02", f"{root}/gone")
     step(spark.createDataFrame(rows[1], quotes.SNAPSHOT_SCHEMA), 1)
     assert [float(r.price) for r in quotes.read_silver_quotes(spark, f"{root}/table").orderBy("quote_ts").collect()] == [10, 11]
+
+
+def test_late_ticks_correct_their_closed_day_once(spark, scratch):
+    """Days: the 5th closes without event 5, the 8th is closed by the 9th, which stays open."""
+    def tick(event_id, symbol, ts, enqueued):
+        value = json.dumps({"event_id": event_id, "symbol": symbol, "event_ts": f"2024-01-{ts}Z", "price": event_id, "volume": 1})
+        return (0, event_id, dt.datetime.fromisoformat(f"2024-01-{enqueued}"), symbol, value)
+
+    messages = [tick(1, "AAA", "05T10:00:00", "05T10:00:01"), tick(2, "AAA", "08T10:00:00", "08T10:00:01"),
+                tick(5, "AAA", "05T11:00:00", "08T10:30:00"), tick(6, "BBB", "05T11:00:00", "08T10:30:01"),
+                tick(7, "AAA", "09T10:00:00", "09T10:00:01"), tick(8, "AAA", "09T09:00:00", "09T10:30:00")]
+    root = _local(scratch)
+    spark.createDataFrame(messages, ticks.MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{root}/feed")
+    ticks.silver(ticks.from_files(spark, f"{root}/feed"), f"{root}/out", f"{root}/ck").awaitTermination()
+    ticks.bars(ticks.kept_stream(spark, f"{root}/out"), "1 day", f"{root}/bars", f"{root}/ckb").awaitTermination()
+    streamed = spark.read.parquet(f"{root}/bars").withColumn("trade_date", F.to_date("w.start"))
+
+    def run(name):
+        found = corrections.correct_daily_bars(spark, f"{root}/out", streamed, f"{root}/daily", name)
+        return sorted((r.symbol, r.trade_date.day, int(r.close), r.n_ticks, r.streamed_n_ticks) for r in found.collect())
+
+    first = [("AAA", 5, 5, 2, 1), ("BBB", 5, 6, 1, None)]
+    assert run("one") == first
+    assert run("two") == []
+    assert run("one") == first
+    bars = corrections.read_daily_bars(spark, f"{root}/daily").collect()
+    assert sorted((r.symbol, r.trade_date.day, int(r.close)) for r in bars) == [("AAA", 5, 5), ("AAA", 8, 2), ("BBB", 5, 6)]
+
+
+def test_a_bar_whose_only_tick_came_first_with_another_day_is_withdrawn(spark):
+    late = spark.createDataFrame([(1, "AAA", dt.datetime(2024, 1, 4, 9), Decimal(10), 1, dt.datetime(2024, 1, 5, 10), 0, 1)], TICKS)
+    kept = spark.createDataFrame([(1, "AAA", dt.datetime(2024, 1, 5, 10), Decimal(10), 1, dt.datetime(2024, 1, 5, 11), 0, 2)], TICKS)
+    bars = spark.createDataFrame([("AAA", dt.date(2024, 1, 5), *[Decimal(10)] * 4, 1, 1)], corrections.BAR_SCHEMA)
+    found = corrections.corrections(bars, kept, late, F.lit("2024-01-09").cast("timestamp"))
+    assert sorted((r.trade_date.day, r.n_ticks, r.streamed_n_ticks) for r in found.collect()) == [(4, 1, None), (5, None, 1)]
