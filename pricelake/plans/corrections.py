@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import silver as S
-from pricelake.operators.bars import BAR_COLUMNS, daily_metrics_from_quotes, daily_metrics_from_ticks, unify_sources
+from pricelake.operators.bars import BAR_COLUMNS, OHLCV, daily_metrics_from_quotes, daily_metrics_from_ticks, unify_sources
 from pricelake.operators.dedup import keep_latest
 from pricelake.plans.incremental import (
     AVERAGE_SCHEMA,
@@ -21,13 +21,14 @@ from pricelake.plans.incremental import (
     MERGED_BAR_COLUMNS,
     bar_winner_order,
     finish_updates,
+    is_applied,
     months_of,
     read_months,
     refresh_moving_averages,
     replace_months,
 )
 from pricelake.plans.lake import Lake
-from pricelake.session import run_dir
+from pricelake.sources.raw import PARSED_FEEDS
 from pricelake.sources.sinks import MONTH_COLUMN, file_system, with_month, write_once
 
 KEY = ["symbol", "trade_date"]
@@ -37,6 +38,8 @@ QUOTE_SCHEMA = ("symbol string, quote_ts timestamp, price decimal(18,4), volume
                 "file_path string, trade_date date")
 DAILY_SCHEMA = ("symbol string, trade_date date, open decimal(18,4), high decimal(18,4), low decimal(18,4), "
                 "close decimal(18,4), volume bigint")
+CHANGE_SCHEMA = (f"{DAILY_SCHEMA}, {MONTH_COLUMN} string, before struct<open: decimal(18,4), high: decimal(18,4), "
+                 "low: decimal(18,4), close: decimal(18,4), volume: bigint>")
 
 
 def _arrived(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -44,21 +47,28 @@ def _arrived(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder) if fs.exists(path) else spark.createDataFrame([], schema)
 
 
-def take_up(spark: SparkSession, root: str, arrivals: Lake, batch: str) -> None:
+def take_up(spark: SparkSession, root: str, arrivals: Lake, batch: str, feeds: frozenset[str] = PARSED_FEEDS) -> None:
     """Store a batch of arrivals and bring the gold tables under ``root`` up to date with them.
 
-    Taking up a batch again changes nothing, so a batch that stopped is just repeated.
+    ``feeds`` names the raw tables that have rows in the batch. Taking up a batch
+    again changes nothing, so a batch that stopped is just repeated.
     """
-    bars = keep_latest(arrivals.vendor_candidates.select(*MERGED_BAR_COLUMNS), KEY, bar_winner_order())
-    ticks = S.first_ticks(arrivals.raw.tick_messages).withColumn("trade_date", F.to_date("event_ts"))
-    quotes = S.latest_quotes(arrivals.raw.quote_snapshots).withColumn("trade_date", F.to_date("quote_ts"))
-    # An event that an earlier batch delivered stays there, also if its copy says another time.
-    known = _arrived(spark, f"{root}/ticks", f"{TICK_SCHEMA}, batch_id string").where(F.col("batch_id") != batch).select("event_id")
-    for name, rows in (("bars", bars), ("ticks", ticks.join(known, "event_id", "left_anti")), ("quotes", quotes)):
-        write_once(rows, f"{root}/{name}", batch)
+    if is_applied(spark, f"{root}/averages", batch):
+        return
+    if feeds - {"tick_messages", "quote_snapshots"}:
+        bars = arrivals.vendor_candidates.select(*MERGED_BAR_COLUMNS)
+        write_once(keep_latest(bars, KEY, bar_winner_order()), f"{root}/bars", batch)
+    if "tick_messages" in feeds:
+        ticks = S.first_ticks(arrivals.raw.tick_messages).withColumn("trade_date", F.to_date("event_ts"))
+        # An event that an earlier batch delivered stays there, also if its copy says another time.
+        known = _arrived(spark, f"{root}/ticks", f"{TICK_SCHEMA}, batch_id string").where(F.col("batch_id") != batch).select("event_id")
+        write_once(ticks.join(known, "event_id", "left_anti"), f"{root}/ticks", batch)
+    if "quote_snapshots" in feeds:
+        quotes = S.latest_quotes(arrivals.raw.quote_snapshots).withColumn("trade_date", F.to_date("quote_ts"))
+        write_once(quotes, f"{root}/quotes", batch)
 
     def new(name: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{root}/{name}/batch_id={batch}").select(*KEY)
+        return _arrived(spark, f"{root}/{name}/batch_id={batch}", schema).select(*KEY)
 
     def of(name: str, schema: str) -> DataFrame:
         """All rows that have arrived for the days of stocks in the batch."""
@@ -69,25 +79,36 @@ def take_up(spark: SparkSession, root: str, arrivals: Lake, batch: str) -> None:
     latest_quotes = keep_latest(of("quotes", QUOTE_SCHEMA), ["symbol", "quote_ts"], ["received_at", "file_path"])
     fresh = unify_sources(vendor.where("source = 'api'"), vendor.where("source = 'csv'"),
                           daily_metrics_from_ticks(of("ticks", TICK_SCHEMA)), daily_metrics_from_quotes(latest_quotes))
-    _refresh(spark, root, with_month(fresh.select(*BAR_COLUMNS)), batch)
+    _refresh(spark, root, with_month(fresh.select(*BAR_COLUMNS)), months_of(with_month(touched)), batch)
 
 
-def _refresh(spark: SparkSession, root: str, fresh: DataFrame, batch: str) -> None:
-    """Put ``fresh`` bars into the stored daily bars, then refresh the averages that a changed close reaches."""
-    daily, averages, step = f"{root}/daily", f"{root}/averages", run_dir(spark, "corrections")
+def _refresh(spark: SparkSession, root: str, fresh: DataFrame, months: list[str], batch: str) -> None:
+    """Put ``fresh`` bars into the stored daily bars, then refresh the averages that a changed close reaches.
+
+    Each bar is first stored beside the one it replaces, so a batch that is repeated
+    after a stop still knows what it changes.
+    """
+    daily, averages = f"{root}/daily", f"{root}/averages"
     finish_updates(spark, daily)
-    fresh.write.parquet(f"{step}/fresh")
-    fresh = spark.read.parquet(f"{step}/fresh")
-    months = months_of(fresh)
-    # Compared with the averages, not with the daily bars: these may be ahead if an earlier try stopped in between.
-    old = read_months(spark, averages, months, AVERAGE_SCHEMA).select(*KEY, F.col("close").alias("_old"), F.lit(True).alias("_known"))
-    differs = F.col("_known").isNull() | ~F.col("_old").eqNullSafe(F.col("close"))
-    fresh.join(old, KEY, "left").where(differs).select(*KEY).write.parquet(f"{step}/changed")
-    changed = spark.read.parquet(f"{step}/changed")
-    kept = read_months(spark, daily, months, DAILY_SCHEMA).join(fresh, KEY, "left_anti")
-    replace_months(spark, daily, kept.unionByName(fresh))
-    bars = spark.read.schema(f"{DAILY_SCHEMA}, {MONTH_COLUMN} string").parquet(daily).drop(MONTH_COLUMN)
-    refresh_moving_averages(spark, averages, changed, bars.join(changed.select("symbol").distinct(), "symbol", "left_semi"))
+    stored = read_months(spark, daily, months, DAILY_SCHEMA)
+    write_once(fresh.join(stored.select(*KEY, F.struct(*OHLCV).alias("before")), KEY, "left"), f"{daily}_changes", batch)
+    updates = spark.read.schema(CHANGE_SCHEMA).parquet(f"{daily}_changes/batch_id={batch}")
+    fresh = updates.drop("before")
+    replace_months(spark, daily, stored.join(fresh, KEY, "left_anti").unionByName(fresh), batch)
+    changed = updates.where(F.col("before").isNull() | ~F.col("before.close").eqNullSafe(F.col("close"))).select(*KEY)
+    bars = read_daily(spark, root).join(changed.select("symbol").distinct(), "symbol", "left_semi")
+    refresh_moving_averages(spark, averages, changed, bars, batch)
+
+
+def changes(spark: SparkSession, root: str, batch: str) -> tuple[DataFrame, DataFrame]:
+    """What a batch touched: daily bars, each with the values ``before``, and the keys of averages that are new or differ."""
+    return (spark.read.schema(CHANGE_SCHEMA).parquet(f"{root}/daily_changes/batch_id={batch}"),
+            spark.read.parquet(f"{root}/averages_changes/batch_id={batch}"))
+
+
+def read_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The gold daily bars over all that has been taken up."""
+    return _arrived(spark, f"{root}/daily", DAILY_SCHEMA).drop(MONTH_COLUMN)
 
 
 def read_averages(spark: SparkSession, root: str) -> DataFrame:

@@ -156,14 +156,22 @@ def affected_rows(daily: DataFrame, changed: DataFrame, reach: int = 30) -> Data
 AVERAGE_SCHEMA = "symbol string, trade_date date, close decimal(18,4), ma_7 double, ma_30 double, n_7 int, n_30 int"
 
 
-def refresh_moving_averages(spark: SparkSession, table: str, changed: DataFrame, bars: DataFrame) -> None:
+def refresh_moving_averages(spark: SparkSession, table: str, changed: DataFrame, bars: DataFrame, update: str | None = None) -> None:
     """Bring a stored moving-average table up to date with ``changed`` bars (symbol, trade_date).
 
     ``bars`` has all daily bars of the symbols that changed; other symbols' rows are
-    carried over. The months that hold affected rows are replaced whole.
+    carried over. The months that hold affected rows are replaced whole. The rows that
+    are new or differ from the stored ones are first written to ``<table>_changes``,
+    by ``update``.
     """
     finish_updates(spark, table)
+    update = update or uuid.uuid4().hex
+    key, values = ["symbol", "trade_date"], ["close", "ma_7", "ma_30", "n_7", "n_30"]
     affected = affected_rows(bars, changed)
-    fresh = with_month(M.moving_averages(bars, (7, 30), "bars").join(affected, ["symbol", "trade_date"], "left_semi"))
-    kept = read_months(spark, table, months_of(fresh), AVERAGE_SCHEMA).join(affected, ["symbol", "trade_date"], "left_anti")
-    replace_months(spark, table, kept.unionByName(fresh))
+    again = M.moving_averages(bars, (7, 30), "bars").join(affected, key, "left_semi")
+    write_once(with_month(again), f"{table}_again", update)
+    fresh = spark.read.schema(f"{AVERAGE_SCHEMA}, {MONTH_COLUMN} string").parquet(f"{table}_again/batch_id={update}")
+    stored = read_months(spark, table, months_of(fresh), AVERAGE_SCHEMA)
+    old = stored.select(*key, F.struct(*values).alias("_old"))
+    write_once(fresh.join(old, key, "left").where(~F.struct(*values).eqNullSafe(F.col("_old"))).select(*key), f"{table}_changes", update)
+    replace_months(spark, table, stored.join(fresh, key, "left_anti").unionByName(fresh), update)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.session import use_utc
@@ -35,7 +35,7 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-# When each feed's rows arrived in the lake. For a landed file, the stamp in its name comes first.
+# When each feed's rows arrived in the lake. For a landed file, the stamp in its name says it.
 ARRIVAL_COLUMNS = {
     "api_responses": "fetched_at",
     "landing_files": "modified_at",
@@ -45,6 +45,11 @@ ARRIVAL_COLUMNS = {
 }
 
 
+def arrival_time(feed: str) -> Column:
+    """When a feed's rows arrived; NULL for a landed file without a stamp in its name."""
+    return named_time(F.col("path")) if feed == "landing_files" else F.col(ARRIVAL_COLUMNS[feed])
+
+
 # Feeds whose rows carry text to parse (JSON documents, CSV lines).
 PARSED_FEEDS = frozenset(ARRIVAL_COLUMNS)
 
@@ -64,7 +69,8 @@ class RawTables:
     """The raw tables under one base folder, read on first use.
 
     ``before`` and ``since`` keep only rows that arrived in ``[since, before)``,
-    which replays the lake as it stood at a point in time (the filter is pushed
+    which replays the lake as it stood at a point in time; rows without a time count
+    as the first to arrive (the filter is pushed
     into the Parquet scan, but for landed files, whose time is in their name).
     """
 
@@ -77,13 +83,11 @@ class RawTables:
 
     def read(self, name: str) -> DataFrame:
         df = read_raw(self.spark, self.base, name)
-        col = ARRIVAL_COLUMNS.get(name)
-        arrived = F.col(col) if col else None
-        if name == "landing_files":
-            arrived = F.coalesce(named_time(F.col("path")), arrived)
-        if col and self.before is not None:
-            df = df.where(arrived < F.lit(self.before).cast("timestamp"))
-        if col and self.since is not None:
+        arrived = arrival_time(name) if name in ARRIVAL_COLUMNS else None
+        if arrived is not None and self.before is not None:
+            within = arrived < F.lit(self.before).cast("timestamp")
+            df = df.where(within | arrived.isNull() if self.since is None else within)
+        if arrived is not None and self.since is not None:
             df = df.where(arrived >= F.lit(self.since).cast("timestamp"))
         return spread(df) if name in PARSED_FEEDS else df
 
