@@ -216,11 +216,16 @@ def stale_quotes(snapshots: DataFrame) -> DataFrame:
 
     Files of a symbol are ordered by arrival (then path); a poll that returns
     the same or an older slot than the one before it served a stale quote
-    (retried deliveries included). The window holds one symbol's polls.
+    (retried deliveries included). A task sorts one symbol's polls of one day; the
+    first of them follows the last of the symbol's day before.
     """
-    w = Window.partitionBy("symbol").orderBy("received_at", "file_path")
-    checked = quotes_checked(snapshots).where(F.col("symbol").isNotNull()).select(
-        "file_path", "symbol", "quote_ts", "received_at",
-        F.lag("file_path").over(w).alias("prev_file_path"),
-        F.lag("quote_ts").over(w).alias("prev_quote_ts"))
-    return checked.where(F.col("quote_ts") <= F.col("prev_quote_ts"))
+    quote, arrival = F.struct("file_path", "quote_ts"), ["received_at", "file_path"]
+    checked = (quotes_checked(snapshots).where(F.col("symbol").isNotNull())
+               .select("file_path", "symbol", "quote_ts", "received_at", F.to_date("received_at").alias("_day")))
+    last = checked.groupBy("symbol", "_day").agg(F.max_by(quote, F.struct(*arrival)).alias("_last"))
+    earlier = last.select("symbol", "_day", F.lag("_last").over(Window.partitionBy("symbol").orderBy("_day")).alias("_earlier"))
+    previous = F.coalesce(F.lag(quote).over(Window.partitionBy("symbol", "_day").orderBy(*arrival)), "_earlier")
+    return (checked.join(earlier, ["symbol", "_day"], "left").withColumn("_previous", previous)
+            .where(F.col("quote_ts") <= F.col("_previous.quote_ts"))
+            .select("file_path", "symbol", "quote_ts", "received_at", F.col("_previous.file_path").alias("prev_file_path"),
+                    F.col("_previous.quote_ts").alias("prev_quote_ts")))

@@ -135,6 +135,12 @@ def infer_bronze_schema(spark: SparkSession, base: str) -> DataFrame:
     its record is the header's columns as text.
     """
     lake = Lake(spark, base)
+
+    def keys(df: DataFrame, col: str) -> DataFrame:
+        """The distinct top-level keys of all records, in one row."""
+        each = df.where(F.try_parse_json(col).isNotNull()).select(F.explode(F.json_object_keys(col)).alias("key"))
+        return each.distinct().agg(F.array_sort(F.collect_list("key")).alias("top_level_keys"))
+
     v = F.try_parse_json("payload")
     days = F.map_values(F.from_json(
         "payload", "struct<`Time Series (Daily)`: map<string, string>>").getField("Time Series (Daily)"))
@@ -142,10 +148,8 @@ def infer_bronze_schema(spark: SparkSession, base: str) -> DataFrame:
            .agg(F.schema_of_variant_agg(F.try_parse_json("day")).alias("_day")))
     api = (lake.documents.where(v.isNotNull())
            .agg(F.count(F.lit(1)).alias("n_records"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.json_object_keys("payload")))))
-                .alias("top_level_keys"),
                 F.schema_of_variant_agg(F.variant_get(v, '$["Meta Data"]', "variant")).alias("_meta"))
-           .join(day)  # one row each
+           .join(day).join(keys(lake.documents, "payload"))  # one row each
            .select(F.lit("api").alias("source"), "n_records", "top_level_keys",
                    F.format_string("OBJECT<`Meta Data`: %s, `Time Series (Daily)`: MAP<STRING, %s>>",
                                    "_meta", "_day").alias("record_schema")))
@@ -154,9 +158,8 @@ def infer_bronze_schema(spark: SparkSession, base: str) -> DataFrame:
         rv = F.try_parse_json(col)
         return (df.where(rv.isNotNull())
                 .agg(F.count(F.lit(1)).alias("n_records"),
-                     F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.json_object_keys(col)))))
-                     .alias("top_level_keys"),
                      F.schema_of_variant_agg(rv).alias("record_schema"))
+                .join(keys(df, col))  # one row each
                 .select(F.lit(source).alias("source"), "n_records", "top_level_keys", "record_schema"))
 
     lines = lake.raw.history_lines
