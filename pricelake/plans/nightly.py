@@ -26,7 +26,7 @@ LOG_COLUMNS = ("arrival_date", "n_records", "n_new_bars", "n_changed_bars", "n_a
 
 
 def arrivals(raw: RawTables) -> DataFrame:
-    """Rows that arrived per ``arrival_date`` and ``feed``. Hidden landed files don't count; rows without a time have no date."""
+    """Rows that arrived per ``arrival_date`` and ``feed``. Hidden landed files don't count; those without a stamp have no date."""
     def of(feed: str) -> DataFrame:
         rows = raw.read(feed)
         rows = rows.where(is_visible(F.col("path"))) if feed == "landing_files" else rows
@@ -50,7 +50,7 @@ def refresh_nights(spark: SparkSession, base: str, root: str, until: str | None
     """Take up every date of arrival that isn't finished yet, oldest first; returns those dates.
 
     ``until`` is the last date to take up. Give it where rows of today may still come
-    in, since a finished date is not looked at again. Rows without a time of arrival
+    in, since a finished date is not looked at again. Landed files without a stamp
     belong to the first date. One row per date and feed reaches the Spark driver.
     """
     counts = arrivals(RawTables(spark, base)).collect()

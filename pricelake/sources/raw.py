@@ -69,8 +69,8 @@ class RawTables:
     """The raw tables under one base folder, read on first use.
 
     ``before`` and ``since`` keep only rows that arrived in ``[since, before)``,
-    which replays the lake as it stood at a point in time; rows without a time count
-    as the first to arrive (the filter is pushed
+    which replays the lake as it stood at a point in time; landed files without a
+    stamp count as the first to arrive (the filter is pushed
     into the Parquet scan, but for landed files, whose time is in their name).
     """
 
@@ -86,7 +86,8 @@ class RawTables:
         arrived = arrival_time(name) if name in ARRIVAL_COLUMNS else None
         if arrived is not None and self.before is not None:
             within = arrived < F.lit(self.before).cast("timestamp")
-            df = df.where(within | arrived.isNull() if self.since is None else within)
+            first = name == "landing_files" and self.since is None
+            df = df.where(within | arrived.isNull() if first else within)
         if arrived is not None and self.since is not None:
             df = df.where(arrived >= F.lit(self.since).cast("timestamp"))
         return spread(df) if name in PARSED_FEEDS else df
