@@ -83,7 +83,8 @@ def _caller(transport: Callable[[dict], dict], run_id: str, ledger: Ledger | Non
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for req in pdf.to_dict("records"):
+            # A whole number beside missing ones comes as a float, and the missing ones as NaN: a request has None there.
+            for req in pdf.astype(object).where(pdf.notna(), None).to_dict("records"):
                 try:
                     answer = _answer(req, transport, ledger)
                 except Exception as exc:  # a failed call is a row, not a failed job

@@ -128,6 +128,14 @@ def test_fetch_turns_failures_into_rows(spark, scratch):
     assert all(classified[s].status == "ok" and classified[s].n_days == 2 for s in ("AAA", "BBB.LS", "C_C"))
 
 
+def test_a_request_has_none_where_a_value_is_missing(spark):
+    from pricelake.sources.fetch import fetch_responses
+
+    requests = spark.createDataFrame([("AAA", "daily", 200), ("BBB", "daily", None)], "symbol string, function string, recorded int")
+    got = fetch_responses(requests, lambda request: {"http_status": request["recorded"]}, "run-1", max_in_flight=1)
+    assert {(r.symbol, r.http_status) for r in got.collect()} == {("AAA", 200), ("BBB", None)}
+
+
 def test_a_task_that_runs_again_sends_no_answered_request(tmp_path):
     import pandas as pd
 
