@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.sources.quote_files import documents, quote_fields
+from pricelake.sources.quote_files import quote_fields, stream_documents
 from pricelake.streaming.quotes import SNAPSHOT_SCHEMA
 from pricelake.streaming.slots import MAX_FILE_AGE, start
 from pricelake.streaming.ticks import MESSAGE_SCHEMA
@@ -94,4 +94,4 @@ def stream_quote_files(spark: SparkSession, root: str, files_per_batch: int | No
     reader = spark.readStream.option("maxFileAge", max_file_age)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return quote_fields(documents(reader, root))
+    return quote_fields(stream_documents(reader, root))

@@ -61,6 +61,8 @@ def test_quote_files_in_batch_and_as_a_stream(spark, scratch):
     assert found == {"a/X_1.json": (" X ", None, "10.50", None, None, 1), "a/X_1_retry1.json": ("X", None, None, "1E3", None, 2),
                      "b/^Y+_2.json": (None, None, None, None, '{"symbol": "Y"', 1), "b/blank.json": (None, None, None, None, "\n", 1),
                      "b/Z_retry12.json": (None, None, None, None, "{}[]", 13)}
+    plan = read_quote_files(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "binaryFile" not in plan  # that source would list every file on the Spark driver
     stream = feeds.stream_quote_files(spark, root, files_per_batch=2)
     stream.writeStream.format("parquet").option("path", f"{root}_out").option("checkpointLocation", f"{root}_ck") \
         .trigger(availableNow=True).start().awaitTermination()
