@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pricelake.functions import blank_to_null, parse_decimal, parse_iso_date, parse_whole
+from pricelake.functions.once import evaluate_once
 from pricelake.operators.cleaning import stamp_processed
 from pricelake.operators.dedup import keep_first, keep_latest
 from pricelake.operators.quality import failed_rules, price_rules
@@ -43,13 +44,16 @@ SILVER_BAR_COLUMNS = ("symbol", "trade_date", "open", "high", "low", "close", "v
 
 def type_bars(raw: DataFrame, date_col: str = "trade_date") -> DataFrame:
     """Text bar fields to types: a real ``yyyy-MM-dd`` date, plain decimal prices, whole volume."""
-    return raw.select(
-        *[c for c in raw.columns if c not in ("symbol", date_col, *PRICE_COLUMNS, "volume")],
-        blank_to_null(F.col("symbol")).alias("symbol"),
-        parse_iso_date(F.col(date_col)).alias("trade_date"),
-        *[parse_decimal(F.col(c)).alias(c) for c in PRICE_COLUMNS],
-        parse_whole(F.col("volume")).alias("volume"),
-    )
+    typed = {
+        "symbol": blank_to_null("symbol"),
+        "trade_date": parse_iso_date(date_col),
+        **{c: parse_decimal(c) for c in PRICE_COLUMNS},
+        "volume": parse_whole("volume"),
+    }
+    # Rules and filters use each value several times.
+    parsed = evaluate_once(raw, F.struct(*[value.alias(c) for c, value in typed.items()]).alias("_typed"))
+    return parsed.select(*[c for c in raw.columns if c not in (*typed, date_col)],
+                         *[F.col(f"_typed.{c}").alias(c) for c in typed])
 
 
 def _stamp(df: DataFrame, processed_at=None) -> DataFrame:

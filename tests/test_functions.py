@@ -33,8 +33,8 @@ def test_parse_whole_counts_zero_fractions(spark):
 
 
 def test_parse_iso_date_rejects_impossible_and_foreign_dates(spark):
-    got = _one(spark, parse_iso_date, ["2024-02-29", "2024-02-30", "15/03/2022", "2024", "2024-1-05", None])
-    assert got == [dt.date(2024, 2, 29), None, None, None, None, None]
+    got = _one(spark, parse_iso_date, ["2024-02-29", "2024-02-30", "15/03/2022", "2024", "2024-1-05", None, "0000-01-05"])
+    assert got == [dt.date(2024, 2, 29), None, None, None, None, None, None]
 
 
 def test_instants_are_utc(spark):

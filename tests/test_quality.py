@@ -78,3 +78,12 @@ def test_warn_keeps_every_row(spark):
     dated = _typed(spark).where(F.col("trade_date").isNotNull())
     kept, quarantined = apply_expectations(dated, price_rules("price"), action="warn")
     assert kept.count() == dated.count() and quarantined.count() == 5
+
+
+def test_bar_values_are_parsed_once(spark):
+    from pricelake.operators.silver import PRICE_COLUMNS, api_bars_passing
+
+    flat = spark.createDataFrame([], "symbol string, date_key string, open string, high string, low string, close string, "
+                                     "volume string, ingest_ts timestamp, source_path string")
+    plan = api_bars_passing(flat)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == len(PRICE_COLUMNS) + 2  # and the date and the volume
