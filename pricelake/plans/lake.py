@@ -28,9 +28,9 @@ from pricelake.sources import RawTables, bronze_rows, landing_inventory
 class Lake:
     """All layers of the lake over the raw tables under ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str, processed_at=None, before=None, since=None):
+    def __init__(self, spark: SparkSession, base: str, processed_at=None, before=None, since=None, unstamped=None):
         self.spark = spark
-        self.raw = RawTables(spark, base, before=before, since=since)
+        self.raw = RawTables(spark, base, before=before, since=since, unstamped=unstamped)
         self.processed_at = processed_at
 
     # --- ingestion and bronze -----------------------------------------------------

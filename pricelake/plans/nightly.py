@@ -63,7 +63,7 @@ def refresh_nights(spark: SparkSession, base: str, root: str, until: str | None
         own = [r for r in counts if str(r.arrival_date) == night or (k == 0 and r.arrival_date is None)]
         feeds = frozenset(r.feed for r in own)
         following = f"{dates[k + 1]} 00:00:00" if k + 1 < len(dates) else None
-        lake = Lake(spark, base, since=f"{night} 00:00:00" if k else None, before=following)
+        lake = Lake(spark, base, since=f"{night} 00:00:00" if k else None, before=following, unstamped=k == 0)
         _quarantine(lake, root, night, feeds)
         corrections.take_up(spark, root, lake, night, feeds)
         bars, averages = corrections.changes(spark, root, night)
