@@ -39,6 +39,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, so that few texts and results are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(df: DataFrame, column: str, make: Callable[[], Callable], fields: str) -> DataFrame:
     """Replace the text ``column`` by ``fields`` (a DDL string) computed from each whole text.
 
@@ -52,17 +59,17 @@ def map_texts(df: DataFrame, column: str, make: Callable[[], Callable], fields:
     out = StructType([*df.select(*map(quoted, kept)).schema, *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = make()
-        for batch in batches:
+        compute = made_for_task(make)
+        for batch in slices(batches):
             rows = [compute(text) for text in batch.column(len(kept)).to_pylist()]
-            values = zip(*rows) if rows else [[] for _ in types]
-            arrays = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
+            arrays = [pa.array(v, type=t) for v, t in zip(zip(*rows), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=out.names)
 
     return df.select(*map(quoted, kept), F.col(quoted(column)).alias("_text")).mapInArrow(run, out)
 
 
 LAST_BUILT: dict[tuple, object] = {}
+USED: set[tuple] = set()  # what the current task takes from LAST_BUILT
 
 
 def per_worker(build: Callable, shared: Broadcast, *options):
@@ -75,9 +82,24 @@ def per_worker(build: Callable, shared: Broadcast, *options):
     if key not in LAST_BUILT:
         LAST_BUILT.clear()
         LAST_BUILT[key] = build(shared.value, *options)
+    USED.add(key)
     return LAST_BUILT[key]
 
 
+def drop_built() -> None:
+    """Free what the worker keeps for another operator."""
+    LAST_BUILT.clear()
+
+
+def made_for_task(make: Callable[[], Callable]) -> Callable:
+    """What ``make`` returns. If it takes nothing that the worker keeps, the worker drops that."""
+    USED.clear()
+    made = make()
+    if not USED:
+        drop_built()
+    return made
+
+
 def quoted(name: str) -> str:
     """``name`` as a column reference, whatever characters it holds."""
     return f"`{name.replace('`', '``')}`"

@@ -9,9 +9,10 @@ algorithm of Myers computes the edit distance of the whole item.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,8 +112,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, m
     found = docs.withColumn("found_items", F.array().cast("array<bigint>"))
     for block in blocks(benchmark, max_items):
         shared = docs.sparkSession.sparkContext.broadcast(block)
-        found = (map_texts(found.withColumn("_copy", F.col("text")), "_copy",
-                           lambda shared=shared: lambda text: (per_worker(ItemSearch, shared, max_edits).find(text),),
-                           "_block array<bigint>")
+
+        def make(shared: Broadcast = shared) -> Callable:
+            search = per_worker(ItemSearch, shared, max_edits)
+            return lambda text: (search.find(text),)
+
+        found = (map_texts(found.withColumn("_copy", F.col("text")), "_copy", make, "_block array<bigint>")
                  .withColumn("found_items", F.array_sort(F.array_union("found_items", "_block"))).drop("_block"))
     return found

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import map_texts, per_worker
+from pricelake.llm.common import drop_built, map_texts, per_worker, slices
 
 # A word: letters with the marks on them, such as vowel signs.
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
@@ -63,6 +63,7 @@ def count_trigrams(docs: DataFrame) -> DataFrame:
     """How often each trigram occurs in all texts of each language: lang, script, gram, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_built()
         words: dict[str, Counter] = defaultdict(Counter)
         grams: Counter = Counter()
 
@@ -74,7 +75,7 @@ def count_trigrams(docs: DataFrame) -> DataFrame:
                         grams[lang, kind, gram] += n
             words.clear()
 
-        for batch in batches:
+        for batch in slices(batches):
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 lower = text.lower()
                 words[lang].update(word_pattern(lower).findall(lower))

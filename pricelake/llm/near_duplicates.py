@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import ASCII_LOWER, WORD, map_texts, stored
+from pricelake.llm.common import ASCII_LOWER, WORD, drop_built, map_texts, slices, stored
 from pricelake.llm.components import connected
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -119,8 +119,9 @@ def confirm(edges: DataFrame, docs: DataFrame, threshold: float, size: int = 5)
     percent = round(100 * threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_built()
         last, a = None, None
-        for batch in batches:
+        for batch in slices(batches, 250):
             kept = []
             for text_a, text_b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 if a is None or text_a != last:
