@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from pricelake.functions.text import parse_matching
+from pricelake.functions.text import trim_ws
 
 # Prices are exact decimals: sums and means stay exact, and there is no NaN.
 PRICE_TYPE = DecimalType(18, 4)
@@ -29,12 +29,14 @@ def _col(c: Column | str) -> Column:
 
 def parse_decimal(c: Column | str, dtype: DecimalType = PRICE_TYPE) -> Column:
     """A plain decimal numeral as ``decimal(18,4)``; NULL for anything else."""
-    return parse_matching(c, _PLAIN_DECIMAL, lambda t: t.try_cast(dtype))
+    t = trim_ws(c)
+    return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast(dtype))
 
 
 def parse_whole(c: Column | str) -> Column:
     """A whole number as ``bigint`` (``123.0`` counts, ``1,234`` does not); else NULL."""
-    return parse_matching(c, _WHOLE, lambda t: t.try_cast(DecimalType(38, 0)).try_cast("bigint"))
+    t = trim_ws(c)
+    return F.when(t.rlike(_WHOLE), t.try_cast(DecimalType(38, 0)).try_cast("bigint"))
 
 
 def size_kb(length: Column | str) -> Column:
