@@ -19,7 +19,7 @@ from pricelake.functions.dates import (
     period_start,
     utc_date,
 )
-from pricelake.functions.json import object_keys, has_key, numbers_as_text, series_length, encode_payload
+from pricelake.functions.json import is_object, object_keys, has_key, numbers_as_text, series_length, encode_payload
 
 __all__ = [
     "PRICE_TYPE",
@@ -28,6 +28,7 @@ __all__ = [
     "file_name",
     "has_key",
     "ingest_stamp",
+    "is_object",
     "landing_path",
     "normalize_symbol",
     "numbers_as_text",

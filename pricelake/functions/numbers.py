@@ -12,15 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from pricelake.functions.text import trim_ws
+from pricelake.functions.text import reads
 
 # Prices are exact decimals: sums and means stay exact, and there is no NaN.
 PRICE_TYPE = DecimalType(18, 4)
 
 # Optional sign, digits, optional fraction.
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"[+-]?[0-9]++(?:\.[0-9]++)?+"
 # A whole number, possibly written with a zero fraction such as 123.0.
-_WHOLE = r"^[+-]?[0-9]+(\.0+)?$"
+_WHOLE = r"[+-]?[0-9]++(?:\.0++)?+"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,14 +29,12 @@ def _col(c: Column | str) -> Column:
 
 def parse_decimal(c: Column | str, dtype: DecimalType = PRICE_TYPE) -> Column:
     """A plain decimal numeral as ``decimal(18,4)``; NULL for anything else."""
-    t = trim_ws(c)
-    return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast(dtype))
+    return F.when(reads(c, _PLAIN_DECIMAL), _col(c).try_cast(dtype))
 
 
 def parse_whole(c: Column | str) -> Column:
     """A whole number as ``bigint`` (``123.0`` counts, ``1,234`` does not); else NULL."""
-    t = trim_ws(c)
-    return F.when(t.rlike(_WHOLE), t.try_cast(DecimalType(38, 0)).try_cast("bigint"))
+    return F.when(reads(c, _WHOLE), F.substring_index(_col(c), ".", 1).try_cast("bigint"))
 
 
 def size_kb(length: Column | str) -> Column:

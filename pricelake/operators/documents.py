@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions import numbers_as_text, object_keys
+from pricelake.functions import is_object, numbers_as_text
 from pricelake.functions.once import evaluate_once
 from pricelake.functions.json import DAY_FIELDS, SERIES_KEY
 
@@ -19,7 +19,7 @@ def day_entries(docs: DataFrame) -> DataFrame:
     a narrow operation: the rows of a document stay in the task that read it.
     """
     series = F.from_json(numbers_as_text("payload"), _SERIES_SCHEMA).getField(SERIES_KEY)
-    return docs.where(object_keys("payload").isNotNull()).select(
+    return docs.where(is_object("payload")).select(
         "symbol", "ingest_ts", "source_path", F.explode(series).alias("date_key", "entry"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions import numbers_as_text, object_keys, parse_iso_date, trim_ws
+from pricelake.functions import is_object, numbers_as_text, parse_iso_date, trim_ws
 
 KINDS = ("null", "integer", "decimal", "date", "text")
 
@@ -13,7 +13,7 @@ KINDS = ("null", "integer", "decimal", "date", "text")
 def json_fields(records: DataFrame, column: str) -> DataFrame:
     """field and value (text) of every top-level field of each record that is one JSON object."""
     fields = F.from_json(numbers_as_text(column), "map<string, string>")
-    return records.where(object_keys(column).isNotNull()).select(F.explode(fields).alias("field", "value"))
+    return records.where(is_object(column)).select(F.explode(fields).alias("field", "value"))
 
 
 def column_fields(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.once import evaluate_once
 from pricelake.functions import (
     blank_to_null,
-    object_keys,
+    is_object,
     parse_decimal,
     parse_quote_instant,
     parse_tick_instant,
@@ -38,19 +38,18 @@ def decode_quotes(snapshots: DataFrame, body: str = "body", field_map: dict[str,
     typed columns are NULL for a body that is not a complete JSON object.
     """
     fm = {**QUOTE_FIELDS, **(field_map or {})}
-    parsed = evaluate_once(snapshots, object_keys(F.col(body)).alias("_keys"),
+    parsed = evaluate_once(snapshots, is_object(body).alias("well_formed"),
                            F.from_json(F.col(body), _text_schema(fm)).alias("_q"))
-    ok = F.col("_keys").isNotNull()
+    ok = F.col("well_formed")
     q = F.col("_q")
     typed = evaluate_once(
         parsed,
-        ok.alias("well_formed"),
         F.when(ok, blank_to_null(q.getField(fm["symbol"]))).alias("symbol"),
         F.when(ok, parse_quote_instant(q.getField(fm["quote_ts"]))).alias("quote_ts"),
         F.when(ok, parse_decimal(q.getField(fm["price"]))).alias("price"),
         F.when(ok, parse_whole(q.getField(fm["volume"]))).alias("volume"),
     )
-    return typed.drop("_keys", "_q")
+    return typed.drop("_q")
 
 
 def decode_ticks(messages: DataFrame, value: str = "value", field_map: dict[str, str] | None = None) -> DataFrame:
@@ -63,17 +62,16 @@ def decode_ticks(messages: DataFrame, value: str = "value", field_map: dict[str,
     fm = {**TICK_FIELDS, **(field_map or {})}
     # A price that is a JSON number is read from a variant: as a string field it would turn to text such as 5.0E-4.
     price = F.try_variant_get(F.try_parse_json(value), f"$['{fm['price']}']", "string")
-    parsed = evaluate_once(messages, object_keys(F.col(value)).alias("_keys"),
+    parsed = evaluate_once(messages, is_object(value).alias("well_formed"),
                            F.from_json(F.col(value), _text_schema(fm)).alias("_t"), price.alias("_price"))
-    ok = F.col("_keys").isNotNull()
+    ok = F.col("well_formed")
     t = F.col("_t")
     typed = evaluate_once(
         parsed,
-        ok.alias("well_formed"),
         F.when(ok, parse_whole(t.getField(fm["event_id"]))).alias("event_id"),
         F.when(ok, blank_to_null(t.getField(fm["symbol"]))).alias("symbol"),
         F.when(ok, parse_tick_instant(t.getField(fm["event_ts"]))).alias("event_ts"),
         F.when(ok, parse_decimal(F.col("_price"))).alias("price"),
         F.when(ok, parse_whole(t.getField(fm["volume"]))).alias("volume"),
     )
-    return typed.drop("_keys", "_t", "_price")
+    return typed.drop("_t", "_price")

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.functions import numbers_as_text, object_keys
+from pricelake.functions import is_object, numbers_as_text, object_keys
+from pricelake.functions.json import is_plain_object
 from pricelake.operators.documents import flatten_daily_series
 from pricelake.sources.feeds import decode_ticks
 from pricelake.sources.landing import read_landing_folder
@@ -20,6 +21,15 @@ def test_only_one_strict_object_counts(spark, body, whole):
     assert row.ok is whole
 
 
+@pytest.mark.parametrize("body, plain", [
+    ('{"a": {"b": {"c": "x", "d": -1.5}}, "e": null}', True), (' {\n} ', True), ('{"a":1,"a":2}', True), ('{"a":1} {"b":2}', False),
+    ('{"a":01}', False), ('{"a":1,}', False), ('{"a":"x\ny"}', False), ('{"a":tru}', False), ("[1]", False), (None, False)])
+def test_plain_objects_are_told_without_parsing(spark, body, plain):
+    df = spark.createDataFrame([(body,)], "body string")
+    row = df.select(is_object("body").alias("whole"), is_plain_object("body").alias("plain")).first()
+    assert (row.whole, bool(row.plain)) == (plain, plain)
+
+
 def test_numbers_are_read_as_written(spark):
     body = '{"a": 10.50, "b": 1E3, "c": -0.0, "d": "5: 6, [7]", "e": [1, 2.0], "f": null, "g": "q\\\\", "h": 12345678901234567890.10}'
     fields = F.from_json(numbers_as_text("body"), "map<string, string>")
