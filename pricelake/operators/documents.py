@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import is_object, numbers_as_text
-from pricelake.functions.once import evaluate_once
-from pricelake.functions.json import DAY_FIELDS, SERIES_KEY
+from pricelake.functions.json import DAY_FIELDS, SERIES_KEY, has_quoted_series
 
 _SERIES_SCHEMA = f"struct<`{SERIES_KEY}`: map<string, string>>"
 
 
+def _series_texts() -> Column:
+    """The series of a document as a map from key to the entry's JSON text."""
+    return F.from_json(numbers_as_text("payload"), _SERIES_SCHEMA).getField(SERIES_KEY)
+
+
 def day_entries(docs: DataFrame) -> DataFrame:
     """One row per document and per key of its ``Time Series (Daily)`` object: the key and the entry's JSON text.
 
     Numbers in ``entry`` are quoted, so that they keep their digits. The explode is
     a narrow operation: the rows of a document stay in the task that read it.
     """
-    series = F.from_json(numbers_as_text("payload"), _SERIES_SCHEMA).getField(SERIES_KEY)
     return docs.where(is_object("payload")).select(
-        "symbol", "ingest_ts", "source_path", F.explode(series).alias("date_key", "entry"))
+        "symbol", "ingest_ts", "source_path", F.explode(_series_texts()).alias("date_key", "entry"))
 
 
 def flatten_daily_series(docs: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
@@ -34,7 +37,11 @@ def flatten_daily_series(docs: DataFrame, field_map: dict[str, str] | None = Non
     """
     fm = {**DAY_FIELDS, **(field_map or {})}
     day_schema = "struct<" + ", ".join(f"`{src}`: string" for src in fm.values()) + ">"
-    days = evaluate_once(day_entries(docs), F.from_json(F.col("entry"), day_schema).alias("_d"))
+    quoted = F.from_json("payload", f"struct<`{SERIES_KEY}`: map<string, {day_schema}>>").getField(SERIES_KEY)
+    # Of other documents, each day is parsed by itself, so that a strange one spoils no other.
+    other = F.transform_values(_series_texts(), lambda _, entry: F.from_json(entry, day_schema))
+    series = F.when(has_quoted_series("payload"), quoted).when(is_object("payload"), other)
+    days = docs.select("symbol", "ingest_ts", "source_path", F.explode(series).alias("date_key", "_d"))
     day = F.col("_d")
     return days.select(
         "symbol",

@@ -9,6 +9,8 @@ input, ``expectation_report`` counts them in one aggregate.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +53,10 @@ def price_rules(*price_cols: str) -> list[Rule]:
 
 def failed_rules(rules: list[Rule]) -> Column:
     """Names of the failing rules, in rule order."""
-    return F.array_compact(F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in rules]))
+    none = F.array_compact(F.array().cast("array<string>"))
+    # Most rows pass them all, which is seen without building a list.
+    return F.when(reduce(and_, (r.passes() for r in rules)), none).otherwise(
+        F.array_compact(F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in rules])))
 
 
 def apply_expectations(df: DataFrame, rules: list[Rule], action: str = "drop") -> tuple[DataFrame, DataFrame]:
