@@ -7,9 +7,11 @@ the same decoder serves the batch jobs, the streams and the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.json import is_flat_object
+from pricelake.functions.numbers import PRICE_TYPE
 from pricelake.functions.once import evaluate_once
 from pricelake.functions import (
     blank_to_null,
@@ -60,18 +62,29 @@ def decode_ticks(messages: DataFrame, value: str = "value", field_map: dict[str,
     numeral.
     """
     fm = {**TICK_FIELDS, **(field_map or {})}
-    # A price that is a JSON number is read from a variant: as a string field it would turn to text such as 5.0E-4.
+    # Most ticks carry their numbers as such, which the parser reads at once.
+    types = {"event_id": "bigint", "price": PRICE_TYPE.simpleString(), "volume": "bigint"}
+    schema = "struct<" + ", ".join(f"`{src}`: {types.get(name, 'string')}" for name, src in fm.items()) + ">"
+    numbers = F.when(is_flat_object(value, bare=fm["price"]), F.from_json(F.col(value), schema))
+    n = {name: F.col("_n").getField(src) for name, src in fm.items()}
+    plain = F.struct(F.lit(True).alias("well_formed"), n["event_id"].alias("event_id"), blank_to_null(n["symbol"]).alias("symbol"),
+                     parse_tick_instant(n["event_ts"]).alias("event_ts"), n["price"].alias("price"), n["volume"].alias("volume"))
+    # Others are read as texts. A price that is a JSON number is read from a variant: as a string field it would turn to
+    # text such as 5.0E-4.
     price = F.try_variant_get(F.try_parse_json(value), f"$['{fm['price']}']", "string")
-    parsed = evaluate_once(messages, is_object(value).alias("well_formed"),
-                           F.from_json(F.col(value), _text_schema(fm)).alias("_t"), price.alias("_price"))
-    ok = F.col("well_formed")
-    t = F.col("_t")
-    typed = evaluate_once(
-        parsed,
-        F.when(ok, parse_whole(t.getField(fm["event_id"]))).alias("event_id"),
-        F.when(ok, blank_to_null(t.getField(fm["symbol"]))).alias("symbol"),
-        F.when(ok, parse_tick_instant(t.getField(fm["event_ts"]))).alias("event_ts"),
-        F.when(ok, parse_decimal(F.col("_price"))).alias("price"),
-        F.when(ok, parse_whole(t.getField(fm["volume"]))).alias("volume"),
-    )
-    return typed.drop("_t", "_price")
+    texts = F.struct(is_object(value).alias("ok"), F.from_json(F.col(value), _text_schema(fm)).alias("t"), price.alias("price"))
+
+    def typed(read: Column) -> Column:
+        ok, t = read.getField("ok"), read.getField("t")
+        return F.struct(
+            ok.alias("well_formed"),
+            F.when(ok, parse_whole(t.getField(fm["event_id"]))).alias("event_id"),
+            F.when(ok, blank_to_null(t.getField(fm["symbol"]))).alias("symbol"),
+            F.when(ok, parse_tick_instant(t.getField(fm["event_ts"]))).alias("event_ts"),
+            F.when(ok, parse_decimal(read.getField("price"))).alias("price"),
+            F.when(ok, parse_whole(t.getField(fm["volume"]))).alias("volume"),
+        )
+
+    complete = n["event_id"].isNotNull() & n["price"].isNotNull() & n["volume"].isNotNull()
+    row = F.when(complete, F.array(plain)).otherwise(F.transform(F.array(texts), typed))
+    return evaluate_once(messages, numbers.alias("_n")).select("*", F.inline(row)).drop("_n")

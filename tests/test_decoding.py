@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
-from pricelake.functions.json import SERIES_KEY, has_quoted_series
+from pricelake.functions.json import SERIES_KEY, has_quoted_series, is_flat_object
 from pricelake.operators.documents import flatten_daily_series
+from pricelake.sources.feeds import decode_ticks
 
 
 def test_a_quoted_series_is_told_from_others(spark):
@@ -19,3 +21,16 @@ def test_a_quoted_series_is_told_from_others(spark):
         df = spark.createDataFrame([("A", None, "p", json.dumps(document))], "symbol string, ingest_ts timestamp, source_path string, payload string")
         assert df.select(has_quoted_series("payload")).first()[0] is quoted
         assert [r.open for r in flatten_daily_series(df).orderBy("date_key").collect()] == opens
+
+
+def test_numbers_of_ticks_are_read_in_any_form(spark):
+    # Made up for the test. Only a price without quotes can be read as a number at once.
+    prices = {"10.5000": "10.5", '"10.5"': "10.5", '"1E3"': None, "0.0005": "0.0005", "null": None, "12345678.9": "12345678.9"}
+    tick = '{"event_id": 1, "symbol": "A", "event_ts": "2024-12-02T15:00:00Z", "price": %s, "volume": "5"}'
+    texts = [text % price for text in (tick, tick.replace('"5"', "5")) for price in prices]
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "n int, value string")
+    rows = decode_ticks(df).orderBy("n").collect()
+    assert [r.price for r in rows] == [p and Decimal(p) for p in prices.values()] * 2
+    assert all(r.well_formed and r.event_id == 1 and r.volume == 5 for r in rows)
+    flat = [r[0] for r in df.orderBy("n").select(is_flat_object("value", bare="price")).collect()]
+    assert flat == ['"price": "' not in text for text in texts]
