@@ -47,6 +47,13 @@ def _stored(spark: SparkSession, job: str, df: DataFrame, columns, month_of: str
     return read_layer(spark, path, list(columns))
 
 
+def _lake_with_bars(spark: SparkSession, base: str, job: str) -> Lake:
+    """A lake whose daily bars are stored, for a job that reads them more than once: the feeds are parsed for the first reading only."""
+    lake = Lake(spark, base)
+    lake.daily = _stored(spark, job, lake.daily, B.BAR_COLUMNS)
+    return lake
+
+
 # --- API ingestion ------------------------------------------------------------------
 
 def request_plan(spark: SparkSession, base: str) -> DataFrame:
@@ -376,11 +383,11 @@ def gold_comparison_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def carry_forward_closes(spark: SparkSession, base: str) -> DataFrame:
-    return Lake(spark, base).carry_forward
+    return _lake_with_bars(spark, base, "carry_forward_closes").carry_forward
 
 
 def symbol_history_coverage(spark: SparkSession, base: str) -> DataFrame:
-    return C.symbol_history_coverage(Lake(spark, base).daily)
+    return C.symbol_history_coverage(_lake_with_bars(spark, base, "symbol_history_coverage").daily)
 
 
 def watchlist_snapshot(spark: SparkSession, base: str) -> DataFrame:
