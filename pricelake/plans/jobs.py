@@ -546,7 +546,7 @@ def ticks_with_latest_quote(spark: SparkSession, base: str) -> DataFrame:
 
 def backfill_plan(spark: SparkSession, base: str) -> DataFrame:
     """The daily bars that watched stocks lack within five years, by the feed that can fill them."""
-    lake = Lake(spark, base)
+    lake = _lake_with_bars(spark, base, "backfill_plan")
     return trace.missing_bars(R.watchlist_symbols(lake.raw.watchlist), lake.daily)
 
 
