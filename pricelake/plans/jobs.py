@@ -379,7 +379,7 @@ def gold_comparison_yearly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gold_comparison_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return Lake(spark, base).pairs
+    return _lake_with_bars(spark, base, "gold_comparison_pairs").pairs
 
 
 def carry_forward_closes(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pricelake.plans import jobs
 
 
-@pytest.mark.parametrize("job", [jobs.carry_forward_closes, jobs.symbol_history_coverage, jobs.backfill_plan])
+@pytest.mark.parametrize("job", [jobs.carry_forward_closes, jobs.symbol_history_coverage, jobs.backfill_plan, jobs.gold_comparison_pairs])
 def test_jobs_read_stored_daily_bars(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "tick_messages.parquet" not in plan and "api_responses.parquet" not in plan
