@@ -65,6 +65,11 @@ def dedup_bars(candidates: DataFrame) -> DataFrame:
     return keep_latest(candidates, ["symbol", "trade_date"], ["ingest_ts", *BAR_VALUE_ORDER])
 
 
+def silver_bars(passing: DataFrame, processed_at=None) -> DataFrame:
+    """Deduplicated silver bars from the passing bars of a feed."""
+    return _stamp(dedup_bars(passing), processed_at).select(*SILVER_BAR_COLUMNS)
+
+
 # --- API documents -----------------------------------------------------------------
 
 def api_bar_candidates(flat: DataFrame) -> DataFrame:
@@ -74,14 +79,18 @@ def api_bar_candidates(flat: DataFrame) -> DataFrame:
 
 
 def api_bars_passing(flat: DataFrame) -> DataFrame:
-    return (api_bar_candidates(flat).where(F.size("failed_rules") == 0)
+    return passing_api_bars(api_bar_candidates(flat))
+
+
+def passing_api_bars(candidates: DataFrame) -> DataFrame:
+    return (candidates.where(F.size("failed_rules") == 0)
             .select("symbol", "trade_date", *PRICE_COLUMNS, "volume", "ingest_ts",
                     F.lit("api").alias("source")))
 
 
 def silver_api_bars(flat: DataFrame, processed_at=None) -> DataFrame:
     """Deduplicated daily bars from flattened API documents (landed and fetched)."""
-    return _stamp(dedup_bars(api_bars_passing(flat)), processed_at).select(*SILVER_BAR_COLUMNS)
+    return silver_bars(api_bars_passing(flat), processed_at)
 
 
 def quarantine_api_bars(flat: DataFrame) -> DataFrame:
@@ -111,28 +120,38 @@ def history_candidates(lines: DataFrame) -> DataFrame:
 
 
 def history_checked(lines: DataFrame) -> DataFrame:
+    return checked_history(history_candidates(lines))
+
+
+def checked_history(candidates: DataFrame) -> DataFrame:
     """Lines that are checked by the rules: well formed with a real trade date."""
-    return history_candidates(lines).where(
-        F.col("corrupt_record").isNull() & F.col("trade_date").isNotNull())
+    return candidates.where(F.col("corrupt_record").isNull() & F.col("trade_date").isNotNull())
 
 
 def history_bars_passing(lines: DataFrame) -> DataFrame:
-    return (history_checked(lines).where(F.size("failed_rules") == 0)
+    return passing_history_bars(history_candidates(lines))
+
+
+def passing_history_bars(candidates: DataFrame) -> DataFrame:
+    return (checked_history(candidates).where(F.size("failed_rules") == 0)
             .select("symbol", "trade_date", *PRICE_COLUMNS, "volume",
                     F.col("file_modified_at").alias("ingest_ts"), F.lit("csv").alias("source")))
 
 
 def silver_history_bars(lines: DataFrame, processed_at=None) -> DataFrame:
     """Deduplicated daily bars from vendor history lines; the latest file wins."""
-    return _stamp(dedup_bars(history_bars_passing(lines)), processed_at).select(*SILVER_BAR_COLUMNS)
+    return silver_bars(history_bars_passing(lines), processed_at)
 
 
 def quarantine_history(lines: DataFrame) -> DataFrame:
+    return failing_history(history_candidates(lines))
+
+
+def failing_history(candidates: DataFrame) -> DataFrame:
     """Corrupt lines and checked lines failing a rule, with the rules they fail."""
-    c = history_candidates(lines)
     keep = F.col("corrupt_record").isNotNull() | (
         F.col("trade_date").isNotNull() & (F.size("failed_rules") > 0))
-    return c.where(keep).select(
+    return candidates.where(keep).select(
         "file_path", "line_no", "symbol", "trade_date", *PRICE_COLUMNS, "volume", "failed_rules")
 
 
@@ -147,8 +166,12 @@ def quote_candidates(snapshots: DataFrame) -> DataFrame:
 
 
 def quotes_checked(snapshots: DataFrame) -> DataFrame:
+    return checked_quotes(quote_candidates(snapshots))
+
+
+def checked_quotes(candidates: DataFrame) -> DataFrame:
     """Well-formed quote files with a slot time: the rows the rules apply to."""
-    return quote_candidates(snapshots).where(F.col(WELL_FORMED) & F.col("quote_ts").isNotNull())
+    return candidates.where(F.col(WELL_FORMED) & F.col("quote_ts").isNotNull())
 
 
 def quotes_passing(snapshots: DataFrame) -> DataFrame:
@@ -156,21 +179,32 @@ def quotes_passing(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_quotes(snapshots: DataFrame) -> DataFrame:
+    return newest_quotes(quote_candidates(snapshots))
+
+
+def newest_quotes(candidates: DataFrame) -> DataFrame:
     """One quote per (symbol, quote_ts), with its file: latest ``received_at``, then greatest ``file_path``."""
-    passing = quotes_passing(snapshots).select("symbol", "quote_ts", "price", "volume", "received_at", "file_path")
+    passing = checked_quotes(candidates).where(F.size("failed_rules") == 0).select("symbol", "quote_ts", "price", "volume", "received_at", "file_path")
     return keep_latest(passing, ["symbol", "quote_ts"], ["received_at", "file_path"])
 
 
 def silver_quotes(snapshots: DataFrame, processed_at=None) -> DataFrame:
+    return silver_quote_rows(latest_quotes(snapshots), processed_at)
+
+
+def silver_quote_rows(quotes: DataFrame, processed_at=None) -> DataFrame:
     """The latest quotes as silver rows."""
-    return _stamp(latest_quotes(snapshots), processed_at).select(
+    return _stamp(quotes, processed_at).select(
         "symbol", "quote_ts", "price", "volume", F.col("received_at").alias("ingest_ts"), "processed_timestamp")
 
 
 def quarantine_quotes(snapshots: DataFrame) -> DataFrame:
-    c = quote_candidates(snapshots)
+    return failing_quotes(quote_candidates(snapshots))
+
+
+def failing_quotes(candidates: DataFrame) -> DataFrame:
     keep = ~F.col(WELL_FORMED) | (F.col("quote_ts").isNotNull() & (F.size("failed_rules") > 0))
-    return c.where(keep).select("file_path", "symbol", "quote_ts", "price", "volume", "failed_rules")
+    return candidates.where(keep).select("file_path", "symbol", "quote_ts", "price", "volume", "failed_rules")
 
 
 # --- Broker ticks ------------------------------------------------------------------
@@ -184,8 +218,12 @@ def tick_candidates(messages: DataFrame) -> DataFrame:
 
 
 def ticks_checked(messages: DataFrame) -> DataFrame:
+    return checked_ticks(tick_candidates(messages))
+
+
+def checked_ticks(candidates: DataFrame) -> DataFrame:
     """Well-formed messages with an event id and time: the rows the rules apply to."""
-    return tick_candidates(messages).where(
+    return candidates.where(
         F.col(WELL_FORMED) & F.col("event_id").isNotNull() & F.col("event_ts").isNotNull())
 
 
@@ -194,24 +232,35 @@ def ticks_passing(messages: DataFrame) -> DataFrame:
 
 
 def first_ticks(messages: DataFrame) -> DataFrame:
+    return earliest_ticks(tick_candidates(messages))
+
+
+def earliest_ticks(candidates: DataFrame) -> DataFrame:
     """One tick per ``event_id``, with its place in the topic: the first delivery by (enqueued_at, partition, offset)."""
-    passing = ticks_passing(messages).select(
+    passing = checked_ticks(candidates).where(F.size("failed_rules") == 0).select(
         "event_id", "symbol", "event_ts", "price", "volume", "enqueued_at", "topic_partition", "topic_offset")
     return keep_first(passing, ["event_id"], ["enqueued_at", "topic_partition", "topic_offset"])
 
 
 def silver_ticks(messages: DataFrame, processed_at=None) -> DataFrame:
+    return silver_tick_rows(first_ticks(messages), processed_at)
+
+
+def silver_tick_rows(ticks: DataFrame, processed_at=None) -> DataFrame:
     """The first delivery of each tick as a silver row."""
-    return _stamp(first_ticks(messages), processed_at).select(
+    return _stamp(ticks, processed_at).select(
         "event_id", "symbol", "event_ts", "price", "volume",
         F.col("enqueued_at").alias("ingest_ts"), "processed_timestamp")
 
 
 def quarantine_ticks(messages: DataFrame) -> DataFrame:
-    c = tick_candidates(messages)
+    return failing_ticks(tick_candidates(messages))
+
+
+def failing_ticks(candidates: DataFrame) -> DataFrame:
     keep = ~F.col(WELL_FORMED) | (
         F.col("event_id").isNotNull() & F.col("event_ts").isNotNull() & (F.size("failed_rules") > 0))
-    return c.where(keep).select(
+    return candidates.where(keep).select(
         "topic_partition", "topic_offset", "event_id", "symbol", "event_ts", "price", "volume", "failed_rules")
 
 

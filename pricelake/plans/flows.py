@@ -108,32 +108,31 @@ def medallion_refresh(spark: SparkSession, base: str, root: str) -> DataFrame:
     tables["bronze"] = f"{root}/bronze"
     bronze = _store(spark, bronze, tables["bronze"], partition_by=["ingest_date"])
 
-    # Silver, with quarantine and rule counts per feed.
-    flat = flatten_daily_series(bronze)
-    api_checked = S.api_bar_candidates(flat)
-    hist_checked = S.history_checked(lake.raw.history_lines)
-    reports = (Q.expectation_report(api_checked, S.bar_rules()).withColumn("feed", F.lit("api"))
-               .unionByName(Q.expectation_report(hist_checked, S.bar_rules()).withColumn("feed", F.lit("csv")))
-               .unionByName(Q.expectation_report(S.quotes_checked(lake.raw.quote_snapshots), S.point_rules())
-                            .withColumn("feed", F.lit("quotes")))
-               .unionByName(Q.expectation_report(S.ticks_checked(lake.raw.tick_messages), S.point_rules())
-                            .withColumn("feed", F.lit("ticks"))))
+    # Silver, with quarantine and rule counts per feed. The checked rows are stored first, so each feed is parsed once.
+    def checked(feed: str, df: DataFrame) -> DataFrame:
+        return _store(spark, df, f"{root}/checked/{feed}")
+
+    api = checked("api", S.api_bar_candidates(flatten_daily_series(bronze)))
+    history = checked("csv", S.history_candidates(lake.raw.history_lines))
+    quotes = checked("quotes", S.quote_candidates(lake.raw.quote_snapshots).drop("body"))
+    ticks = checked("ticks", S.tick_candidates(lake.raw.tick_messages).drop("key", "value"))
+    reports = (Q.expectation_report(api, S.bar_rules()).withColumn("feed", F.lit("api"))
+               .unionByName(Q.expectation_report(S.checked_history(history), S.bar_rules()).withColumn("feed", F.lit("csv")))
+               .unionByName(Q.expectation_report(S.checked_quotes(quotes), S.point_rules()).withColumn("feed", F.lit("quotes")))
+               .unionByName(Q.expectation_report(S.checked_ticks(ticks), S.point_rules()).withColumn("feed", F.lit("ticks"))))
     tables["expectations"] = f"{root}/expectations"
     write_layer(reports, tables["expectations"])
-    tables["quarantine_api_bars"] = f"{root}/quarantine_api_bars"
-    write_layer(api_checked.where(F.size("failed_rules") > 0), tables["quarantine_api_bars"])
-    tables["quarantine_history"] = f"{root}/quarantine_history"
-    write_layer(S.quarantine_history(lake.raw.history_lines), tables["quarantine_history"])
-    tables["quarantine_quotes"] = f"{root}/quarantine_quotes"
-    write_layer(S.quarantine_quotes(lake.raw.quote_snapshots), tables["quarantine_quotes"])
-    tables["quarantine_ticks"] = f"{root}/quarantine_ticks"
-    write_layer(S.quarantine_ticks(lake.raw.tick_messages), tables["quarantine_ticks"])
+    quarantined = {"quarantine_api_bars": api.where(F.size("failed_rules") > 0), "quarantine_history": S.failing_history(history),
+                   "quarantine_quotes": S.failing_quotes(quotes), "quarantine_ticks": S.failing_ticks(ticks)}
+    for name, df in quarantined.items():
+        tables[name] = f"{root}/{name}"
+        write_layer(df, tables[name])
 
     silver = {
-        "silver_api_bars": (S.silver_api_bars(flat), "trade_date"),
-        "silver_history_bars": (lake.history_bars, "trade_date"),
-        "silver_quotes": (lake.quotes.withColumn("quote_date", F.to_date("quote_ts")), "quote_date"),
-        "silver_ticks": (lake.ticks.withColumn("event_date", F.to_date("event_ts")), "event_date"),
+        "silver_api_bars": (S.silver_bars(S.passing_api_bars(api)), "trade_date"),
+        "silver_history_bars": (S.silver_bars(S.passing_history_bars(history)), "trade_date"),
+        "silver_quotes": (S.silver_quote_rows(S.newest_quotes(quotes)).withColumn("quote_date", F.to_date("quote_ts")), "quote_date"),
+        "silver_ticks": (S.silver_tick_rows(S.earliest_ticks(ticks)).withColumn("event_date", F.to_date("event_ts")), "event_date"),
     }
     stored = {}
     for name, (df, date_col) in silver.items():
